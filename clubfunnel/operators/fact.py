@@ -109,32 +109,38 @@ def agreement_totals(fact: DataFrame) -> DataFrame:
 
 
 def fact_integrity_check(fact: DataFrame, club: DataFrame,
-                         cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+                         cfg: FunnelConfig = DEFAULT_CONFIG,
+                         by: tuple[str, ...] = ()) -> DataFrame:
     """One row per violation of the fact's keys and references; a clean fact gives none.
 
     Rules: 'null_key' (a row without fact_key), 'duplicate_key' (once per fact_key held by
     several rows, with the repeat count), 'orphan_club' (a non-NULL club_key missing from the
-    club table) and 'club_number_too_long'.
+    club table) and 'club_number_too_long'. With ``by``, several facts stacked in one frame
+    (such as the versions of a chain of loads) are checked separately, keyed by those columns.
     """
-    cols = ("rule", "fact_key", "club_key", "rows")
+    keys = [F.col(c) for c in by]
     null_key = fact.where(F.col("fact_key").isNull()).select(
-        F.lit("null_key").alias("rule"), "fact_key", "club_key", F.lit(1).cast("bigint")
+        *keys, F.lit("null_key").alias("rule"), "fact_key", "club_key",
+        F.lit(1).cast("bigint").alias("rows"),
     )
     duplicate = (
         fact.where(F.col("fact_key").isNotNull())
-        .groupBy("fact_key").agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy(*by, "fact_key").agg(F.count(F.lit(1)).alias("rows"))
         .where(F.col("rows") > 1)
-        .select(F.lit("duplicate_key"), "fact_key", F.lit(None).cast("bigint"), "rows")
+        .select(*keys, F.lit("duplicate_key").alias("rule"), "fact_key",
+                F.lit(None).cast("bigint").alias("club_key"), "rows")
     )
     orphan = (
         fact.where(F.col("club_key").isNotNull())
         .join(club.select("club_key"), "club_key", "left_anti")
-        .select(F.lit("orphan_club"), "fact_key", "club_key", F.lit(1).cast("bigint"))
+        .select(*keys, F.lit("orphan_club").alias("rule"), "fact_key", "club_key",
+                F.lit(1).cast("bigint").alias("rows"))
     )
     too_long = fact.where(F.length("club_number") > cfg.max_club_number_length).select(
-        F.lit("club_number_too_long"), "fact_key", "club_key", F.lit(1).cast("bigint")
+        *keys, F.lit("club_number_too_long").alias("rule"), "fact_key", "club_key",
+        F.lit(1).cast("bigint").alias("rows"),
     )
-    return reduce(DataFrame.union, [null_key, duplicate, orphan, too_long]).toDF(*cols)
+    return reduce(DataFrame.unionByName, [null_key, duplicate, orphan, too_long])
 
 
 def funnel_view(fact: DataFrame, name: str | None = None) -> DataFrame:

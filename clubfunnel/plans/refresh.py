@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clubfunnel.config import DEFAULT_CONFIG, FunnelConfig
 from clubfunnel.operators import fact as fact_ops
 from clubfunnel.operators import measures, periods, staging
+from clubfunnel.plans import replay
 from clubfunnel.plans.audit import error_record, run_audit
 from clubfunnel.schemas import ERROR_LOG_SCHEMA, FACT_SCHEMA, RUN_LOG_SCHEMA
 from clubfunnel.sources import AppendTable, Sources, VersionedTable
@@ -117,7 +118,9 @@ class MonthlyLoad:
     """Runs monthly loads against one fact store, run log and error log.
 
     ``fact`` and ``run_log`` are versioned tables; the run log starts as a copy of the
-    warehouse's task_run table. Each ``run`` publishes one fact version or none.
+    warehouse's task_run table. Every run publishes one fact version or none. A chain of runs
+    is computed as one plan (see ``replay``) whenever that reproduces the runs one by one, and
+    falls back to running them in sequence otherwise.
     """
 
     def __init__(self, spark: SparkSession, sources: Sources, root: str,
@@ -139,6 +142,10 @@ class MonthlyLoad:
             self._inputs = stage_inputs(self.sources, self.cfg, persist=True)
         return self._inputs
 
+    @property
+    def fact_version(self) -> int | None:
+        return self._fact_version
+
     def served_fact(self) -> DataFrame:
         """The latest published fact, as readers see it."""
         return self.fact.read(self._fact_version)
@@ -169,19 +176,48 @@ class MonthlyLoad:
         """Replace the fact with an empty typed table, losing its history."""
         return self.publish_fact(fact_ops.empty_fact(self.spark), run_key)
 
-    def close_run(self, run_key: int, succeeded: bool, error_text: str,
-                  end_time: dt.datetime | None) -> None:
-        """Close the run's control-log row, if the log has one; absent rows are not created."""
+    def close_runs(self, closings: list[tuple[int, bool, str, DataFrame]],
+                   end_time: dt.datetime | None) -> None:
+        """Close control-log rows: (run_key, succeeded, error text, fact served afterwards).
+
+        Rows missing from the log are not created; when none of the keys is present the log
+        keeps its version.
+        """
+        if not closings:
+            return
         log = self.current_run_log()
-        if log.where(F.col("run_key") == F.lit(run_key)).isEmpty():
+        keys = [k for k, _, _, _ in closings]
+        present = {r["run_key"] for r in
+                   log.where(F.col("run_key").isin(keys)).select("run_key").collect()}
+        if not present:
             return
-        updated = run_audit(log, self.served_fact(), run_key, succeeded, error_text,
-                            end_time or dt.datetime.now(), self.cfg)
+        end = end_time or dt.datetime.now()
+        for run_key, ok, text, fact in closings:
+            if run_key in present:
+                log = run_audit(log, fact, run_key, ok, text, end, self.cfg)
         version = (self._log_version or 0) + 1
-        self.run_log.write_version(updated, version)
-        self.run_log.commit(version, run_key, None)
+        self.run_log.write_version(log, version)
+        self.run_log.commit(version, closings[-1][0], None)
         self._log_version = version
 
+    def fail_run(self, run_key: int, exc: BaseException, end_time: dt.datetime | None) -> None:
+        """Record a failed run: an error row, and its log row closed as failed."""
+        self.error_log.append(error_record(self.spark, run_key, exc, cfg=self.cfg))
+        self.close_runs([(run_key, False, str(exc), self.served_fact())], end_time)
+
+    def run_sequential(self, today: dt.date, run_key: int,
+                       end_time: dt.datetime | None = None,
+                       before_commit: Callable[[int], None] | None = None) -> DataFrame:
+        """One monthly load computed on its own from the served fact."""
+        try:
+            new = refresh_fact(self.inputs, self.served_fact(), today, run_key, self.cfg)
+            published = self.publish_fact(new, run_key, before_commit)
+        except Exception as exc:
+            self.fail_run(run_key, exc, end_time)
+            raise
+        self.close_runs([(run_key, True, "", published)], end_time)
+        return published
+
     def run(self, today: dt.date, run_key: int, end_time: dt.datetime | None = None,
             before_commit: Callable[[int], None] | None = None) -> DataFrame:
         """One monthly load on ``today``; returns the published fact.
@@ -189,15 +225,98 @@ class MonthlyLoad:
         On failure nothing is published, readers keep the previous fact, an error row is
         appended, the run's log row is closed as failed, and the error is raised again.
         """
+        return self.run_many([replay.Run(today, run_key)], end_time, before_commit)
+
+    def run_many(self, runs: list[replay.Run], end_time: dt.datetime | None = None,
+                 before_commit: Callable[[int], None] | None = None) -> DataFrame:
+        """A chain of monthly loads, each publishing its own fact version, in order.
+
+        All snapshots are computed and written by one plan; each is then checked and committed
+        in run order. The first run that fails stops the chain as the sequential loads would:
+        earlier runs stay published, the failed one is logged and its error raised.
+        """
+        if not runs:
+            return self.served_fact()
+        cfg = self.cfg
+        targets = replay.run_targets(self.spark, self.sources.date_detail, runs, cfg).persist()
+        target_rows = targets.orderBy("run_idx").collect()
+        prior = self.served_fact()
+        prior_end = prior.agg(F.max("month_end")).first()[0]
+        if not replay.applies([r["target_start"] for r in target_rows], prior_end,
+                              runs[0].today):
+            targets.unpersist()
+            fact = prior
+            for r in runs:
+                fact = self.run_sequential(r.today, r.run_key, end_time, before_commit)
+            return fact
         try:
-            new = refresh_fact(self.inputs, self.served_fact(), today, run_key, self.cfg)
-            published = self.publish_fact(new, run_key, before_commit)
-        except Exception as exc:
-            self.error_log.append(error_record(self.spark, run_key, exc, cfg=self.cfg))
-            self.close_run(run_key, False, str(exc), end_time)
-            raise
-        self.close_run(run_key, True, "", end_time)
-        return published
+            return self._replay(runs, targets, target_rows, prior, end_time, before_commit)
+        finally:
+            targets.unpersist()
+
+    def _key_bases(self, targets: DataFrame, target_rows, prior: DataFrame) -> dict[int, int]:
+        counts = {r["run_idx"]: r["n"] for r in
+                  replay._new_rows(self.sources.club, targets, self.cfg)
+                  .groupBy("run_idx").agg(F.count(F.lit(1)).alias("n")).collect()}
+        inserting = [r["run_idx"] for r in target_rows if counts.get(r["run_idx"], 0) > 0]
+        if not inserting:
+            return {}
+        first = inserting[0]
+        earlier = [r["target_start"] for r in target_rows
+                   if r["run_idx"] < first and r["target_start"] is not None]
+        alive = prior
+        if earlier:
+            alive = prior.where(~F.col("month_start").isin(earlier)
+                                | F.col("month_start").isNull())
+        base = alive.agg(F.coalesce(F.max("fact_key"), F.lit(0))).first()[0]
+        bases, total = {}, 0
+        for r in target_rows:
+            i = r["run_idx"]
+            bases[i] = base + total
+            total += counts.get(i, 0)
+        return bases
+
+    def _replay(self, runs, targets, target_rows, prior, end_time, before_commit) -> DataFrame:
+        cfg = self.cfg
+        n = len(runs)
+        rows = replay.row_lifetimes(self.spark, prior, self.sources.club, targets,
+                                    self._key_bases(targets, target_rows, prior), n, cfg)
+        groups = replay.replay_groups(self.inputs, [r.today for r in runs], cfg)
+        snaps = replay.replay_snapshots(rows, groups, n)
+        base_version = self._fact_version or 0
+        self.fact.write_versions(
+            snaps.withColumn("version", F.col("run_idx") + F.lit(base_version)), "version",
+            sort_by=("month_start", "club_key"),
+        )
+        written = self.fact.read_versions(base_version + 1, base_version + n)
+        bad = fact_ops.fact_integrity_check(written, self.sources.club, cfg, by=("version",))
+        bad_versions = sorted({r["version"] for r in
+                               bad.select("version").distinct().collect()})
+        failure: tuple[int, BaseException] | None = None
+        if bad_versions:
+            failure = (bad_versions[0] - base_version,
+                       FactIntegrityError("new fact violates its constraints"))
+        good = n if failure is None else failure[0] - 1
+        if before_commit is not None:
+            for i in range(1, good + 1):
+                try:
+                    before_commit(base_version + i)
+                except Exception as exc:
+                    failure, good = (i, exc), i - 1
+                    break
+        self.fact.commit_many([(base_version + i, runs[i - 1].run_key, None)
+                               for i in range(1, good + 1)])
+        if good:
+            self._fact_version = base_version + good
+        self.close_runs(
+            [(runs[i - 1].run_key, True, "", self.fact.read(base_version + i))
+             for i in range(1, good + 1)],
+            end_time,
+        )
+        if failure is not None:
+            self.fail_run(runs[failure[0] - 1].run_key, failure[1], end_time)
+            raise failure[1]
+        return self.served_fact()
 
     def release(self) -> None:
         if self._inputs is not None:
@@ -235,10 +354,9 @@ def run_months(load: MonthlyLoad, months: list[dt.date], run_key_base: int,
 
     Month m's run gets key ``run_key_base + month_index(m)``. Returns the last published fact.
     """
-    fact = load.served_fact()
-    for m in months:
-        fact = load.run(month_run_date(m, cfg), run_key_base + month_index(m, cfg))
-    return fact
+    runs = [replay.Run(month_run_date(m, cfg), run_key_base + month_index(m, cfg))
+            for m in months]
+    return load.run_many(runs)
 
 
 def missing_months(load: MonthlyLoad, today: dt.date,

@@ -77,12 +77,51 @@ class VersionedTable:
         return log.agg(F.max("version")).first()[0]
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The given version, else the latest committed one; empty if nothing is committed."""
+        """The given version, else the latest committed one; empty if nothing is committed.
+
+        A committed version without a folder is an empty table: a multi-version write creates
+        no folder for a version without rows.
+        """
         if version is None:
             version = self.latest_version()
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.version_path(version))
+        df = _read_or_none(self.spark, self.version_path(version), self.schema)
+        return df if df is not None else self.spark.createDataFrame([], self.schema)
+
+    def write_versions(self, df: DataFrame, version_col: str,
+                       sort_by: tuple[str, ...] = ()) -> None:
+        """Write several uncommitted versions in one job; ``version_col`` holds each row's.
+
+        Only the folders of the versions present are replaced.
+        """
+        out = df.select(
+            *self.schema.fieldNames(),
+            F.format_string("%06d", F.col(version_col)).alias("v"),
+        ).repartition("v")
+        if sort_by:
+            out = out.sortWithinPartitions(*sort_by)
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("v").parquet(self.root))
+
+    def read_versions(self, first: int, last: int) -> DataFrame:
+        """Versions first..last with their number in an int column ``version``."""
+        schema = T.StructType(list(self.schema.fields) + [T.StructField("v", T.StringType())])
+        df = _read_or_none(self.spark, self.root, schema)
+        if df is None:
+            return self.spark.createDataFrame([], schema).withColumn("version", F.lit(0)).drop("v")
+        return (df.withColumn("version", F.col("v").cast("int")).drop("v")
+                .where(F.col("version").between(first, last)))
+
+    def commit_many(self, entries: list[tuple[int, int | None, int | None]],
+                    committed_at: dt.datetime | None = None) -> None:
+        """Publish several written versions with one append to the commit log."""
+        if not entries:
+            return
+        at = committed_at or dt.datetime.now()
+        rows = [(v, k, n, at) for v, k, n in entries]
+        (self.spark.createDataFrame(rows, COMMIT_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(self.commit_path))
 
     def write_version(self, df: DataFrame, version: int,
                       sort_by: tuple[str, ...] = ()) -> DataFrame:
