@@ -24,6 +24,8 @@ from clubfunnel.sources import VersionedTable, warehouse_sources, work_root
 from clubfunnel.schemas import RUN_LOG_SCHEMA
 
 VIEW_NAME = "funnel_view"
+# Time of day the nightly load window closes; the default end time of a closed run.
+LOAD_WINDOW_END = dt.time(3, 0)
 
 
 def new_load(spark: SparkSession, source_path: str,
@@ -149,7 +151,7 @@ def restatement_diff(spark: SparkSession, source_path: str, today: dt.date = DEF
         load.release()
 
 
-def funnel_catch_up(load: MonthlyLoad, today: dt.date,
+def catch_up(load: MonthlyLoad, today: dt.date,
                     cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Load every month missed since the fact's latest month, oldest first, up to ``today``."""
     return run_months(load, missing_months(load, today, cfg), RUN_KEY_BASE, cfg)
@@ -170,7 +172,7 @@ def run_audit(spark: SparkSession, source_path: str, today: dt.date = DEFAULT_TO
         fact = load.run(today, run_key)
         log = load.current_run_log()
         latest = log.agg(F.max("run_key")).first()[0]
-        end = end_time or dt.datetime.combine(today, dt.time(3, 0))
+        end = end_time or dt.datetime.combine(today, LOAD_WINDOW_END)
         table = VersionedTable(spark, f"{load.root}/closed_task_run", RUN_LOG_SCHEMA)
         return table.publish(audit_rows(log, fact, latest, True, "", end, cfg), latest)
     finally:
