@@ -34,7 +34,7 @@ def decode_day_key(c: Column | str) -> Column:
 def try_decode_day_key(c: Column | str) -> Column:
     """Like decode_day_key, but NULL for a key that names no real date (-1, 20240231)."""
     s = _col(c).cast("string")
-    d = F.try_to_date(s, F.lit("yyyyMMdd"))
+    d = F.try_to_date(s, "yyyyMMdd")
     # The parser is lenient about field widths, so require the key to round-trip exactly.
     return F.when(F.date_format(d, "yyyyMMdd") == s, d)
 

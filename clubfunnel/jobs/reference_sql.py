@@ -44,3 +44,341 @@ FROM spine sp
 LEFT JOIN sched a ON a.segment = 'std' AND a.club_key = sp.club_key AND a.month_start = sp.month_start
 WHERE sp.month_start = DATE '2024-12-01'
 """)
+
+_BY_SEGMENT = """
+byseg AS (
+  SELECT club_key, month_start, 'std' AS segment, scheduled, showed, other_day, same_day,
+         same_day_members, renewed, total FROM recompute
+  UNION ALL
+  SELECT club_key, month_start, 'ppv', scheduled_ppv, showed_ppv, other_day_ppv, same_day_ppv,
+         NULL, renewed_ppv, total_ppv FROM recompute
+)
+"""
+
+FUNNEL_CONVERSION_RATES = _with(", " + _BY_SEGMENT + """
+SELECT club_key, month_start, segment, scheduled, showed, same_day, other_day,
+  CASE WHEN scheduled <> 0 THEN showed / scheduled END AS show_rate,
+  CASE WHEN showed <> 0 THEN same_day / showed END AS same_day_rate
+FROM byseg
+""")
+
+COUNTRY_MONTH_ROLLUP = _with("""
+SELECT lower(rtrim(c.country)) AS country, r.month_start, count(*) AS clubs,
+  sum(r.scheduled) AS scheduled, sum(r.showed) AS showed, sum(r.total) AS total,
+  sum(r.scheduled_ppv) AS scheduled_ppv, sum(r.showed_ppv) AS showed_ppv,
+  sum(r.total_ppv) AS total_ppv
+FROM recompute r JOIN club c ON c.club_key = r.club_key
+GROUP BY 1, 2
+""")
+
+FUNNEL_ROLLUP_CUBE = _with("""
+SELECT CASE grouping(country, year) WHEN 0 THEN 'country_year' WHEN 1 THEN 'country'
+            ELSE 'all' END AS level,
+  country, year, sum(scheduled) AS scheduled, sum(showed) AS showed, sum(total) AS total,
+  sum(total_ppv) AS total_ppv
+FROM (SELECT lower(rtrim(c.country)) AS country, year(r.month_start) AS year, r.*
+      FROM recompute r JOIN club c ON c.club_key = r.club_key) x
+GROUP BY ROLLUP (country, year)
+""")
+
+CLUB_TREND_MOM = _with("""
+SELECT a.club_key, a.month_start, a.total + a.total_ppv AS agreements,
+  b.total + b.total_ppv AS prev_agreements,
+  (a.total + a.total_ppv) - (b.total + b.total_ppv) AS change
+FROM recompute a
+LEFT JOIN recompute b ON b.club_key = a.club_key
+  AND b.month_start = CAST(a.month_start - INTERVAL 1 MONTH AS DATE)
+""")
+
+TOP_CLUBS_BY_CONVERSION = _with("""
+SELECT * FROM (
+  SELECT month_start, club_key, club_number, same_day + same_day_ppv AS conversions,
+    rank() OVER (PARTITION BY month_start ORDER BY same_day + same_day_ppv DESC) AS rank
+  FROM recompute) x
+WHERE conversions > 0 AND rank <= 10
+""")
+
+FUNNEL_LONG_FORMAT = _with("""
+SELECT club_key, month_start, CASE WHEN measure LIKE '%_ppv' THEN 'ppv' ELSE 'std' END AS segment,
+  replace(measure, '_ppv', '') AS measure, value
+FROM (UNPIVOT (SELECT club_key, month_start, scheduled, showed, other_day, same_day,
+                      same_day_members, renewed, total, scheduled_ppv, showed_ppv, other_day_ppv,
+                      same_day_ppv, renewed_ppv, total_ppv FROM recompute)
+      ON COLUMNS(* EXCLUDE (club_key, month_start)) INTO NAME measure VALUE value)
+""")
+
+CHAIN_MONTHLY_TOTALS = _with(", " + _BY_SEGMENT + """
+SELECT month_start, segment, count(*) AS clubs, sum(scheduled) AS scheduled,
+  sum(showed) AS showed, sum(other_day) AS other_day, sum(same_day) AS same_day,
+  sum(same_day_members) AS same_day_members, sum(renewed) AS renewed, sum(total) AS total
+FROM byseg GROUP BY 1, 2
+""")
+
+_JOURNEY = """
+journey AS (
+  SELECT c.customer_key, c.segment, count(DISTINCT c.event_id) AS consultations,
+    min(d.calendar_date) AS first_consult_date,
+    min(CASE WHEN c.current_status_key = 7 THEN d.calendar_date END) AS first_showed_date,
+    (SELECT min(s.sale_date) FROM sales s
+      WHERE s.customer_key = c.customer_key AND s.segment = c.segment) AS first_sale_date
+  FROM cons c LEFT JOIN date_detail d ON d.date_id = c.start_date_key
+  GROUP BY c.customer_key, c.segment
+)
+"""
+
+MEMBER_FUNNEL_JOURNEY = _with(", " + _JOURNEY + """
+SELECT *, date_diff('day', first_consult_date, first_sale_date) AS days_to_sale FROM journey
+""")
+
+DAYS_TO_FIRST_SALE_HISTOGRAM = _with(", " + _JOURNEY + """
+SELECT segment, bucket, count(*) AS members FROM (
+  SELECT segment, CASE
+    WHEN first_sale_date IS NULL THEN 'no_sale'
+    WHEN first_consult_date IS NULL THEN 'no_dated_consult'
+    WHEN date_diff('day', first_consult_date, first_sale_date) < 0 THEN '<0'
+    WHEN date_diff('day', first_consult_date, first_sale_date) = 0 THEN '0'
+    WHEN date_diff('day', first_consult_date, first_sale_date) <= 7 THEN '1-7'
+    WHEN date_diff('day', first_consult_date, first_sale_date) <= 30 THEN '8-30'
+    WHEN date_diff('day', first_consult_date, first_sale_date) <= 90 THEN '31-90'
+    ELSE '>90' END AS bucket
+  FROM journey) x GROUP BY 1, 2
+""")
+
+_FLAGGED = """
+ordered AS (
+  SELECT *,
+    lag(agreement_id) OVER w AS prev_agreement_id, lag(club_key) OVER w AS prev_club_key,
+    coalesce(prev_expiry IS NOT NULL
+             AND sale_date <= last_day(CAST(prev_expiry AS DATE) + INTERVAL 2 MONTH), false)
+      AS is_renewal,
+    row_number() OVER w AS pos
+  FROM lagged
+  WINDOW w AS (PARTITION BY segment, customer_key
+    ORDER BY start_date NULLS FIRST, agreement_id NULLS FIRST, club_key NULLS FIRST,
+             sale_date_key NULLS FIRST, expiry NULLS FIRST, end_date NULLS FIRST,
+             renew_type NULLS FIRST, club_id NULLS FIRST)
+)
+"""
+
+RENEWAL_CHAINS = _with(", " + _FLAGGED + """
+, chained AS (
+  SELECT *, sum(CASE WHEN is_renewal THEN 0 ELSE 1 END) OVER (
+    PARTITION BY segment, customer_key ORDER BY pos ROWS UNBOUNDED PRECEDING) AS chain
+  FROM ordered
+)
+SELECT segment, customer_key, sum(n) AS sales, sum(r) AS renewal_rows,
+       CAST(max(n) AS INT) AS longest_chain
+FROM (SELECT segment, customer_key, chain, count(*) AS n,
+             sum(CASE WHEN is_renewal THEN 1 ELSE 0 END) AS r
+      FROM chained GROUP BY 1, 2, 3) x
+GROUP BY 1, 2
+""")
+
+SELF_RENEWING_AGREEMENTS = _with(", " + _FLAGGED + """
+SELECT segment, customer_key, agreement_id, club_key, prev_club_key, sale_date, prev_expiry
+FROM ordered WHERE is_renewal AND prev_agreement_id = agreement_id
+""")
+
+UPCOMING_EXPIRATIONS = _with("""
+SELECT segment, club_key, date_trunc('month', CAST(expiry AS DATE))::DATE AS expiry_month,
+  count(DISTINCT agreement_id) AS agreements, count(DISTINCT customer_key) AS members
+FROM sales
+WHERE CAST(expiry AS DATE) > DATE '2025-01-10'
+  AND CAST(expiry AS DATE) <= DATE '2025-01-10' + INTERVAL 90 DAY
+GROUP BY 1, 2, 3
+""")
+
+NULL_EXPIRY_SALES = _with("""
+, cand AS (
+  SELECT DISTINCT s.segment, g.agreement_id, g.sale_date_key, r.customer_key, c.club_id, c.club_key,
+    CAST(strptime(CAST(g.start_date_key AS VARCHAR), '%Y%m%d') AS DATE) AS start_date,
+    CAST(strptime(CAST(g.end_date_key AS VARCHAR), '%Y%m%d') AS DATE) AS end_date,
+    CAST(strptime(CAST(g.sale_date_key AS VARCHAR), '%Y%m%d') AS DATE) AS sale_date,
+    e.expiry, g.renew_type,
+    CASE
+      WHEN g.renew_type IS NULL THEN 'renew_type_missing'
+      WHEN g.renew_type NOT IN (0, 1, 2) THEN 'renew_type_unknown'
+      WHEN g.end_date_key IS NULL AND (g.renew_type IN (0, 1)
+           OR (g.renew_type = 2 AND p.last_payment_ts IS NULL)) THEN 'end_date_missing'
+      WHEN (g.renew_type = 1 AND g.renewal_cycle IS NULL)
+           OR (g.renew_type = 2 AND g.billing_cycle IS NULL) THEN 'cycle_missing'
+    END AS reason
+  FROM agreement_party r
+  JOIN agreement g ON g.agreement_key = r.agreement_key
+  JOIN agreement_type ty ON ty.agreement_type_key = g.agreement_type_key
+       AND lower(rtrim(ty.agreement_type)) = 'training contract'
+  JOIN agreement_status st ON st.agreement_status_key = g.current_status_key
+       AND lower(rtrim(st.agreement_type)) = 'training contract'
+  JOIN date_detail d ON d.date_id = g.sale_date_key AND d.calendar_date <= DATE '2025-01-10'
+  JOIN club c ON c.club_key = r.club_key AND lower(rtrim(c.country)) IN ('usa', 'can')
+  JOIN seg s ON s.customer_key = r.customer_key
+  JOIN expi e ON e.agreement_key = g.agreement_key
+  LEFT JOIN pay p ON p.agreement_id = g.agreement_id
+  WHERE r.relationship_value > 0 AND e.expiry IS NULL
+)
+SELECT segment, reason, count(*) AS sale_rows, count(DISTINCT agreement_id) AS agreements
+FROM cand GROUP BY 1, 2
+""")
+
+PAYMENT_OUTCOMES = """
+SELECT club_key, date_trunc('month', response_ts)::DATE AS month_start,
+  lower(rtrim(invoice_type)) AS invoice_type, count(*) AS invoices,
+  count(*) FILTER (WHERE invoice_status = 1) AS paid,
+  count(*) FILTER (WHERE invoice_status = 0) AS failed,
+  count(*) FILTER (WHERE invoice_status IS NULL OR invoice_status NOT IN (0, 1)) AS other,
+  coalesce(sum(amount) FILTER (WHERE invoice_status = 1), 0) AS paid_amount
+FROM (SELECT DISTINCT * FROM pt_invoice WHERE response_ts IS NOT NULL) x
+GROUP BY 1, 2, 3
+"""
+
+NO_SHOW_RATE_BY_WEEKDAY = _with("""
+SELECT segment, day_of_week, count(*) AS bookings, sum(showed) AS showed,
+  sum(showed) / count(*) AS show_rate
+FROM (SELECT c.segment, d.day_of_week, c.event_id, c.customer_key,
+             max(CASE WHEN c.current_status_key = 7 THEN 1 ELSE 0 END) AS showed
+      FROM cons c JOIN date_detail d ON d.date_id = c.start_date_key
+      GROUP BY 1, 2, 3, 4) x
+GROUP BY 1, 2
+""")
+
+SEGMENT_MIX_BY_CLUB = """
+SELECT home_club_key, count(*) AS members,
+  count(*) FILTER (WHERE is_test_member) AS test,
+  count(*) FILTER (WHERE NOT coalesce(is_test_member, false) AND current_type_key <> 5) AS std,
+  count(*) FILTER (WHERE NOT coalesce(is_test_member, false) AND current_type_key = 5) AS ppv,
+  count(*) FILTER (WHERE NOT coalesce(is_test_member, false) AND current_type_key IS NULL) AS no_type
+FROM gym_member GROUP BY 1
+"""
+
+CLOSED_CLUB_ACTIVITY = """
+SELECT * FROM (
+  SELECT c.club_key, c.club_id, c.close_date,
+    (SELECT count(DISTINCT a.event_key) FROM appointment a
+      WHERE a.club_key = c.club_key AND a.event_type_key = 8
+        AND CAST(a.start_ts AS DATE) > c.close_date) AS consultations_after,
+    (SELECT count(DISTINCT p.agreement_key) FROM agreement_party p
+       JOIN agreement g ON g.agreement_key = p.agreement_key
+      WHERE p.club_key = c.club_key
+        AND CAST(try_strptime(CAST(g.sale_date_key AS VARCHAR), '%Y%m%d') AS DATE) > c.close_date)
+      AS sales_after
+  FROM club c WHERE c.close_date IS NOT NULL) x
+WHERE consultations_after > 0 OR sales_after > 0
+"""
+
+SOURCE_LOAD = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ("club", "gym_member", "appointment", "attendance", "agreement",
+              "agreement_party", "pt_invoice", "agreement_type", "agreement_status",
+              "date_detail", "task_run")
+)
+
+RUN_LOG_SUMMARY = """
+SELECT task_name, load_status, count(*) AS runs, count(*) FILTER (WHERE end_time IS NULL) AS open_runs,
+  min(start_time) AS first_start, max(start_time) AS last_start,
+  max(CAST(floor(epoch(end_time - start_time) / 60) AS BIGINT)) AS max_minutes
+FROM task_run GROUP BY 1, 2
+"""
+
+INVOICE_DEDUP = "SELECT DISTINCT * FROM pt_invoice"
+
+ATTENDANCE_LATEST_STATUS = """
+SELECT event_key, customer_key, current_status_key, status_ts, load_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_key, customer_key
+    ORDER BY load_ts DESC, status_ts DESC, current_status_key DESC NULLS LAST) AS rn
+  FROM attendance) x
+WHERE rn = 1
+"""
+
+DATE_KEY_CHECK = """
+SELECT table_name, column_name, date_key, count(*) AS rows,
+  coalesce(strftime(try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d'), '%Y%m%d')
+           = CAST(date_key AS VARCHAR), false) AS decodable
+FROM (
+  SELECT 'appointment' AS table_name, 'start_date_key' AS column_name, start_date_key AS date_key FROM appointment
+  UNION ALL SELECT 'agreement', 'sale_date_key', sale_date_key FROM agreement
+  UNION ALL SELECT 'agreement', 'start_date_key', start_date_key FROM agreement
+  UNION ALL SELECT 'agreement', 'end_date_key', end_date_key FROM agreement) k
+WHERE date_key IS NOT NULL AND date_key NOT IN (SELECT date_id FROM date_detail)
+GROUP BY 1, 2, 3
+"""
+
+
+def _ref_check(child: str, ccol: str, parent: str, pcol: str) -> str:
+    return f"""
+SELECT '{child}.{ccol}' AS child, '{parent}.{pcol}' AS parent, count(*) AS child_rows,
+  count(*) FILTER (WHERE {ccol} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS orphan_rows,
+  count(DISTINCT {ccol}) FILTER (WHERE {ccol} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS orphan_values
+FROM {child} WHERE {ccol} IS NOT NULL"""
+
+
+REFERENCE_INTEGRITY = " UNION ALL ".join(_ref_check(*r) for r in (
+    ("appointment", "club_key", "club", "club_key"),
+    ("attendance", "event_key", "appointment", "event_key"),
+    ("attendance", "customer_key", "gym_member", "customer_key"),
+    ("gym_member", "home_club_key", "club", "club_key"),
+    ("agreement", "agreement_type_key", "agreement_type", "agreement_type_key"),
+    ("agreement", "current_status_key", "agreement_status", "agreement_status_key"),
+    ("agreement_party", "agreement_key", "agreement", "agreement_key"),
+    ("agreement_party", "customer_key", "gym_member", "customer_key"),
+    ("agreement_party", "club_key", "club", "club_key"),
+    ("pt_invoice", "agreement_id", "agreement", "agreement_id"),
+    ("pt_invoice", "club_key", "club", "club_key"),
+))
+
+TEXT_CODE_VARIANTS = " UNION ALL ".join(
+    f"SELECT '{t}.{c}' AS column_name, {c} AS raw_value, lower(rtrim({c})) AS normalized, "
+    f"count(*) AS rows FROM {t} GROUP BY {c}"
+    for t, c in (("club", "country"), ("club", "brand"), ("pt_invoice", "invoice_type"),
+                 ("agreement_type", "agreement_type"), ("agreement_status", "agreement_type"))
+)
+
+DUPLICATE_ROWS_REPORT = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM (SELECT {k} FROM {t} GROUP BY {k} HAVING count(*) > 1)) AS repeated_keys"
+    for t, k in (("club", "club_key"), ("gym_member", "customer_key"), ("appointment", "event_key"),
+                 ("attendance", "event_key"), ("agreement", "agreement_key"),
+                 ("agreement_party", "relationship_key"), ("pt_invoice", "invoice_key"),
+                 ("agreement_type", "agreement_type_key"),
+                 ("agreement_status", "agreement_status_key"), ("date_detail", "date_id"),
+                 ("task_run", "run_key"))
+)
+
+EVENT_ID_COLLISIONS = """
+SELECT event_id, count(DISTINCT event_key) AS event_keys, count(DISTINCT club_key) AS clubs,
+  count(DISTINCT start_date_key) AS day_keys, bool_or(event_type_key = 8) AS consultation
+FROM appointment GROUP BY 1 HAVING count(DISTINCT event_key) >= 2
+"""
+
+CLUB_ID_VERSIONS = """
+SELECT club_id, count(DISTINCT club_key) AS versions, min(club_key) AS first_key,
+  max(club_key) AS last_key, count(DISTINCT club_key) FILTER (WHERE close_date IS NULL) AS open_versions
+FROM club GROUP BY 1 HAVING count(DISTINCT club_key) >= 2
+"""
+
+LATE_ARRIVALS = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, date_trunc('month', {ts})::DATE AS month_start, count(*) AS rows,
+  count(*) FILTER (WHERE load_ts >= CAST(last_day({ts}) + INTERVAL 10 DAY AS TIMESTAMP)) AS late_rows,
+  CAST(max(date_diff('day', CAST({ts} AS DATE), CAST(load_ts AS DATE))) AS INT) AS max_delay_days
+FROM {t} WHERE {ts} IS NOT NULL GROUP BY 2"""
+    for t, ts in (("appointment", "start_ts"), ("attendance", "status_ts"),
+                  ("pt_invoice", "response_ts"))
+)
+
+CALENDAR_COMPLETENESS = """
+SELECT DISTINCT * FROM (
+  SELECT CAST(d AS DATE) AS calendar_date, 'missing' AS issue
+  FROM (SELECT unnest(generate_series(min(calendar_date), max(calendar_date), INTERVAL 1 DAY)) AS d
+        FROM date_detail) s
+  WHERE CAST(d AS DATE) NOT IN (SELECT calendar_date FROM date_detail)
+  UNION ALL
+  SELECT calendar_date, 'bad_key' FROM date_detail
+  WHERE date_id IS DISTINCT FROM CAST(strftime(calendar_date, '%Y%m%d') AS INT)
+  UNION ALL
+  SELECT calendar_date, 'bad_bounds' FROM date_detail
+  WHERE first_day_of_month IS DISTINCT FROM date_trunc('month', calendar_date)::DATE
+     OR last_day_of_month IS DISTINCT FROM last_day(calendar_date)
+     OR month IS DISTINCT FROM month(calendar_date) OR year IS DISTINCT FROM year(calendar_date)
+  UNION ALL
+  SELECT calendar_date, 'repeated' FROM date_detail GROUP BY 1 HAVING count(*) > 1) x
+"""

@@ -169,16 +169,14 @@ def training_agreements(agreement: DataFrame, agreement_type: DataFrame,
     )
 
 
-def staged_sales(agreement: DataFrame, agreement_party: DataFrame, agreement_type: DataFrame,
-                 agreement_status: DataFrame, club: DataFrame, segments: DataFrame,
-                 date_detail: DataFrame, pt_invoice: DataFrame,
-                 cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Distinct training sale rows for every run date, before the ``sale_day <= today`` filter.
-
-    Beyond the sale columns it carries ``sale_day`` (the calendar date of the sale key, which a
-    load compares with its run date) and the sale month's bounds. The rows are
-    hash-partitioned by (segment, customer_key): the distinct and the per-member window of
-    previous_expiration then reuse that one shuffle.
+def sale_candidates(agreement: DataFrame, agreement_party: DataFrame,
+                    agreement_type: DataFrame, agreement_status: DataFrame, club: DataFrame,
+                    segments: DataFrame, date_detail: DataFrame, pt_invoice: DataFrame,
+                    cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Training sale rows before deduplication, with the producing agreement's fields.
+
+    A row is one party of a training agreement with a positive relationship value, at a club
+    in a sales country, whose customer is in a segment, and whose sale key is in the calendar.
     """
     sale_days = F.broadcast(date_detail.select(
         F.col("date_id").alias("sale_date_key"),
@@ -195,7 +193,8 @@ def staged_sales(agreement: DataFrame, agreement_party: DataFrame, agreement_typ
         invoice_dates(pt_invoice, cfg),
     ).select(
         "agreement_key", "agreement_id", "sale_date_key", "sale_day", "month_start",
-        "month_end", "renew_type", "expiry",
+        "month_end", "renew_type", "renewal_cycle", "billing_cycle", "end_date_key",
+        "last_payment_ts", "expiry",
         decode_day_key("start_date_key").alias("start_date"),
         decode_day_key("end_date_key").alias("end_date"),
         decode_day_key("sale_date_key").alias("sale_date"),
@@ -203,14 +202,29 @@ def staged_sales(agreement: DataFrame, agreement_party: DataFrame, agreement_typ
     parties = agreement_party.where(F.col("relationship_value") > 0).select(
         "agreement_key", "customer_key", "club_key"
     )
-    rows = (
+    return (
         parties
         .join(sales_clubs, "club_key")
         .join(segments, "customer_key")
         .join(agreements, "agreement_key")
-        .select(*SALE_COLUMNS, "sale_day", "month_start", "month_end")
     )
-    return rows.repartition("segment", "customer_key").distinct()
+
+
+def staged_sales(agreement: DataFrame, agreement_party: DataFrame, agreement_type: DataFrame,
+                 agreement_status: DataFrame, club: DataFrame, segments: DataFrame,
+                 date_detail: DataFrame, pt_invoice: DataFrame,
+                 cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Distinct training sale rows for every run date, before the ``sale_day <= today`` filter.
+
+    Beyond the sale columns it carries ``sale_day`` (the calendar date of the sale key, which a
+    load compares with its run date) and the sale month's bounds. The rows are
+    hash-partitioned by (segment, customer_key): the distinct and the per-member window of
+    previous_expiration then reuse that one shuffle.
+    """
+    rows = sale_candidates(agreement, agreement_party, agreement_type, agreement_status, club,
+                           segments, date_detail, pt_invoice, cfg)
+    return (rows.select(*SALE_COLUMNS, "sale_day", "month_start", "month_end")
+            .repartition("segment", "customer_key").distinct())
 
 
 def sales_as_of(staged: DataFrame, today: dt.date) -> DataFrame:
