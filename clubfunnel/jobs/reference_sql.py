@@ -382,3 +382,13 @@ SELECT DISTINCT * FROM (
   UNION ALL
   SELECT calendar_date, 'repeated' FROM date_detail GROUP BY 1 HAVING count(*) > 1) x
 """
+
+ATTENDANCE_DEDUP_STREAM = "SELECT DISTINCT * FROM attendance"
+
+INVOICE_DATES_STREAM = _with("""
+SELECT coalesce(c.agreement_id, p.agreement_id) AS agreement_id, c.cancellation_ts, p.last_payment_ts
+FROM canc c FULL JOIN pay p ON c.agreement_id IS NOT DISTINCT FROM p.agreement_id
+""")
+
+SCHEDULED_SHOWED_STREAM = SCHEDULED_SHOWED
+FUNNEL_INCREMENTAL_STREAM = FUNNEL_MEASURES_RECOMPUTE
