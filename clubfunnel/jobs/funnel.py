@@ -59,18 +59,25 @@ def funnel_entry_slice(spark: SparkSession, source_path: str, today: dt.date = D
                        cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Consultations scheduled and attended in the target month per eligible club (std).
 
-    Zeros where a club had no live consultation group.
+    Zeros where a club had no live consultation group. Only appointments whose day key belongs
+    to the target month can reach its groups, so those keys (at most 31, from the calendar) are
+    pushed into the appointment scan instead of counting every month and keeping one.
     """
     src = warehouse_sources(spark, source_path)
-    inputs = stage_inputs(src, cfg)
-    target = periods.reporting_month(src.date_detail, today, cfg)
-    months = periods.settled_months(src.date_detail, today, cfg).join(
-        F.broadcast(target), ["month_start", "month_end"], "left_semi"
-    )
-    spine = periods.club_month_spine(src.club, months, today, cfg)
-    std = inputs.scheduled.where(F.col("segment") == STD).select(
-        "club_key", "month_start", "scheduled", "showed"
-    )
+    target = periods.target_month(src.date_detail, today, cfg)
+    month = target[0] if target else None
+    spine = periods.month_spine(src.date_detail, src.club, today, month, cfg)
+    if month is None:
+        spine = spine.limit(0)
+        keys: list[int] = []
+    else:
+        keys = [r["date_id"] for r in src.date_detail
+                .where(F.col("first_day_of_month") == F.lit(month)).select("date_id").collect()]
+    segments = staging.member_segments(src.gym_member, cfg)
+    appts = src.appointment.where(F.col("start_date_key").isin(keys))
+    consults = staging.consultation_rows(appts, src.attendance, segments, src.club, cfg)
+    std = measures.scheduled_showed(consults, src.date_detail, cfg).where(
+        F.col("segment") == STD).select("club_key", "month_start", "scheduled", "showed")
     return spine.join(std, ["club_key", "month_start"], "left").select(
         "club_key", "club_number", "month_start", "month_end",
         F.coalesce(F.col("scheduled"), F.lit(0)).cast("bigint").alias("scheduled"),

@@ -165,19 +165,20 @@ def fact_column(measure: str, segment: str) -> str:
     return measure if segment == STD else f"{measure}_ppv"
 
 
-def wide_groups(scheduled: DataFrame, same_day: DataFrame, other_day: DataFrame,
-                renewed: DataFrame) -> DataFrame:
-    """All groups of all families and both segments, one row per (club_key, month_start).
+def wide_groups(scheduled: DataFrame | None, same_day: DataFrame | None,
+                other_day: DataFrame | None, renewed: DataFrame | None) -> DataFrame:
+    """All groups of the given families and both segments, one row per (club_key, month_start).
 
     For every family and segment, ``has_<family>_<segment>`` tells whether its group exists, and
     the value columns are named as in the fact table. One union and one aggregation, so the
-    eight families cost a single shuffle.
+    families cost a single shuffle. A family passed as None is left out.
     """
-    parts = {
+    given = {
         "scheduled": scheduled, "same_day": same_day, "other_day": other_day,
         "renewed": renewed,
     }
-    value_cols = sorted({c for cols in FAMILIES.values() for c in cols})
+    parts = {family: df for family, df in given.items() if df is not None}
+    value_cols = sorted({c for f in parts for c in FAMILIES[f]})
     unioned = reduce(
         lambda a, b: a.unionByName(b),
         [
@@ -193,11 +194,11 @@ def wide_groups(scheduled: DataFrame, same_day: DataFrame, other_day: DataFrame,
         ],
     )
     aggs = []
-    for family, cols in FAMILIES.items():
+    for family in parts:
         for segment in (STD, PPV):
             hit = (F.col("family") == family) & (F.col("segment") == segment)
             aggs.append(F.max(hit).alias(f"has_{family}_{segment}"))
-            for c in cols:
+            for c in FAMILIES[family]:
                 if segment == PPV and c == "same_day_members":
                     continue
                 aggs.append(F.max(F.when(hit, F.col(c))).alias(fact_column(c, segment)))

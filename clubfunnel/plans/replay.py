@@ -193,9 +193,8 @@ def replay_groups(inputs, todays: list[dt.date], cfg: FunnelConfig = DEFAULT_CON
         inputs.scheduled,
         measures.same_day_conversions(inputs.consults, last_sales, inputs.date_detail, cfg),
         measures.other_day_sales(inputs.consults, last_sales, cfg),
-        # Renewals come from renewal_runs; an empty frame keeps wide_groups' layout.
-        measures.renewals(last_sales, cfg).limit(0),
-    ).drop("has_renewed_std", "has_renewed_ppv", "renewed", "renewed_ppv")
+        None,
+    )
     ren = renewal_runs(inputs.sales, todays, cfg)
     ren_wide = ren.groupBy("club_key", "month_start").agg(*[
         expr

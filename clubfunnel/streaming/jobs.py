@@ -77,14 +77,14 @@ INVOICE_DATES_SCHEMA = T.StructType([
 ])
 
 
-def invoice_dates_stream(spark: SparkSession, source_path: str,
+def invoice_dates_stream(spark: SparkSession, source_path: str, root: str | None = None,
                          cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Earliest cancellation and latest paid time per agreement id, from the invoice stream.
 
     A streaming aggregation keeps min and max per agreement id in checkpointed state; every
     batch's updated ids are merged into the result table. Late and repeated rows are applied.
     """
-    root = work_root(spark, "invoice-dates")
+    root = root or work_root(spark, "invoice-dates")
     table = VersionedTable(spark, f"{root}/dates", INVOICE_DATES_SCHEMA)
     dates = staging.invoice_dates(stream_table(spark, source_path, "pt_invoice"), cfg)
     _drain(dates.writeStream.outputMode("update")
@@ -110,7 +110,7 @@ BOOKING_SCHEMA = T.StructType([
 ])
 
 
-def scheduled_showed_stream(spark: SparkSession, source_path: str,
+def scheduled_showed_stream(spark: SparkSession, source_path: str, root: str | None = None,
                             cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Scheduled and showed counts kept current from the attendance stream.
 
@@ -120,7 +120,7 @@ def scheduled_showed_stream(spark: SparkSession, source_path: str,
     sums over the maintained booking table.
     """
     src = warehouse_sources(spark, source_path)
-    root = work_root(spark, "scheduled-showed")
+    root = root or work_root(spark, "scheduled-showed")
     table = VersionedTable(spark, f"{root}/bookings", BOOKING_SCHEMA)
     segments = staging.member_segments(src.gym_member, cfg)
     attendance = stream_table(spark, source_path, "attendance")
@@ -145,7 +145,7 @@ STREAMED_TABLES = ("appointment", "attendance", "agreement_party", "pt_invoice")
 
 
 def funnel_incremental_stream(spark: SparkSession, source_path: str,
-                              today: dt.date = DEFAULT_TODAY,
+                              today: dt.date = DEFAULT_TODAY, root: str | None = None,
                               cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """The full club-month funnel, maintained while appointments, attendance, agreement
     parties and invoices arrive.
@@ -158,12 +158,12 @@ def funnel_incremental_stream(spark: SparkSession, source_path: str,
     """
     from clubfunnel.schemas import FACT_SCHEMA
     src = warehouse_sources(spark, source_path)
-    root = work_root(spark, "funnel-stream")
+    root = root or work_root(spark, "funnel-stream")
     result_schema = T.StructType([f for f in FACT_SCHEMA.fields
                                   if f.name not in ("fact_key", "created_date", "created_by")])
     result = VersionedTable(spark, f"{root}/funnel", result_schema)
     landing = {name: f"{root}/landing/{name}" for name in STREAMED_TABLES}
-    state = {"version": 0}
+    state = {"version": result.latest_version() or 0}
 
     def landed(name: str) -> DataFrame:
         schema = SOURCE_SCHEMAS[name]
@@ -193,6 +193,7 @@ def funnel_incremental_stream(spark: SparkSession, source_path: str,
 
 
 def late_row_watermark(spark: SparkSession, source_path: str, allowed_lateness_days: int = 3,
+                       root: str | None = None,
                        cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Consultation attendee rows per club and day from the attendance stream.
 
@@ -200,7 +201,7 @@ def late_row_watermark(spark: SparkSession, source_path: str, allowed_lateness_d
     passed it by the allowed lateness, and rows for a closed day that arrive later are dropped.
     """
     src = warehouse_sources(spark, source_path)
-    root = work_root(spark, "late-rows")
+    root = root or work_root(spark, "late-rows")
     appts = src.appointment.where(F.col("event_type_key") == cfg.consultation_type).select(
         "event_key", "club_key", F.col("start_ts").cast("timestamp").alias("start_ts"))
     rows = stream_table(spark, source_path, "attendance").join(appts, "event_key")

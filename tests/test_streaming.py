@@ -32,3 +32,13 @@ def test_watermark_counts(spark, sf001):
     out = jobs.late_row_watermark(spark, sf001)
     assert out.count() > 0
     assert out.where("attendee_rows <= 0").count() == 0
+
+
+@pytest.mark.parametrize("job", [jobs.scheduled_showed_stream, jobs.invoice_dates_stream,
+                                 jobs.funnel_incremental_stream])
+def test_restart_from_checkpoint_gives_same_result(spark, sf001, job):
+    from clubfunnel.sources import work_root
+    root = work_root(spark, "restart")
+    first = sorted(map(repr, map(tuple, job(spark, sf001, root=root).collect())))
+    again = sorted(map(repr, map(tuple, job(spark, sf001, root=root).collect())))
+    assert first == again and first
