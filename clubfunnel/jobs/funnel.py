@@ -52,7 +52,8 @@ def funnel_measures_recompute(spark: SparkSession, source_path: str,
                               today: dt.date = DEFAULT_TODAY,
                               cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """The full funnel of every eligible club and settled month from the sources alone."""
-    return funnel_measures(_inputs(spark, source_path, cfg), today, cfg)
+    inputs = stage_inputs(warehouse_sources(spark, source_path), cfg, materialize=True)
+    return funnel_measures(inputs, today, cfg)
 
 
 def funnel_entry_slice(spark: SparkSession, source_path: str, today: dt.date = DEFAULT_TODAY,

@@ -14,7 +14,7 @@ from clubfunnel.sources import warehouse_sources
 
 def _funnel(spark, source_path, today, cfg):
     src = warehouse_sources(spark, source_path)
-    return src, funnel_measures(stage_inputs(src, cfg), today, cfg)
+    return src, funnel_measures(stage_inputs(src, cfg, materialize=True), today, cfg)
 
 
 def funnel_conversion_rates(spark: SparkSession, source_path: str,

@@ -45,12 +45,20 @@ class FunnelInputs:
             df.unpersist()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read back, with its lineage cut."""
+    return df.checkpoint(eager=True)
+
+
 def stage_inputs(sources: Sources, cfg: FunnelConfig = DEFAULT_CONFIG,
-                 persist: bool = False) -> FunnelInputs:
+                 persist: bool = False, materialize: bool = False) -> FunnelInputs:
     """Stage consultations, sales and the run-date-independent groups.
 
-    With ``persist``, the staged frames are kept (memory, spilling to disk) for a chain of
-    loads; lost partitions are recomputed from the sources.
+    The funnel uses the staged consultations and sales several times each, and Spark does not
+    share those scans between the uses (each prunes other columns). ``materialize``
+    checkpoints them once, so appointments, attendance, parties and invoices are read and
+    joined a single time; ``persist`` keeps them cached (memory, spilling to disk) for a chain
+    of loads, where lost partitions are recomputed from the sources.
     """
     segments = staging.member_segments(sources.gym_member, cfg)
     consults = staging.consultation_rows(
@@ -61,6 +69,8 @@ def stage_inputs(sources: Sources, cfg: FunnelConfig = DEFAULT_CONFIG,
         sources.agreement_status, sources.club, segments, sources.date_detail,
         sources.pt_invoice, cfg,
     )
+    if materialize:
+        consults, sales = checkpointed(consults), checkpointed(sales)
     if persist:
         consults = consults.persist(StorageLevel.MEMORY_AND_DISK)
         sales = sales.persist(StorageLevel.MEMORY_AND_DISK)
@@ -139,7 +149,7 @@ class MonthlyLoad:
     @property
     def inputs(self) -> FunnelInputs:
         if self._inputs is None:
-            self._inputs = stage_inputs(self.sources, self.cfg, persist=True)
+            self._inputs = stage_inputs(self.sources, self.cfg, materialize=True, persist=True)
         return self._inputs
 
     @property

@@ -175,7 +175,8 @@ def funnel_incremental_stream(spark: SparkSession, source_path: str,
     def republish() -> None:
         current = replace(src, **{name: landed(name) for name in STREAMED_TABLES})
         state["version"] += 1
-        result.write_version(funnel_measures(stage_inputs(current, cfg), today, cfg),
+        result.write_version(funnel_measures(stage_inputs(current, cfg, materialize=True),
+                                             today, cfg),
                              state["version"])
         result.commit(state["version"], None, None)
 
