@@ -151,14 +151,18 @@ def days_to_first_sale_histogram(journey: DataFrame) -> DataFrame:
 def renewal_chains(renewal_rows: DataFrame) -> DataFrame:
     """Per member: sales, renewals, and the longest chain of consecutive renewing sales.
 
-    A row that is not a renewal starts a new chain, so a running count of such rows numbers the
-    chains; the longest chain is the largest of those groups.
+    A row that is not a renewal starts a new chain, so each row's chain is named by the last
+    such row at or before it (found with carry_last, which splits a very large member across
+    tasks); the longest chain is the largest of those groups.
     """
-    from clubfunnel.operators.staging import member_sale_window
-    w = member_sale_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = renewal_rows.withColumn(
-        "chain", F.sum((~F.col("is_renewal")).cast("int")).over(w))
-    chains = numbered.groupBy("segment", "customer_key", "chain").agg(
+    from clubfunnel.operators.sequences import carry_last
+    from clubfunnel.operators.staging import SALE_ORDER, checkpointed, partitions_of
+    ident = F.struct(*[F.col(c) for c in SALE_ORDER])
+    starts = carry_last(renewal_rows, ["segment", "customer_key"], list(SALE_ORDER),
+                        {"_start": F.when(~F.col("is_renewal"), ident)},
+                        partitions_of(renewal_rows), checkpointed)
+    chain = F.when(~F.col("is_renewal"), ident).otherwise(F.col("_start"))
+    chains = starts.groupBy("segment", "customer_key", chain.alias("chain")).agg(
         F.count(F.lit(1)).alias("length"),
         F.sum(F.col("is_renewal").cast("long")).alias("renewals"),
     )

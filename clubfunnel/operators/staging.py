@@ -253,20 +253,34 @@ def member_sale_window() -> Window:
     )
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read back, with its lineage cut."""
+    return df.checkpoint(eager=True)
+
+
+def partitions_of(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def previous_expiration(sales: DataFrame) -> DataFrame:
     """Adds ``prev_expiry``: the expiry of the same member's preceding sale, across all clubs.
 
     A member's sales are ordered by start date (then agreement id, club key, sale key and
     expiry, ascending with NULLs first). An agreement linked to two clubs gives two rows, so the
     second can take the first's expiry. ``prev_club_key`` and ``prev_agreement_id`` describe
-    the preceding row.
+    the preceding row. The look-back uses carry_last, so a member with a very large share of
+    all sales is split across tasks instead of landing in one window partition.
     """
-    w = member_sale_window()
-    return (
-        sales
-        .withColumn("prev_expiry", F.lag("expiry").over(w))
-        .withColumn("prev_agreement_id", F.lag("agreement_id").over(w))
-        .withColumn("prev_club_key", F.lag("club_key").over(w))
+    from clubfunnel.operators.sequences import carry_last
+    prev = F.struct(F.col("expiry").alias("expiry"), F.col("agreement_id").alias("agreement_id"),
+                    F.col("club_key").alias("club_key"))
+    out = carry_last(sales, ["segment", "customer_key"], list(SALE_ORDER), {"_prev": prev},
+                     partitions_of(sales), checkpointed)
+    return out.select(
+        *[c for c in sales.columns],
+        F.col("_prev.expiry").alias("prev_expiry"),
+        F.col("_prev.agreement_id").alias("prev_agreement_id"),
+        F.col("_prev.club_key").alias("prev_club_key"),
     )
 
 

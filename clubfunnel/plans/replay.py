@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from clubfunnel.config import DEFAULT_CONFIG, PPV, SEGMENTS, STD, FunnelConfig
 from clubfunnel.operators import measures, periods, staging
 from clubfunnel.operators.fact import conform_fact
+from clubfunnel.operators.sequences import carry_last
 from clubfunnel.schemas import FACT_COLUMNS, MEASURES
 
 RUN_SCHEMA = T.StructType([
@@ -153,23 +154,26 @@ def renewal_runs(sales: DataFrame, todays: list[dt.date],
     """Renewal groups of every run, as arrays indexed by run.
 
     One row per (segment, club_key, month_start): ``ren_exists[i]`` tells whether run i+1 has a
-    renewal group there and ``ren_count[i]`` holds its count of distinct agreements. The window
-    sorts each member's sales once; run i's preceding sale is the last earlier row already sold
-    on run i's date.
+    renewal group there and ``ren_count[i]`` holds its count of distinct agreements. Run i's
+    preceding sale is the last earlier row already sold on run i's date; all run dates are
+    looked up in one pass of carry_last over the members' ordered sales.
     """
-    w = staging.member_sale_window().rowsBetween(Window.unboundedPreceding, -1)
     grace = cfg.renewal_grace_months
+    items = {
+        f"p{i}": F.when(F.col("sale_day") <= F.lit(today),
+                        F.struct(F.col("expiry").alias("e")))
+        for i, today in enumerate(todays)
+    }
+    looked = carry_last(sales, ["segment", "customer_key"], list(staging.SALE_ORDER), items,
+                        staging.partitions_of(sales), staging.checkpointed)
     flags = []
     for i, today in enumerate(todays):
-        visible = F.col("sale_day") <= F.lit(today)
-        prev = F.last(F.when(visible, F.struct(F.col("expiry").alias("e"))),
-                      ignorenulls=True).over(w)
-        prev_e = prev.getField("e")
-        flag = visible & prev_e.isNotNull() & (
+        prev_e = F.col(f"p{i}").getField("e")
+        flag = (F.col("sale_day") <= F.lit(today)) & prev_e.isNotNull() & (
             F.col("sale_date") <= F.last_day(F.add_months(F.to_date(prev_e), grace))
         )
         flags.append(F.coalesce(flag, F.lit(False)).alias(f"r{i}"))
-    rows = sales.select(*measures.GROUP_KEY, "agreement_id", *flags)
+    rows = looked.select(*measures.GROUP_KEY, "agreement_id", *flags)
     n = len(todays)
     per_agreement = rows.groupBy(*measures.GROUP_KEY, "agreement_id").agg(
         *[F.max(f"r{i}").alias(f"r{i}") for i in range(n)]
