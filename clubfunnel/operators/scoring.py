@@ -14,10 +14,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubfunnel.config import DEFAULT_CONFIG, PPV, FunnelConfig
+from clubfunnel.operators.sequences import carry_last
+from clubfunnel.operators.staging import (
+    SALE_ORDER, checkpointed, partitions_of, sale_identity,
+)
 
 CONVERSION_FEATURES = ("is_ppv", "prior_consults", "prior_sales", "day_of_week",
                        "month_of_year", "tenure_days")
@@ -31,9 +35,11 @@ def consultation_outcomes(consults: DataFrame, sales: DataFrame, gym_member: Dat
     """Attended consultations with features and whether a sale followed within the window.
 
     One row per segment, member, club number, club key and calendar day with an attended
-    consultation. Consultations and sales of a member at a club number are merged into one
-    timeline; the next sale on or after the consultation day comes from a forward window.
-    ``converted`` is NULL while the window has not fully passed by ``today``.
+    consultation. Consultations and sales of a member at a club number form one timeline
+    (ordered by day, consultations before same-day sales). Counts of earlier rows come from a
+    running-sum carry, and the next sale on or after the consultation day from a look-back over
+    the reversed timeline, both split across tasks for very active members. ``converted`` is
+    NULL while the window has not fully passed by ``today``.
     """
     days = F.broadcast(date_detail.select(F.col("date_id").alias("start_date_key"),
                                           F.col("calendar_date").alias("day"), "day_of_week"))
@@ -44,17 +50,20 @@ def consultation_outcomes(consults: DataFrame, sales: DataFrame, gym_member: Dat
     sale_days = sales.select("segment", "customer_key", "club_id",
                              F.col("sale_date").alias("day")).distinct()
     timeline = units.withColumn("kind", F.lit(0)).unionByName(
-        sale_days.withColumn("kind", F.lit(1)), allowMissingColumns=True)
-    member = Window.partitionBy("segment", "customer_key", "club_id").orderBy("day", "kind")
-    after = member.rowsBetween(1, Window.unboundedFollowing)
-    before = member.rowsBetween(Window.unboundedPreceding, -1)
+        sale_days.withColumn("kind", F.lit(1)), allowMissingColumns=True
+    ).withColumns({
+        "rev_day": -F.datediff("day", F.lit(dt.date(1970, 1, 1))),
+        "rev_kind": -F.col("kind"),
+        "rev_club": -F.col("club_key"),
+    })
+    keys = ["segment", "customer_key", "club_id"]
     is_sale = F.col("kind") == 1
-    scored = timeline.select(
-        "*",
-        F.first(F.when(is_sale, F.col("day")), ignorenulls=True).over(after).alias("next_sale"),
-        F.coalesce(F.sum(is_sale.cast("int")).over(before), F.lit(0)).alias("prior_sales"),
-        F.coalesce(F.sum((~is_sale).cast("int")).over(before), F.lit(0)).alias("prior_consults"),
-    ).where(F.col("kind") == 0)
+    counted = carry_last(timeline, keys, ["day", "kind", "club_key"], {}, partitions_of(sales),
+                         checkpointed, sums={"prior_sales": is_sale.cast("long"),
+                                             "prior_consults": (~is_sale).cast("long")})
+    scored = carry_last(counted, keys, ["rev_day", "rev_kind", "rev_club"],
+                        {"next_sale": F.when(is_sale, F.col("day"))}, partitions_of(sales),
+                        checkpointed).where(F.col("kind") == 0)
     window_end = F.date_add("day", window_days)
     joined = scored.join(gym_member.select("customer_key", "join_date"), "customer_key", "left")
     return joined.select(
@@ -76,20 +85,26 @@ def agreement_outcomes(renewal_rows: DataFrame, today: dt.date,
     """Training sale rows with features and whether the member's next sale renewed them.
 
     ``renewed`` is NULL while the grace window after the expiry is still open and the row has
-    not been renewed yet; ``active`` marks those rows, which are the ones to score.
+    not been renewed yet; ``active`` marks those rows, which are the ones to score. A row is
+    renewed when some renewal row names it as its preceding row.
     """
-    from clubfunnel.operators.staging import member_sale_window
-    w = member_sale_window()
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    keys = ["segment", "customer_key"]
+    renewed_rows = (renewal_rows.where(F.col("is_renewal"))
+                    .select(*keys, F.col("prev_ident").alias("ident"))
+                    .distinct().withColumn("next_renews", F.lit(True)))
+    counted = carry_last(renewal_rows, keys, list(SALE_ORDER), {}, partitions_of(renewal_rows),
+                         checkpointed, sums={"prior_sales_n": F.lit(1).cast("long"),
+                                             "prior_renewals_n":
+                                                 F.col("is_renewal").cast("long")})
+    rows = counted.withColumn("ident", sale_identity()).alias("r").join(
+        renewed_rows.alias("n"),
+        (F.col("r.segment") == F.col("n.segment"))
+        & (F.col("r.customer_key") == F.col("n.customer_key"))
+        & F.col("r.ident").eqNullSafe(F.col("n.ident")),
+        "left",
+    ).select("r.*", F.coalesce(F.col("n.next_renews"), F.lit(False)).alias("next_renews"))
+    rows = rows.where(F.col("expiry").isNotNull())
     grace_end = F.last_day(F.add_months(F.to_date("expiry"), cfg.renewal_grace_months))
-    next_renews = F.coalesce(F.lead("is_renewal").over(w), F.lit(False))
-    rows = renewal_rows.where(F.col("expiry").isNotNull()).select(
-        "*",
-        next_renews.alias("next_renews"),
-        F.row_number().over(w).alias("position"),
-        F.coalesce(F.sum(F.col("is_renewal").cast("int")).over(before), F.lit(0))
-        .alias("prior_renewals_n"),
-    )
     open_window = grace_end >= F.lit(today)
     rt = F.col("renew_type")
     return rows.select(
@@ -100,7 +115,7 @@ def agreement_outcomes(renewal_rows: DataFrame, today: dt.date,
           for k in (0, 1, 2)],
         F.coalesce(F.datediff("end_date", "start_date"), F.lit(0)).cast("double")
         .alias("term_days"),
-        (F.col("position") - 1).cast("double").alias("prior_sales"),
+        F.col("prior_sales_n").cast("double").alias("prior_sales"),
         F.col("prior_renewals_n").cast("double").alias("prior_renewals"),
         F.when(F.col("next_renews"), F.lit(True))
         .when(~open_window, F.lit(False)).alias("renewed"),

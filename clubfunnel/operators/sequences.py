@@ -17,18 +17,23 @@ PID = "_chunk"
 
 
 def carry_last(df: DataFrame, keys: list[str], order: list[str], items: dict[str, Column],
-               partitions: int, materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Adds, for every item, its last non-NULL value over the rows before each row.
+               partitions: int, materialize: Callable[[DataFrame], DataFrame],
+               sums: dict[str, Column] | None = None) -> DataFrame:
+    """Adds, for every item, its last non-NULL value over the rows before each row, and for
+    every entry of ``sums`` the sum over those rows (0 when there are none).
 
     "Before" means earlier in ``order`` (column names, ascending with NULLs first) within the
-    same ``keys``; the order must be total within a key. ``materialize`` must store the range-partitioned rows reliably (for example
-    ``DataFrame.checkpoint``), so every use sees the same chunks. Each item is a Column
-    expression over ``df``'s columns (NULL where the row contributes nothing).
+    same ``keys``; the order must be total within a key. ``materialize`` must store the
+    range-partitioned rows reliably (for example ``DataFrame.checkpoint``), so every use sees
+    the same chunks. Each item or sum is a Column expression over ``df``'s columns.
     """
+    sums = sums or {}
     names = list(items)
+    totals = list(sums)
     sort = [F.col(c).asc_nulls_first() for c in order]
     ranged = materialize(
-        df.select("*", *[items[n].alias(f"_item_{n}") for n in names])
+        df.select("*", *[items[n].alias(f"_item_{n}") for n in names],
+                  *[sums[n].alias(f"_sum_{n}") for n in totals])
         .repartitionByRange(partitions, *[F.col(k).asc_nulls_first() for k in keys], *sort)
         .withColumn(PID, F.spark_partition_id())
     )
@@ -37,30 +42,38 @@ def carry_last(df: DataFrame, keys: list[str], order: list[str], items: dict[str
     local = Window.partitionBy(*keys, PID).orderBy(*sort).rowsBetween(
         Window.unboundedPreceding, -1)
     scanned = ranged.select(
-        "*", *[F.last(f"_item_{n}", ignorenulls=True).over(local).alias(f"_local_{n}")
-               for n in names])
+        "*",
+        *[F.last(f"_item_{n}", ignorenulls=True).over(local).alias(f"_local_{n}")
+          for n in names],
+        *[F.sum(f"_sum_{n}").over(local).alias(f"_localsum_{n}") for n in totals],
+    )
 
-    # Per chunk of a partition's last key: the chunk's last non-NULL value of every item.
+    # Per chunk of a partition's last key: its last non-NULL value of every item and its sums.
     bounds = ranged.groupBy(PID).agg(F.min(key_struct).alias("first_key"),
                                      F.max(key_struct).alias("last_key"))
     tails = (ranged.join(F.broadcast(bounds), PID)
              .where(key_struct == F.col("last_key"))
-             .groupBy(PID, "last_key").agg(*[
-                 F.max_by(f"_item_{n}", F.when(F.col(f"_item_{n}").isNotNull(), ordering))
-                 .alias(f"_tail_{n}") for n in names]))
-    # Each partition's first key receives the last value of earlier chunks of that key.
-    heads = bounds.select(PID, F.col("first_key").alias("_key"), F.lit(0).alias("kind"),
-                          *[F.lit(None).alias(f"_tail_{n}") for n in names])
+             .groupBy(PID, "last_key").agg(
+                 *[F.max_by(f"_item_{n}", F.when(F.col(f"_item_{n}").isNotNull(), ordering))
+                   .alias(f"_tail_{n}") for n in names],
+                 *[F.sum(f"_sum_{n}").alias(f"_tailsum_{n}") for n in totals]))
+    # Each partition's first key receives what earlier chunks of that key hold.
     ends = tails.select(PID, F.col("last_key").alias("_key"), F.lit(1).alias("kind"),
-                        *[f"_tail_{n}" for n in names])
-    heads = heads.select(*[F.col(c).cast(ends.schema[c].dataType) if c.startswith("_tail_")
-                           else F.col(c) for c in heads.columns])
+                        *[f"_tail_{n}" for n in names], *[f"_tailsum_{n}" for n in totals])
+    heads = bounds.select(
+        PID, F.col("first_key").alias("_key"), F.lit(0).alias("kind"),
+        *[F.lit(None).cast(ends.schema[f"_tail_{n}"].dataType).alias(f"_tail_{n}")
+          for n in names],
+        *[F.lit(None).cast(ends.schema[f"_tailsum_{n}"].dataType).alias(f"_tailsum_{n}")
+          for n in totals],
+    )
     carried = Window.partitionBy("_key").orderBy(PID, "kind").rowsBetween(
         Window.unboundedPreceding, -1)
     carries = heads.unionByName(ends).select(
         F.col(PID).alias("_carry_pid"), "_key", "kind",
         *[F.last(f"_tail_{n}", ignorenulls=True).over(carried).alias(f"_carry_{n}")
           for n in names],
+        *[F.sum(f"_tailsum_{n}").over(carried).alias(f"_carrysum_{n}") for n in totals],
     ).where(F.col("kind") == 0).drop("kind")
     joined = scanned.join(
         F.broadcast(carries),
@@ -71,4 +84,6 @@ def carry_last(df: DataFrame, keys: list[str], order: list[str], items: dict[str
     return joined.select(
         *[scanned[c] for c in df.columns],
         *[F.coalesce(scanned[f"_local_{n}"], carries[f"_carry_{n}"]).alias(n) for n in names],
+        *[(F.coalesce(scanned[f"_localsum_{n}"], F.lit(0))
+           + F.coalesce(carries[f"_carrysum_{n}"], F.lit(0))).alias(n) for n in totals],
     )

@@ -253,6 +253,11 @@ def member_sale_window() -> Window:
     )
 
 
+def sale_identity() -> F.Column:
+    """The ordering columns of a sale row, which identify it within its member."""
+    return F.struct(*[F.col(c) for c in SALE_ORDER])
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the session's checkpoint folder and read back, with its lineage cut."""
     return df.checkpoint(eager=True)
@@ -267,13 +272,13 @@ def previous_expiration(sales: DataFrame) -> DataFrame:
 
     A member's sales are ordered by start date (then agreement id, club key, sale key and
     expiry, ascending with NULLs first). An agreement linked to two clubs gives two rows, so the
-    second can take the first's expiry. ``prev_club_key`` and ``prev_agreement_id`` describe
-    the preceding row. The look-back uses carry_last, so a member with a very large share of
+    second can take the first's expiry. ``prev_club_key``, ``prev_agreement_id`` and
+    ``prev_ident`` (its ordering columns) describe the preceding row. The look-back uses carry_last, so a member with a very large share of
     all sales is split across tasks instead of landing in one window partition.
     """
     from clubfunnel.operators.sequences import carry_last
     prev = F.struct(F.col("expiry").alias("expiry"), F.col("agreement_id").alias("agreement_id"),
-                    F.col("club_key").alias("club_key"))
+                    F.col("club_key").alias("club_key"), sale_identity().alias("ident"))
     out = carry_last(sales, ["segment", "customer_key"], list(SALE_ORDER), {"_prev": prev},
                      partitions_of(sales), checkpointed)
     return out.select(
@@ -281,6 +286,7 @@ def previous_expiration(sales: DataFrame) -> DataFrame:
         F.col("_prev.expiry").alias("prev_expiry"),
         F.col("_prev.agreement_id").alias("prev_agreement_id"),
         F.col("_prev.club_key").alias("prev_club_key"),
+        F.col("_prev.ident").alias("prev_ident"),
     )
 
 

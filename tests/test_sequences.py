@@ -19,10 +19,14 @@ def test_carry_last_matches_window(spark):
     df = spark.createDataFrame(rows, "k long, pos long, v long")
     items = {"prev_v": F.col("v"), "prev_row": F.struct("pos", "v")}
     got = carry_last(df, ["k"], ["pos"], items, 8,
-                     lambda d: d.checkpoint(eager=True))
+                     lambda d: d.checkpoint(eager=True),
+                     sums={"before": F.lit(1), "v_before": F.coalesce("v", F.lit(0))})
     w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     want = df.select("*", F.last("v", ignorenulls=True).over(w).alias("prev_v"),
-                     F.last(F.struct("pos", "v"), ignorenulls=True).over(w).alias("prev_row"))
+                     F.last(F.struct("pos", "v"), ignorenulls=True).over(w).alias("prev_row"),
+                     F.coalesce(F.sum(F.lit(1)).over(w), F.lit(0)).alias("before"),
+                     F.coalesce(F.sum(F.coalesce("v", F.lit(0))).over(w), F.lit(0))
+                     .alias("v_before"))
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
     ranged = df.repartitionByRange(8, "k", "pos").select("k", F.spark_partition_id().alias("p"))
     hot_chunks = ranged.where("k = 1").select("p").distinct().count()
