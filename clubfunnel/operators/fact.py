@@ -1,8 +1,8 @@
 """Maintenance of the fact table: reseeding a month, merging measures, totals, checks, view.
 
 The fact holds one row per club and month (clubs x months, small next to the sources). Since
-Parquet is immutable, the reference behaviour of deletes and in-place updates is expressed as
-one DataFrame plan from the previous fact to the next, written as a new version.
+Parquet is immutable, the month's delete and the in-place updates a database would do are
+expressed as one DataFrame plan from the previous fact to the next, written as a new version.
 """
 
 from __future__ import annotations
