@@ -27,7 +27,7 @@ def conversion_model(spark: SparkSession, source_path: str, today: dt.date = DEF
     inputs = stage_inputs(src, cfg)
     rows = scoring.consultation_outcomes(
         inputs.consults, staging.sales_as_of(inputs.sales, today), src.gym_member,
-        src.date_detail, today, cfg=cfg).persist()
+        src.date_detail, today, cfg=cfg).checkpoint(eager=True)
     cutoff = today - dt.timedelta(days=HOLDOUT_DAYS)
     model = scoring.fit_logistic(rows.where(F.col("consult_date") < F.lit(cutoff)),
                                  scoring.CONVERSION_FEATURES, "converted")
@@ -52,7 +52,7 @@ def renewal_model(spark: SparkSession, source_path: str, today: dt.date = DEFAUL
     """(outcomes, fitted model, held-out AUC) for the renewal propensity."""
     inputs = stage_inputs(warehouse_sources(spark, source_path), cfg)
     flagged = measures.renewal_rows(staging.sales_as_of(inputs.sales, today), cfg)
-    rows = scoring.agreement_outcomes(flagged, today, cfg).persist()
+    rows = scoring.agreement_outcomes(flagged, today, cfg).checkpoint(eager=True)
     cutoff = today - dt.timedelta(days=HOLDOUT_DAYS)
     model = scoring.fit_logistic(rows.where(F.col("renewal_window_end") < F.lit(cutoff)),
                                  scoring.RENEWAL_FEATURES, "renewed")
