@@ -29,9 +29,18 @@ def test_dedup_restart_emits_nothing_twice(spark, sf001):
 
 
 def test_watermark_counts(spark, sf001):
+    from pyspark.sql import functions as F
+    from clubfunnel.sources import warehouse_sources
     out = jobs.late_row_watermark(spark, sf001)
-    assert out.count() > 0
-    assert out.where("attendee_rows <= 0").count() == 0
+    src = warehouse_sources(spark, sf001)
+    # The tables are single files, so the whole stream is one micro-batch and nothing is late:
+    # the closed days must then hold exactly the batch counts.
+    expected = (src.attendance.join(src.appointment.where("event_type_key = 8"), "event_key")
+                .groupBy("club_key", F.to_date("start_ts").alias("day"))
+                .agg(F.count(F.lit(1)).alias("attendee_rows")))
+    got = {(r["club_key"], r["day"]): r["attendee_rows"] for r in out.collect()}
+    want = {(r["club_key"], r["day"]): r["attendee_rows"] for r in expected.collect()}
+    assert got and all(want[k] == v for k, v in got.items())
 
 
 @pytest.mark.parametrize("job", [jobs.scheduled_showed_stream, jobs.invoice_dates_stream,
