@@ -177,3 +177,28 @@ def run_audit(spark: SparkSession, source_path: str, today: dt.date = DEFAULT_TO
         return table.publish(audit_rows(log, fact, latest, True, "", end, cfg), latest)
     finally:
         load.release()
+
+
+def fact_publish_log(spark: SparkSession, source_path: str, today: dt.date = DEFAULT_TODAY,
+                     cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The publish history of a full history build: one row per committed fact version.
+
+    Each row gives the version, the run key that published it, the months it covers and its
+    row count, so an operator can see which load produced which snapshot.
+    """
+    load = new_load(spark, source_path, cfg)
+    try:
+        build_history(load, today, cfg=cfg)
+    finally:
+        load.release()
+    latest = load.fact_version or 0
+    versions = load.fact.read_versions(1, latest).groupBy("version").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.min("month_start").alias("first_month"),
+        F.max("month_start").alias("last_month"),
+    )
+    commits = load.fact.commits().select("version", "run_key", "committed_at")
+    return commits.join(versions, "version", "left").select(
+        "version", "run_key", "committed_at", "first_month", "last_month",
+        F.coalesce(F.col("row_count"), F.lit(0)).alias("row_count"),
+    )

@@ -77,3 +77,15 @@ def test_no_target_month_still_restates(spark):
     # scheduled group of club 3's December (run-date independent) overwrites it with 0.
     assert by_key[(1, dt.date(2023, 8, 1))]["other_day"] == 5
     assert by_key[(3, dt.date(2023, 12, 1))]["scheduled"] == 0
+
+
+def test_publish_log_counts_every_version(spark):
+    import os
+    from clubfunnel.jobs.load import fact_publish_log
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    log = sorted(fact_publish_log(spark, folder).collect(), key=lambda r: r["version"])
+    assert [r["version"] for r in log] == list(range(1, 73))
+    assert [r["run_key"] for r in log] == [9000000 + i for i in range(1, 73)]
+    counts = [r["row_count"] for r in log]
+    assert counts == sorted(counts) and counts[0] > 0
+    assert log[-1]["last_month"] == dt.date(2024, 12, 1)
