@@ -3,7 +3,7 @@
 Each document gets a rate between 0 and a largest number of copies. Among all rates that meet
 every source's target, entropy balancing picks those closest to one copy each: their odds are an
 exponential function of the document's size. One number per source, its tilt, fixes them all; it
-is found by Newton steps on sums over documents.
+is found by Newton steps on sums over documents, for all sources in parallel.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubfunnel.llm.texts import free_name, stored, word_count
+from clubfunnel.llm.texts import bind, free_name, stored, word_count
 
-PRECISION = 1e-6
-ROUNDING_STEPS = 8
+STEPS = 60      # of Newton's method; each source needs fewer
+BINS = 64       # size classes per doubling of the size, of which a source has some hundreds at most
+ROUNDINGS = 64  # random roundings of all rates to try
 
 
 def capped_targets(sources: DataFrame, total_share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -41,72 +42,63 @@ def capped_targets(sources: DataFrame, total_share: float = 1.5, most: float = 2
         F.least("limit", F.col("weight") * level))).drop("limit", "level", "full")
 
 
-def _rate(size: Column, most: float) -> Column:
+def _tilted(size: Column, tilt: Column, scale: Column, most: float) -> Column:
     """Copies to expect of a document: most / (1 + exp(-tilt * size))."""
-    tilted = most / (1 + F.exp(-F.col("tilt") * size / F.col("scale")))
-    return F.when(F.col("target") >= F.col("source_size") * most, F.lit(most)).otherwise(tilted)
+    return most / (1 + F.exp(-tilt * size / scale))
 
 
-def solve_tilts(sizes: DataFrame, targets: DataFrame, most: float = 2.0) -> DataFrame:
+def solve_tilts(rows: DataFrame, targets: DataFrame, most: float) -> DataFrame:
     """``targets`` with each source's ``tilt`` and ``scale``.
 
-    ``sizes`` counts the documents (``n``) of each source number ``place`` and ``size``: rates
-    depend on nothing else, so the steps run over this summary. The sum of sizes times rates is
-    concave in the tilt on the side where the solution lies, so steps from 0 never overshoot.
+    ``rows`` has a document's ``place`` (its source's number) and ``size``. Rates depend on nothing
+    else, so documents are first summed up by classes of nearly equal size. The sum of words times
+    rates is concave in the tilt on the side where the solution lies, so steps from 0 never
+    overshoot.
     """
-    scale = sizes.groupBy("place").agg(
-        (F.sum(F.col("size") * F.col("n")) / F.sum("n")).alias("scale"))
-    state = targets.join(scale, "place").withColumn("tilt", F.lit(0.0)).checkpoint()
-    open_ = (F.col("target") < F.col("source_size") * most) & (F.col("target") > 0)
-    while True:
-        rate = _rate(F.col("size"), most)
-        words = F.col("n") * F.col("size")
-        sums = sizes.join(state.where(open_), "place").groupBy("place").agg(
-            F.sum(words * rate).alias("now"),
-            F.sum(words * F.col("size") / F.col("scale") * rate * (1 - rate / most)).alias("slope"))
-        gap = F.col("target") - F.col("now")
-        step = F.when(F.col("slope") > 0, gap / F.col("slope"))
-        moved = state.join(sums, "place", "left").withColumns({
-            "tilt": F.col("tilt") + F.coalesce(step, F.lit(0.0)),
-            "off": F.coalesce(F.abs(gap) > PRECISION * F.col("target"), F.lit(False))
-            & step.isNotNull(),
-        }).checkpoint()
-        state = moved.drop("now", "slope", "off")
-        if moved.where("off").isEmpty():
-            return state
-
-
-def _copies(size: Column, key: Column, most: float) -> Column:
-    """The rate rounded up or down, at random by the document's key."""
-    chance = F.pmod(key, F.lit(1 << 32)) / float(1 << 32)
-    return F.floor(_rate(size, most) + chance).cast("long")
-
-
-def _corrections(rows: DataFrame, most: int) -> DataFrame:
-    """One more or one less copy of a few documents, which bring each source near its target.
-
-    ``rows`` has place, key, size, copies and target. Each step changes, per source, the document
-    whose size is closest to what is missing, if that brings the sum closer.
+    bins = rows.where("size > 0").groupBy(
+        "place", F.floor(F.log2("size") * BINS).alias("bin")).agg(
+        F.sum("size").alias("words"), F.avg("size").alias("size"))
+    sources = bins.groupBy("place").agg(
+        F.collect_list(F.struct("size", "words")).alias("bins"),
+        (F.sum("words") / F.sum(F.col("words") / F.col("size"))).alias("scale"))
+    target, scale = F.col("target"), F.col("scale")
+
+    def step(tilt: Column, _: Column) -> Column:
+        def add(total: Column, b: Column) -> Column:
+            rate = _tilted(b["size"], tilt, scale, most)
+            return F.struct(
+                (total["now"] + b["words"] * rate).alias("now"),
+                (total["slope"] + b["words"] * b["size"] / scale * rate * (1 - rate / most)).alias("slope"))
+
+        zero = F.struct(F.lit(0.0).alias("now"), F.lit(0.0).alias("slope"))
+        return bind(F.aggregate("bins", zero, add), lambda sums: tilt + F.when(
+            sums["slope"] > 0, (target - sums["now"]) / sums["slope"]).otherwise(0.0))
+
+    solved = F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), F.lit(0.0), step)
+    partial = (target > 0) & (target < F.col("source_size") * most * (1 - 1e-9))
+    return targets.join(sources, "place", "left").withColumn(
+        "tilt", F.when(partial, solved)).drop("bins")
+
+
+def _copies(size: Column, key: Column, rounding: Column, most: float) -> Column:
+    """The rate rounded up or down, at random by the document's key and the rounding's number.
+
+    Sources without a tilt give all they can, or nothing.
     """
-    changes = None
-    for _ in range(ROUNDING_STEPS):
-        now = rows
-        if changes is not None:
-            now = rows.join(changes, ["place", "key"], "left").withColumn(
-                "copies", F.col("copies") + F.coalesce("change", F.lit(0))).drop("change")
-        gaps = now.groupBy("place").agg(
-            (F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("gap"))
-        more = F.col("gap") > 0
-        fits = F.when(more, F.col("copies") < most).otherwise(F.col("copies") > 0) & (
-            F.col("size") > 0) & (F.col("size") < 2 * F.abs("gap"))
-        miss = F.struct(F.abs(F.col("size") - F.abs("gap")), F.col("key"))
-        picked = now.join(gaps, "place").where(fits).groupBy("place").agg(
-            F.min_by("key", miss).alias("key"),
-            F.first(F.when(more, 1).otherwise(-1)).alias("change"))
-        if changes is not None:
-            picked = changes.union(picked).groupBy("place", "key").agg(F.sum("change").alias("change"))
-        changes = picked.checkpoint()
-    return changes
+    all_or_none = F.when(F.col("target") > 0, most).otherwise(0.0)
+    rate = F.coalesce(_tilted(size, F.col("tilt"), F.col("scale"), most), all_or_none)
+    return F.floor(rate + F.pmod(F.xxhash64(key, rounding), F.lit(1 << 32)) / float(1 << 32))
+
+
+def best_roundings(rows: DataFrame, tilts: DataFrame, most: float) -> DataFrame:
+    """``tilts`` with the number of the ``rounding`` that brings each source nearest its target."""
+    words = [F.sum(F.col("size") * _copies(F.col("size"), F.col("key"), F.lit(i), most)).alias(f"words{i}")
+             for i in range(ROUNDINGS)]
+    sums = rows.join(tilts, "place").groupBy("place").agg(*words)
+    misses = F.array(*[F.struct(F.abs(F.col("target") - F.col(f"words{i}")), F.lit(i).alias("rounding"))
+                       for i in range(ROUNDINGS)])
+    return tilts.join(sums, "place").withColumn(
+        "rounding", F.array_min(misses)["rounding"]).select(*tilts.columns, "rounding")
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id",
@@ -118,7 +110,7 @@ def mix_sources(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id",
     its documents allow. The result depends on the rows alone, so reruns agree. Texts that are null
     or have no words have size 0. Columns of these names are replaced.
     """
-    key, place = free_name(docs, "key_"), free_name(docs, "place_")
+    key = free_name(docs, "key_")
     numbered = stored(targets.select("source", "source_size", "target").withColumn(
         "place", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))), "mix-targets")
     sized = docs.withColumns({
@@ -127,21 +119,12 @@ def mix_sources(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id",
         F.col(source_col).alias("name"), "size", F.col(key).alias("key")).join(
         numbered, F.col("name").eqNullSafe(F.col("source"))).select("place", "key", "size"),
         "mix-sizes")
-    counts = small.groupBy("place", "size").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    tilts = solve_tilts(counts, numbered.drop("source"), float(most))
-    rows = small.join(tilts, "place").select(
-        "place", "key", "size", "target",
-        _copies(F.col("size"), F.col("key"), float(most)).alias("copies"))
-    changes = _corrections(rows, most).select(
-        F.col("place").alias("changed_place"), F.col("key").alias("changed_key"), "change")
-    plan = tilts.join(numbered.select("place", "source"), "place").select(
-        F.col("place").alias(place), F.col("source").alias("mixed_source"), "source_size", "target",
-        "scale", "tilt")
-    keep = [c for c in docs.columns if c.lower() not in ("source_size", "target", "copies", "size")]
-    out = sized.select(*[f"`{c}`" for c in keep], "size", key).join(
+    tilts = stored(solve_tilts(small, numbered, float(most)), "mix-tilts")
+    plan = stored(best_roundings(small, tilts, float(most)), "mix-plan").withColumnRenamed(
+        "source", "mixed_source").drop("place")
+    keep = [f"`{c}`" for c in docs.columns
+            if c.lower() not in ("size", "source_size", "target", "copies")]
+    out = sized.select(*keep, "size", key).join(
         plan, F.col(source_col).eqNullSafe(F.col("mixed_source")))
-    out = out.join(changes, (F.col(place) == F.col("changed_place"))
-                   & (F.col(key) == F.col("changed_key")), "left")
-    copies = _copies(F.col("size"), F.col(key), float(most)) + F.coalesce("change", F.lit(0))
-    return out.select(*[f"`{c}`" for c in keep], "size", "source_size", "target",
-                      copies.alias("copies"))
+    copies = _copies(F.col("size"), F.col(key), F.col("rounding"), float(most))
+    return out.select(*keep, "size", "source_size", "target", copies.alias("copies"))
