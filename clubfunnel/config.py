@@ -43,7 +43,6 @@ class FunnelConfig:
     # Longest club number the fact table accepts.
     max_club_number_length: int = 263
     # Longest error text kept in the run log.
-    max_error_length: int = 1023
     # Prefix of error-log messages, followed by the run key.
     error_prefix: str = "For LogTaskControlFlowKey: "
 

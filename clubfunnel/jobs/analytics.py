@@ -35,5 +35,4 @@ def invoice_amount_quantiles(spark: SparkSession, source_path: str,
 def co_buyer_groups(spark: SparkSession, source_path: str) -> DataFrame:
     """Members grouped by shared agreements, with each group's smallest member as its key."""
     src = warehouse_sources(spark, source_path)
-    return analytics.co_buyer_groups(src.agreement_party,
-                                     checkpoint=lambda df: df.checkpoint(eager=True))
+    return analytics.co_buyer_groups(src.agreement_party)

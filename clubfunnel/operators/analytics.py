@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubfunnel.config import DEFAULT_CONFIG, FunnelConfig
 from clubfunnel.functions import norm_text
 from clubfunnel.operators import measures
+from clubfunnel.operators.components import connected_components
 
-# Relative standard deviation of the HyperLogLog++ sketches: about 1%, which keeps estimates
-# well inside a 5% tolerance while the sketch stays a few kilobytes per group.
-SKETCH_RSD = 0.01
+# Sketches of 2^14 cells: small groups are counted almost exactly, large ones within about 1%.
+SKETCH_SIZE = 14
+
+
+def estimated_distinct(values: Column) -> Column:
+    """Estimated number of distinct non-null values, 0 if there are none."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(values, SKETCH_SIZE)).cast("double")
 
 
 def approx_scheduled_showed(consults: DataFrame, date_detail: DataFrame,
@@ -26,10 +31,8 @@ def approx_scheduled_showed(consults: DataFrame, date_detail: DataFrame,
     live = measures.live_column(cfg)
     showed = live & (F.col("current_status_key") == cfg.showed_status)
     return rows.groupBy(*measures.GROUP_KEY).agg(
-        F.approx_count_distinct(F.when(live, F.col("event_id")), SKETCH_RSD)
-        .cast("double").alias("approx_scheduled"),
-        F.approx_count_distinct(F.when(showed, F.col("event_id")), SKETCH_RSD)
-        .cast("double").alias("approx_showed"),
+        estimated_distinct(F.when(live, F.col("event_id"))).alias("approx_scheduled"),
+        estimated_distinct(F.when(showed, F.col("event_id"))).alias("approx_showed"),
     )
 
 
@@ -41,8 +44,7 @@ def approx_members_reached(appointment: DataFrame, attendance: DataFrame,
     ).select("event_key", "club_key", F.year("start_ts").alias("year"))
     return appts.join(attendance.select("event_key", "customer_key"), "event_key").groupBy(
         "club_key", "year"
-    ).agg(F.approx_count_distinct("customer_key", SKETCH_RSD).cast("double")
-          .alias("approx_members"))
+    ).agg(estimated_distinct(F.col("customer_key")).alias("approx_members"))
 
 
 def invoice_amount_quantiles(pt_invoice: DataFrame,
@@ -62,39 +64,17 @@ def invoice_amount_quantiles(pt_invoice: DataFrame,
     )
 
 
-def co_buyer_groups(agreement_party: DataFrame, checkpoint=None,
-                    max_rounds: int = 64) -> DataFrame:
-    """Connected groups of members linked by sharing agreements.
+def co_buyer_groups(agreement_party: DataFrame) -> DataFrame:
+    """Connected groups of members linked by sharing agreements, named by their smallest member.
 
-    Min-label propagation over the member-agreement graph: each agreement takes the smallest
-    label among its members, each member the smallest label among its agreements, and labels
-    then jump to their own label's label, which halves long chains every round. No pairs of
-    members are formed, and every step is an associative min, so a very large agreement or
-    group is reduced map-side. ``checkpoint`` (for example ``DataFrame.checkpoint``) cuts the
-    lineage each round. Stops when no label changes.
+    Each agreement links its members to the smallest one among them, so no pairs of members are
+    formed and a very large agreement adds one link per member.
     """
-    links = agreement_party.select("agreement_key", "customer_key").distinct()
-    labels = links.select("customer_key").distinct().withColumn("label", F.col("customer_key"))
-    for _ in range(max_rounds):
-        by_agreement = links.join(labels, "customer_key").groupBy("agreement_key").agg(
-            F.min("label").alias("a_label"))
-        spread = links.join(by_agreement, "agreement_key").groupBy("customer_key").agg(
-            F.min("a_label").alias("label"))
-        jumped = spread.alias("s").join(
-            spread.select(F.col("customer_key").alias("label"),
-                          F.col("label").alias("label_of_label")).alias("j"),
-            "label", "left",
-        ).select("customer_key",
-                 F.least(F.col("label"), F.coalesce("label_of_label", "label")).alias("label"))
-        if checkpoint is not None:
-            jumped = checkpoint(jumped)
-        changed = jumped.alias("n").join(labels.alias("o"), "customer_key").where(
-            F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"co-buyer labels did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "customer_key", F.col("label").alias("group_key"), "group_size")
+    parties = agreement_party.select("agreement_key", "customer_key").distinct()
+    centres = parties.groupBy("agreement_key").agg(F.min("customer_key").alias("a"))
+    links = parties.join(centres, "agreement_key").select("a", F.col("customer_key").alias("b"))
+    found = connected_components(links).withColumnRenamed("node", "customer_key")
+    labels = parties.select("customer_key").distinct().join(found, "customer_key", "left").select(
+        "customer_key", F.coalesce("component", "customer_key").alias("group_key"))
+    sizes = labels.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_key").select("customer_key", "group_key", "group_size")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubfunnel.config import DEFAULT_CONFIG, FunnelConfig, PPV, STD
@@ -103,16 +103,14 @@ def invoice_dates(pt_invoice: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) ->
 
 def cancellation_dates(pt_invoice: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Earliest cancellation invoice time per agreement id, whatever the invoice's status."""
-    return (invoice_dates(pt_invoice, cfg)
-            .where(F.col("has_cancellation"))
-            .select("agreement_id", "cancellation_ts"))
+    return pt_invoice.where(norm_text("invoice_type") == F.lit(cfg.cancellation_type)).groupBy(
+        "agreement_id").agg(F.min("response_ts").alias("cancellation_ts"))
 
 
 def last_payment_dates(pt_invoice: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Latest paid invoice time per agreement id, whatever the invoice type."""
-    return (invoice_dates(pt_invoice, cfg)
-            .where(F.col("has_payment"))
-            .select("agreement_id", "last_payment_ts"))
+    return pt_invoice.where(F.col("invoice_status") == cfg.paid_status).groupBy(
+        "agreement_id").agg(F.max("response_ts").alias("last_payment_ts"))
 
 
 def expiry_column() -> F.Column:
@@ -217,14 +215,13 @@ def staged_sales(agreement: DataFrame, agreement_party: DataFrame, agreement_typ
     """Distinct training sale rows for every run date, before the ``sale_day <= today`` filter.
 
     Beyond the sale columns it carries ``sale_day`` (the calendar date of the sale key, which a
-    load compares with its run date) and the sale month's bounds. The rows are
-    hash-partitioned by (segment, customer_key): the distinct and the per-member window of
-    previous_expiration then reuse that one shuffle.
+    load compares with its run date) and the sale month's bounds. Repeats are
+    removed before and after a shuffle on all columns, so a member with very many sales spans
+    several tasks.
     """
     rows = sale_candidates(agreement, agreement_party, agreement_type, agreement_status, club,
                            segments, date_detail, pt_invoice, cfg)
-    return (rows.select(*SALE_COLUMNS, "sale_day", "month_start", "month_end")
-            .repartition("segment", "customer_key").distinct())
+    return rows.select(*SALE_COLUMNS, "sale_day", "month_start", "month_end").distinct()
 
 
 def sales_as_of(staged: DataFrame, today: dt.date) -> DataFrame:
@@ -247,12 +244,6 @@ def training_sales(agreement: DataFrame, agreement_party: DataFrame, agreement_t
     return sales_as_of(staged, today).select(*SALE_COLUMNS)
 
 
-def member_sale_window() -> Window:
-    return Window.partitionBy("segment", "customer_key").orderBy(
-        *[F.col(c).asc_nulls_first() for c in SALE_ORDER]
-    )
-
-
 def sale_identity() -> F.Column:
     """The ordering columns of a sale row, which identify it within its member."""
     return F.struct(*[F.col(c) for c in SALE_ORDER])

@@ -26,7 +26,6 @@ def run_audit(run_log: DataFrame, fact: DataFrame, run_key: int, succeeded: bool
     """
     count = fact.agg(F.count(F.lit(1)).cast("int").alias("fact_rows"))
     hit = F.col("run_key") == F.lit(run_key)
-    text = (error_text or "")[: cfg.max_error_length]
     new = {
         "rows_from_source": F.lit(0),
         "rows_inserted": F.col("fact_rows"),
@@ -34,7 +33,7 @@ def run_audit(run_log: DataFrame, fact: DataFrame, run_key: int, succeeded: bool
         "end_time": F.lit(end_time).cast("timestamp_ntz"),
         "load_status": F.lit(COMPLETED if succeeded else FAILED),
         "error_message": F.concat(F.coalesce(F.col("error_message"), F.lit("")),
-                                  F.lit("|"), F.lit(text)),
+                                  F.lit("|"), F.lit(error_text or "")),
     }
     joined = run_log.join(F.broadcast(count), how="cross")
     return joined.select(*[
@@ -54,8 +53,3 @@ def error_record(spark: SparkSession, run_key: int, error: BaseException,
     message = f"{cfg.error_prefix}{run_key} - {error}"
     row = (run_key, logged_at or dt.datetime.now(), None, None, None, procedure, None, message)
     return spark.createDataFrame([row], ERROR_LOG_SCHEMA)
-
-
-def error_log_append(log: DataFrame, failures: DataFrame) -> DataFrame:
-    """The error log with new failure rows appended."""
-    return log.unionByName(failures.select(*ERROR_LOG_SCHEMA.fieldNames()))

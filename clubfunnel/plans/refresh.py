@@ -174,7 +174,7 @@ class MonthlyLoad:
         if not violations.isEmpty():
             raise FactIntegrityError(
                 "new fact violates its constraints: "
-                + ", ".join(sorted({r["rule"] for r in violations.limit(100).collect()}))
+                + ", ".join(sorted(r["rule"] for r in violations.select("rule").distinct().collect()))
             )
         if before_commit is not None:
             before_commit(version)
@@ -220,11 +220,15 @@ class MonthlyLoad:
                        before_commit: Callable[[int], None] | None = None) -> DataFrame:
         """One monthly load computed on its own from the served fact."""
         try:
-            new = refresh_fact(self.inputs, self.served_fact(), today, run_key, self.cfg)
-            published = self.publish_fact(new, run_key, before_commit)
+            return self._load_alone(today, run_key, end_time, before_commit)
         except Exception as exc:
             self.fail_run(run_key, exc, end_time)
             raise
+
+    def _load_alone(self, today: dt.date, run_key: int, end_time: dt.datetime | None,
+                    before_commit: Callable[[int], None] | None) -> DataFrame:
+        new = refresh_fact(self.inputs, self.served_fact(), today, run_key, self.cfg)
+        published = self.publish_fact(new, run_key, before_commit)
         self.close_runs([(run_key, True, "", published)], end_time)
         return published
 
@@ -247,22 +251,30 @@ class MonthlyLoad:
         """
         if not runs:
             return self.served_fact()
-        cfg = self.cfg
-        targets = replay.run_targets(self.spark, self.sources.date_detail, runs, cfg).persist()
-        target_rows = targets.orderBy("run_idx").collect()
-        prior = self.served_fact()
-        prior_end = prior.agg(F.max("month_end")).first()[0]
-        if not replay.applies([r["target_start"] for r in target_rows], prior_end,
-                              runs[0].today):
-            targets.unpersist()
-            fact = prior
-            for r in runs:
-                fact = self.run_sequential(r.today, r.run_key, end_time, before_commit)
-            return fact
+        done = 0
         try:
-            return self._replay(runs, targets, target_rows, prior, end_time, before_commit)
-        finally:
+            targets = replay.run_targets(self.spark, self.sources.date_detail, runs, self.cfg)
+            targets = targets.persist()
+            target_rows = targets.orderBy("run_idx").collect()
+            prior = self.served_fact()
+            prior_end = prior.agg(F.max("month_end")).first()[0]
+            in_order = all(a.today <= b.today for a, b in zip(runs, runs[1:]))
+            if in_order and replay.applies([r["target_start"] for r in target_rows], prior_end,
+                                           runs[0].today):
+                done, failure = self._replay(runs, targets, target_rows, prior, before_commit)
+                self.close_runs([(runs[i].run_key, True, "", self.fact.read(
+                    self._fact_version - done + i + 1)) for i in range(done)], end_time)
+                if failure is not None:
+                    raise failure
+            else:
+                for r in runs:
+                    self._load_alone(r.today, r.run_key, end_time, before_commit)
+                    done += 1
             targets.unpersist()
+            return self.served_fact()
+        except Exception as exc:
+            self.fail_run(runs[min(done, len(runs) - 1)].run_key, exc, end_time)
+            raise
 
     def _key_bases(self, targets: DataFrame, target_rows, prior: DataFrame) -> dict[int, int]:
         counts = {r["run_idx"]: r["n"] for r in
@@ -286,7 +298,9 @@ class MonthlyLoad:
             total += counts.get(i, 0)
         return bases
 
-    def _replay(self, runs, targets, target_rows, prior, end_time, before_commit) -> DataFrame:
+    def _replay(self, runs, targets, target_rows, prior,
+                before_commit) -> tuple[int, BaseException | None]:
+        """Compute, check and commit all runs; how many were committed, and what stopped the next."""
         cfg = self.cfg
         n = len(runs)
         rows = replay.row_lifetimes(self.spark, prior, self.sources.club, targets,
@@ -302,31 +316,23 @@ class MonthlyLoad:
         bad = fact_ops.fact_integrity_check(written, self.sources.club, cfg, by=("version",))
         bad_versions = sorted({r["version"] for r in
                                bad.select("version").distinct().collect()})
-        failure: tuple[int, BaseException] | None = None
+        failure: BaseException | None = None
+        good = n
         if bad_versions:
-            failure = (bad_versions[0] - base_version,
-                       FactIntegrityError("new fact violates its constraints"))
-        good = n if failure is None else failure[0] - 1
+            good = bad_versions[0] - base_version - 1
+            failure = FactIntegrityError("new fact violates its constraints")
         if before_commit is not None:
             for i in range(1, good + 1):
                 try:
                     before_commit(base_version + i)
                 except Exception as exc:
-                    failure, good = (i, exc), i - 1
+                    failure, good = exc, i - 1
                     break
         self.fact.commit_many([(base_version + i, runs[i - 1].run_key, None)
                                for i in range(1, good + 1)])
         if good:
             self._fact_version = base_version + good
-        self.close_runs(
-            [(runs[i - 1].run_key, True, "", self.fact.read(base_version + i))
-             for i in range(1, good + 1)],
-            end_time,
-        )
-        if failure is not None:
-            self.fail_run(runs[failure[0] - 1].run_key, failure[1], end_time)
-            raise failure[1]
-        return self.served_fact()
+        return good, failure
 
     def release(self) -> None:
         if self._inputs is not None:

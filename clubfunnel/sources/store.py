@@ -40,7 +40,7 @@ def work_root(spark: SparkSession, name: str = "clubfunnel") -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
@@ -65,13 +65,13 @@ class VersionedTable:
         return f"{self.root}/_commits"
 
     def commits(self) -> DataFrame:
-        log = _read_or_none(self.spark, self.commit_path, COMMIT_SCHEMA)
+        log = read_or_none(self.spark, self.commit_path, COMMIT_SCHEMA)
         if log is None:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return log
 
     def latest_version(self) -> int | None:
-        log = _read_or_none(self.spark, self.commit_path, COMMIT_SCHEMA)
+        log = read_or_none(self.spark, self.commit_path, COMMIT_SCHEMA)
         if log is None:
             return None
         return log.agg(F.max("version")).first()[0]
@@ -86,7 +86,7 @@ class VersionedTable:
             version = self.latest_version()
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        df = _read_or_none(self.spark, self.version_path(version), self.schema)
+        df = read_or_none(self.spark, self.version_path(version), self.schema)
         return df if df is not None else self.spark.createDataFrame([], self.schema)
 
     def write_versions(self, df: DataFrame, version_col: str,
@@ -107,7 +107,7 @@ class VersionedTable:
     def read_versions(self, first: int, last: int) -> DataFrame:
         """Versions first..last with their number in an int column ``version``."""
         schema = T.StructType(list(self.schema.fields) + [T.StructField("v", T.StringType())])
-        df = _read_or_none(self.spark, self.root, schema)
+        df = read_or_none(self.spark, self.root, schema)
         if df is None:
             return self.spark.createDataFrame([], schema).withColumn("version", F.lit(0)).drop("v")
         return (df.withColumn("version", F.col("v").cast("int")).drop("v")
@@ -163,5 +163,5 @@ class AppendTable:
         df.select(*self.schema.fieldNames()).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        df = _read_or_none(self.spark, self.path, self.schema)
+        df = read_or_none(self.spark, self.path, self.schema)
         return df if df is not None else self.spark.createDataFrame([], self.schema)

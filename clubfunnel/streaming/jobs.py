@@ -14,6 +14,7 @@ from clubfunnel.operators import measures, staging
 from clubfunnel.plans.refresh import funnel_measures, stage_inputs
 from clubfunnel.schemas import SOURCE_SCHEMAS
 from clubfunnel.sources import VersionedTable, warehouse_sources, work_root
+from clubfunnel.sources.store import read_or_none
 from clubfunnel.sources.warehouse import table_path
 from pyspark.sql import types as T
 
@@ -52,22 +53,22 @@ def attendance_dedup_stream(spark: SparkSession, source_path: str,
     return spark.read.schema(SOURCE_SCHEMAS["attendance"]).parquet(f"{root}/rows")
 
 
-def _keyed_upsert(table: VersionedTable, keys: list[str]):
-    """foreachBatch writer merging a batch of updated keys into a keyed versioned table.
+def _land(path: str):
+    """foreachBatch writer that keeps each batch in a folder of its own.
 
-    The version number is derived from the batch id, so a replayed batch rewrites the same
-    version instead of adding one. Keys match NULL-safely.
+    A replayed batch replaces its own folder and nothing else, and no batch rewrites earlier ones.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = table.read()
-        cond = [current[k].eqNullSafe(batch[k]) for k in keys]
-        kept = current.join(batch, cond, "left_anti")
-        table.write_version(kept.unionByName(batch.select(*table.schema.fieldNames())),
-                            batch_id + 1)
-        table.commit(batch_id + 1, None, None)
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id:06d}")
     return write
 
 
+def _landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batches under ``path``; none if no batch has come yet."""
+    rows = read_or_none(spark, path, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows.select(*schema.fieldNames())
+
+
 INVOICE_DATES_SCHEMA = T.StructType([
     T.StructField("agreement_id", T.StringType()),
     T.StructField("cancellation_ts", T.TimestampNTZType()),
@@ -81,17 +82,22 @@ def invoice_dates_stream(spark: SparkSession, source_path: str, root: str | None
                          cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Earliest cancellation and latest paid time per agreement id, from the invoice stream.
 
-    A streaming aggregation keeps min and max per agreement id in checkpointed state; every
-    batch's updated ids are merged into the result table. Late and repeated rows are applied.
+    A streaming aggregation keeps min and max per agreement id in checkpointed state. Each batch
+    adds the ids it changed; reading takes the minimum and maximum over batches, which a repeated
+    batch cannot alter. Late and repeated rows are applied.
     """
     root = root or work_root(spark, "invoice-dates")
-    table = VersionedTable(spark, f"{root}/dates", INVOICE_DATES_SCHEMA)
     dates = staging.invoice_dates(stream_table(spark, source_path, "pt_invoice"), cfg)
     _drain(dates.writeStream.outputMode("update")
            .option("checkpointLocation", f"{root}/checkpoint")
-           .foreachBatch(_keyed_upsert(table, ["agreement_id"]))
+           .foreachBatch(_land(f"{root}/dates"))
            .trigger(availableNow=True).start())
-    out = table.read().where(F.col("has_cancellation") | F.col("has_payment"))
+    out = _landed(spark, f"{root}/dates", INVOICE_DATES_SCHEMA).groupBy("agreement_id").agg(
+        F.min("cancellation_ts").alias("cancellation_ts"),
+        F.max("last_payment_ts").alias("last_payment_ts"),
+        F.max("has_cancellation").alias("has_cancellation"),
+        F.max("has_payment").alias("has_payment"),
+    ).where(F.col("has_cancellation") | F.col("has_payment"))
     return out.select(
         "agreement_id",
         F.when(F.col("has_cancellation"), F.col("cancellation_ts")).alias("cancellation_ts"),
@@ -121,7 +127,6 @@ def scheduled_showed_stream(spark: SparkSession, source_path: str, root: str | N
     """
     src = warehouse_sources(spark, source_path)
     root = root or work_root(spark, "scheduled-showed")
-    table = VersionedTable(spark, f"{root}/bookings", BOOKING_SCHEMA)
     segments = staging.member_segments(src.gym_member, cfg)
     attendance = stream_table(spark, source_path, "attendance")
     consults = staging.consultation_rows(src.appointment, attendance, segments, src.club, cfg)
@@ -133,9 +138,12 @@ def scheduled_showed_stream(spark: SparkSession, source_path: str, root: str | N
         F.max(live).alias("live"), F.max(showed).alias("showed"))
     _drain(bookings.writeStream.outputMode("update")
            .option("checkpointLocation", f"{root}/checkpoint")
-           .foreachBatch(_keyed_upsert(table, list(measures.GROUP_KEY) + ["event_id"]))
+           .foreachBatch(_land(f"{root}/bookings"))
            .trigger(availableNow=True).start())
-    return table.read().groupBy(*measures.GROUP_KEY, "month_end").agg(
+    latest = _landed(spark, f"{root}/bookings", BOOKING_SCHEMA).groupBy(
+        *measures.GROUP_KEY, "month_end", "event_id").agg(
+        F.max("live").alias("live"), F.max("showed").alias("showed"))
+    return latest.groupBy(*measures.GROUP_KEY, "month_end").agg(
         F.sum(F.col("live").cast("long")).alias("scheduled"),
         F.sum(F.col("showed").cast("long")).alias("showed"),
     )
@@ -165,15 +173,9 @@ def funnel_incremental_stream(spark: SparkSession, source_path: str,
     landing = {name: f"{root}/landing/{name}" for name in STREAMED_TABLES}
     state = {"version": result.latest_version() or 0}
 
-    def landed(name: str) -> DataFrame:
-        schema = SOURCE_SCHEMAS[name]
-        try:
-            return spark.read.schema(schema).parquet(landing[name]).select(*schema.fieldNames())
-        except Exception:
-            return spark.createDataFrame([], schema)
-
     def republish() -> None:
-        current = replace(src, **{name: landed(name) for name in STREAMED_TABLES})
+        current = replace(src, **{
+            name: _landed(spark, landing[name], SOURCE_SCHEMAS[name]) for name in STREAMED_TABLES})
         state["version"] += 1
         result.write_version(funnel_measures(stage_inputs(current, cfg, materialize=True),
                                              today, cfg),
@@ -182,7 +184,7 @@ def funnel_incremental_stream(spark: SparkSession, source_path: str,
 
     def lander(name: str):
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{landing[name]}/batch={batch_id:06d}")
+            _land(landing[name])(batch, batch_id)
             republish()
         return write
 
