@@ -88,7 +88,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    sample = rows.join(counts, "lang").where(chance * F.col("rows") < texts_per_language).select(
+    # One row per language, so the counts go to all tasks and the texts stay where they are.
+    sample = rows.join(F.broadcast(counts), "lang").where(chance * F.col("rows") < texts_per_language).select(
         "text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ Spark.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,8 @@ from clubfunnel.llm.texts import slices
 
 LEAST_PAIRS = 1 / 4096  # share of a block's symbols that a pair must make up to become a rule
 PASSES = 4
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 400_000  # about 80 MB
+BATCH = 10_000  # words to encode at a time
 
 
 class WordEncoder:
@@ -39,7 +41,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.end = np.array([end_id], np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, an end id after each, and each text's number of ids."""
@@ -49,11 +51,13 @@ class WordEncoder:
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known, new = {}, distinct
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, self.end.dtype) for e in encoded)))
+        code = self.end.dtype.char
+        for i in range(0, len(new), BATCH):
+            encoded = self.tokenizer.encode_batch_fast(new[i:i + BATCH], add_special_tokens=False)
+            self.known.update(zip(new[i:i + BATCH], (array(code, e.ids).tobytes() for e in encoded)))
         # The distinct words' ids one after another, the end id last.
-        pieces = [*map(self.known.__getitem__, distinct), self.end]
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        pieces = [*map(self.known.__getitem__, distinct), self.end.tobytes()]
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // self.end.itemsize
         begins = np.cumsum(sizes) - sizes
         offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
         order = np.insert(coded.indices.to_numpy(), offsets[1:], len(pieces) - 1)
@@ -61,7 +65,17 @@ class WordEncoder:
         after = np.cumsum(lengths)
         at = np.arange(lengths.sum()) + np.repeat(begins[order] - after + lengths, lengths)
         ends = after[offsets[1:] + np.arange(len(texts))]
-        return np.concatenate(pieces)[at], np.diff(ends, prepend=0)
+        return np.frombuffer(b"".join(pieces), self.end.dtype)[at], np.diff(ends, prepend=0)
+
+
+_ENCODERS: dict[tuple[str, int], WordEncoder] = {}
+
+
+def _encoder(path: str, end_id: int) -> WordEncoder:
+    """One encoder per Python process, so that tasks share the words it knows."""
+    if (path, end_id) not in _ENCODERS:
+        _ENCODERS[path, end_id] = WordEncoder(path, end_id)
+    return _ENCODERS[path, end_id]
 
 
 def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,10 +162,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str =
     ordered = rows.repartitionByRange(parts, "id").sortWithinPartitions("id", F.xxhash64("text"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = WordEncoder(tokenizer_file, end_id), 0
+        encoder, number = _encoder(tokenizer_file, end_id), 0
         first_symbol = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         for batch in batches:
-            for part in slices(batch, "text", 1 << 22):
+            for part in slices(batch, "text"):
                 ids, sizes = encoder.encode(part.column("text"))
                 symbols, rules = compress(ids, first_symbol)
                 lengths, symbols = rule_lengths(rules, first_symbol), smallest(symbols)
