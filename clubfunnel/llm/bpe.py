@@ -29,8 +29,8 @@ _WS = r"\t-\r \x85\xa0  -     　"
 # except for one leading blank, so texts are first cut there and equal parts are split once.
 _PARTS = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+| +")
-KEPT_STATES = 120_000
-KEPT_PARTS = 900_000
+KEPT_STATES = 70_000
+KEPT_PARTS = 450_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
