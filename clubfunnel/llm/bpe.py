@@ -26,10 +26,14 @@ from pyspark.sql import functions as F
 # White space as the vocabulary's split pattern has it: the Unicode property White_Space.
 _WS = r"\t-\r \x85\xa0  -     　"
 # The split pattern in two steps. No match of it holds both white space and another character,
-# except for one leading blank, so texts are first cut there and equal parts are split once.
-_PARTS = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
+# except for one leading blank, so texts are first cut there and equal parts are split once. Latin
+# letters in front of an ASCII character that is no letter are a match of their own, and are cut
+# off too: words with and without punctuation then share a part.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_PARTS = re.compile(
+    rf" ?[{_LATIN}]+(?![^\x00-@\[-`{{-\x7f])| ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+| +")
-KEPT_STATES = 70_000
+KEPT_STATES = 250_000
 KEPT_PARTS = 450_000
 
 
@@ -43,19 +47,29 @@ class Transducer:
     """Encodes pieces of text by the ranks of byte strings; single bytes must all have one.
 
     A state is the places where a later token can start, the leftmost first, the end of the bytes
-    read last. Each is a triple: the bytes since that place, the token before it, and the ids up to
-    it that are not certain yet. States are numbered; a move is a state's number and a byte.
+    read last. Each is three items in a row: the bytes since that place, the token before it, and the
+    ids up to it that are not certain yet. Bytes are numbered as beginnings of tokens. States are
+    numbered, too; a move is a state's number and a byte.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
+        # For each beginning of a token and a next byte, the longer beginning; and the beginnings
+        # that are tokens, or begin longer ones.
+        self.longer: dict[int, int] = {}
+        self.whole: dict[int, bytes] = {}
+        for token in ranks:
+            at = 0
+            for byte in token:
+                at = self.longer.setdefault(at << 8 | byte, len(self.longer) + 1)
+            self.whole[at] = token
+        self.begins = {step >> 8 for step in self.longer}
         self.halves = lru_cache(None)(self._halves)
         self._reset()
 
     def _reset(self) -> None:
-        start = ((b"", None, ()),)
+        start = (0, None, ())
         self.states, self.numbers = [start], {start: 0}
         self.next: dict[int, int] = {}
         self.sure: dict[int, bytes] = {}
@@ -96,23 +110,27 @@ class Transducer:
 
     def _move(self, move: int) -> int:
         """The state that a move leads to; notes the ids that become certain by it."""
-        ranks, prefixes = self.ranks, self.prefixes
-        more, places, end = bytes([move & 255]), [], None
-        for since, before, ids in self.states[move >> 8]:
-            token = since + more
-            if end is None and token in ranks and self.fits(before, token):
-                end = (b"", token, (*ids, ranks[token]))
-            if token in prefixes:
-                places.append((token, before, ids))
-        places.append(end)
+        byte, state = move & 255, iter(self.states[move >> 8])
+        places, paths, last = [], [], None
+        for since, before, ids in zip(state, state, state):
+            at = self.longer.get(since << 8 | byte)
+            if at is None:
+                continue
+            if last is None and at in self.whole and self.fits(before, self.whole[at]):
+                last = self.whole[at]
+                path = (*ids, self.ranks[last])
+            if at in self.begins:
+                places += at, before, ids
+                paths.append(ids)
+        places += 0, last, path
         n = 0
-        for step in zip(*[place[2] for place in places]):
+        for step in zip(path, *paths):
             if step.count(step[0]) < len(step):
                 break
             n += 1
         if n:
-            self.sure[move] = array("i", end[2][:n]).tobytes()
-            places = [(since, before, ids[n:]) for since, before, ids in places]
+            self.sure[move] = array("i", path[:n]).tobytes()
+            places[2::3] = [ids[n:] for ids in places[2::3]]
         state = tuple(places)
         number = self.numbers.setdefault(state, len(self.states))
         if number == len(self.states):
@@ -131,7 +149,7 @@ class Transducer:
             move = state << 8 | byte
             state = known(move) or self._move(move)
             out.append(sure(move, b""))
-        out.append(array("i", self.states[state][-1][2]).tobytes())
+        out.append(array("i", self.states[state][-1]).tobytes())
         return b"".join(out)
 
 
