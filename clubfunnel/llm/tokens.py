@@ -26,13 +26,17 @@ LEAST_PAIRS = 1 / 4096  # share of a block's symbols that a pair must make up to
 PASSES = 4
 KNOWN_WORDS = 400_000  # about 80 MB
 BATCH = 10_000  # words to encode at a time
+# A Latin letter and an ASCII character after it that is neither letter nor white space. İ is left
+# out: in lower case it ends in a combining dot, which is no letter.
+LETTER_END = r"([A-Za-zÀ-ÖØ-öø-įı-ɏ])([!-@\[-`{-~])"
 
 
 class WordEncoder:
     """Ids of whole texts, with each distinct word encoded once.
 
-    The vocabulary splits at white space before anything else, so a text's ids are those of its
-    words in a row. Known words are forgotten when they become too many to keep.
+    The vocabulary drops white space and splits there and after letters, so a text's ids are those
+    of its words in a row, with punctuation behind a word taken as a word of its own. Known words are
+    forgotten when they become too many to keep.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -45,7 +49,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, an end id after each, and each text's number of ids."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        texts = pc.replace_substring_regex(texts.cast(pa.large_string()), LETTER_END, r"\1 \2")
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.known]
