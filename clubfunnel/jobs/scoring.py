@@ -56,8 +56,9 @@ def renewal_model(spark: SparkSession, source_path: str, today: dt.date = DEFAUL
     cutoff = today - dt.timedelta(days=HOLDOUT_DAYS)
     model = scoring.fit_logistic(rows.where(F.col("renewal_window_end") < F.lit(cutoff)),
                                  scoring.RENEWAL_FEATURES, "renewed")
-    auc = scoring.holdout_auc(model, rows.where(F.col("renewal_window_end") >= F.lit(cutoff)),
-                              "renewed")
+    # Open windows have a known outcome only where it is a renewal, so they can't be held out.
+    closed = F.col("renewal_window_end").between(F.lit(cutoff), F.lit(today - dt.timedelta(days=1)))
+    auc = scoring.holdout_auc(model, rows.where(closed), "renewed")
     return rows, model, auc
 
 

@@ -202,16 +202,21 @@ def late_row_watermark(spark: SparkSession, source_path: str, allowed_lateness_d
 
     Event time is the appointment's start; a day is closed and emitted once the watermark has
     passed it by the allowed lateness, and rows for a closed day that arrive later are dropped.
+    Starts are local times without a zone. Watermarks need instants and windows begin at midnight
+    UTC, so the starts are read as UTC, whatever the session's zone.
     """
     src = warehouse_sources(spark, source_path)
     root = root or work_root(spark, "late-rows")
     appts = src.appointment.where(F.col("event_type_key") == cfg.consultation_type).select(
-        "event_key", "club_key", F.col("start_ts").cast("timestamp").alias("start_ts"))
+        "event_key", "club_key",
+        F.make_timestamp_ltz(*[part("start_ts") for part in (
+            F.year, F.month, F.day, F.hour, F.minute, F.second)], F.lit("UTC")).alias("start_ts"))
     rows = stream_table(spark, source_path, "attendance").join(appts, "event_key")
     counts = (rows.withWatermark("start_ts", f"{allowed_lateness_days} days")
               .groupBy("club_key", F.window("start_ts", "1 day").alias("day"))
               .agg(F.count(F.lit(1)).alias("attendee_rows")))
-    out = counts.select("club_key", F.to_date(F.col("day.start")).alias("day"), "attendee_rows")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("day.start") / 86400).cast("int"))
+    out = counts.select("club_key", day.alias("day"), "attendee_rows")
     _drain(out.writeStream.format("parquet").outputMode("append")
            .option("checkpointLocation", f"{root}/checkpoint")
            .trigger(availableNow=True).start(f"{root}/days"))

@@ -28,10 +28,15 @@ def test_dedup_restart_emits_nothing_twice(spark, sf001):
     assert first == again > 0
 
 
-def test_watermark_counts(spark, sf001):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
+def test_watermark_counts(spark, sf001, zone):
     from pyspark.sql import functions as F
     from clubfunnel.sources import warehouse_sources
-    out = jobs.late_row_watermark(spark, sf001)
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        out = jobs.late_row_watermark(spark, sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     src = warehouse_sources(spark, sf001)
     # The tables are single files, so the whole stream is one micro-batch and nothing is late:
     # the closed days must then hold exactly the batch counts.
