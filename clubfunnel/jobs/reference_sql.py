@@ -265,6 +265,71 @@ SELECT * FROM (
 WHERE consultations_after > 0 OR sales_after > 0
 """
 
+FUNNEL_REVENUE = _with("""
+, counted AS (
+  SELECT 'same' AS measure, s.agreement_id
+  FROM cons c JOIN sales s ON s.segment = c.segment AND s.customer_key = c.customer_key
+       AND s.club_id = c.club_id AND s.sale_date_key = c.start_date_key
+  JOIN date_detail d ON d.date_id = c.start_date_key
+  WHERE c.current_status_key = 7 AND CAST(d.last_day_of_month AS TIMESTAMP) <= c.deleted_at
+  UNION
+  SELECT 'other', s.agreement_id
+  FROM cons c JOIN sales s ON s.segment = c.segment AND s.customer_key = c.customer_key
+       AND s.club_id = c.club_id AND s.sale_date_key <> c.start_date_key
+  UNION
+  SELECT 'renewed', agreement_id FROM lagged
+  WHERE sale_date <= last_day(CAST(prev_expiry AS DATE) + INTERVAL 2 MONTH)
+),
+paid AS (
+  SELECT DISTINCT invoice_key, agreement_id, club_key, amount, response_ts FROM pt_invoice
+  WHERE invoice_status = 1 AND response_ts IS NOT NULL
+)
+SELECT club_key, CAST(date_trunc('month', response_ts) AS DATE) AS month_start,
+  sum(amount) AS paid_amount,
+  coalesce(sum(amount) FILTER (agreement_id IN (SELECT agreement_id FROM counted WHERE measure = 'same')), 0)
+    AS same_day_amount,
+  coalesce(sum(amount) FILTER (agreement_id IN (SELECT agreement_id FROM counted WHERE measure = 'other')), 0)
+    AS other_day_amount,
+  coalesce(sum(amount) FILTER (agreement_id IN (SELECT agreement_id FROM counted WHERE measure = 'renewed')), 0)
+    AS renewed_amount
+FROM paid GROUP BY ALL
+""")
+
+TRAINING_RETENTION = _with("""
+, cohorts AS (
+  SELECT segment, customer_key, CAST(date_trunc('month', min(sale_date)) AS DATE) AS cohort_month
+  FROM sales GROUP BY ALL
+),
+running AS (
+  SELECT DISTINCT s.segment, s.customer_key, m.first_day_of_month
+  FROM sales s JOIN date_detail m ON s.start_date <= m.last_day_of_month
+       AND CAST(s.expiry AS DATE) >= m.first_day_of_month
+)
+SELECT c.segment, c.cohort_month, m.month_start, count(*) AS members,
+  count(r.customer_key) AS active, count(r.customer_key) / count(*) AS retention
+FROM cohorts c
+JOIN (SELECT DISTINCT first_day_of_month AS month_start FROM date_detail) m
+  ON m.month_start BETWEEN c.cohort_month AND DATE '2024-12-01'
+LEFT JOIN running r ON r.segment = c.segment AND r.customer_key = c.customer_key
+  AND r.first_day_of_month = m.month_start
+GROUP BY ALL
+""")
+
+CONSULTATION_RECONCILIATION = _with("""
+SELECT a.event_key, a.event_id, a.club_key, d.first_day_of_month AS month_start,
+  CASE
+    WHEN a.event_key NOT IN (SELECT event_key FROM attendance) THEN 'no_attendee'
+    WHEN a.club_key IS NULL OR a.club_key NOT IN (SELECT club_key FROM club) THEN 'no_club'
+    WHEN d.date_id IS NULL THEN 'no_day'
+    WHEN a.event_key NOT IN (SELECT event_key FROM attendance JOIN seg USING (customer_key)) THEN 'no_member'
+    WHEN a.deleted_at < CAST(d.last_day_of_month AS TIMESTAMP) THEN 'deleted'
+    WHEN (a.club_key, d.first_day_of_month) NOT IN (SELECT (club_key, month_start) FROM spine) THEN 'not_reported'
+    ELSE 'counted'
+  END AS outcome
+FROM appointment a LEFT JOIN date_detail d ON d.date_id = a.start_date_key
+WHERE a.event_type_key = 8
+""")
+
 SOURCE_LOAD = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
     for t in ("club", "gym_member", "appointment", "attendance", "agreement",

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clubfunnel.config import DEFAULT_CONFIG, DEFAULT_TODAY, FunnelConfig
-from clubfunnel.operators import measures, reports, staging
+from clubfunnel.operators import measures, periods, reports, staging
 from clubfunnel.plans.refresh import funnel_measures, stage_inputs
 from clubfunnel.sources import warehouse_sources
 
@@ -145,3 +145,30 @@ def closed_club_activity(spark: SparkSession, source_path: str,
     src = warehouse_sources(spark, source_path)
     return reports.closed_club_activity(src.club, src.appointment, src.agreement,
                                         src.agreement_party, cfg)
+
+
+def funnel_revenue(spark: SparkSession, source_path: str, today: dt.date = DEFAULT_TODAY,
+                   cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Paid invoice amounts per club and month, and how much comes from each sales measure."""
+    src = warehouse_sources(spark, source_path)
+    inputs = stage_inputs(src, cfg, materialize=True)
+    return reports.funnel_revenue(src.pt_invoice, inputs.consults,
+                                  staging.sales_as_of(inputs.sales, today), src.date_detail, cfg)
+
+
+def training_retention(spark: SparkSession, source_path: str, today: dt.date = DEFAULT_TODAY,
+                       cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Members still in training in each month after their first sale, by month of that sale."""
+    src = warehouse_sources(spark, source_path)
+    sales = staging.sales_as_of(stage_inputs(src, cfg).sales, today)
+    return reports.training_retention(sales, periods.reporting_month(src.date_detail, today, cfg))
+
+
+def consultation_reconciliation(spark: SparkSession, source_path: str,
+                                today: dt.date = DEFAULT_TODAY,
+                                cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Whether the funnel counts each consultation, or which rule leaves it out."""
+    src = warehouse_sources(spark, source_path)
+    return reports.consultation_reconciliation(
+        src.appointment, src.attendance, staging.member_segments(src.gym_member, cfg), src.club,
+        src.date_detail, periods.month_spine(src.date_detail, src.club, today, cfg=cfg), cfg)

@@ -73,23 +73,32 @@ def same_day_candidates(consults: DataFrame, date_detail: DataFrame,
     ).agg(F.max(qualifies).alias("qualifies"))
 
 
-def same_day_conversions(consults: DataFrame, sales: DataFrame, date_detail: DataFrame,
-                         cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Members, and member-agreement pairs, sold training on the day of a consultation.
+def same_day_pairs(consults: DataFrame, sales: DataFrame, date_detail: DataFrame,
+                   cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Consultation days matched with the member's sales on the same day at the club number.
 
-    Consultation and sale match on segment, member, club number and day; the result is credited
-    to the consultation's club key, so a sale booked under another key of the same club number
-    still counts. Only attended, live consultations count, but any match creates the group.
-    The member count exists for the standard segment only.
+    ``qualifies`` tells whether the sale counts as a same-day conversion.
     """
     candidates = same_day_candidates(consults, date_detail, cfg)
     sale_pairs = sales.select(
         "segment", "customer_key", "club_id",
         F.col("sale_date_key").alias("start_date_key"), "agreement_id",
     ).distinct()
-    pairs = candidates.join(
+    return candidates.join(
         sale_pairs, ["segment", "customer_key", "club_id", "start_date_key"]
     )
+
+
+def same_day_conversions(consults: DataFrame, sales: DataFrame, date_detail: DataFrame,
+                         cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Members, and member-agreement pairs, sold training on the day of a consultation.
+
+    Consultation and sale match on segment, member, club number and day; the result is credited
+    to the consultation's club key, so a sale booked under another key of the same club number
+    still counts. Only attended, live consultations count, but any match creates the group.
+    The member count exists for the standard segment only.
+    """
+    pairs = same_day_pairs(consults, sales, date_detail, cfg)
     q = F.col("qualifies")
     return pairs.groupBy(*GROUP_KEY, "month_end").agg(
         F.count_distinct(F.when(q, F.struct("customer_key", "agreement_id"))).alias("same_day"),
@@ -111,24 +120,31 @@ def consultation_day_range(consults: DataFrame) -> DataFrame:
     )
 
 
-def other_day_sales(consults: DataFrame, sales: DataFrame,
-                    cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Member-agreement pairs whose member had a consultation at that club number on another day.
+def other_day_pairs(consults: DataFrame, sales: DataFrame) -> DataFrame:
+    """Sales whose member had a consultation at that club number on another day.
 
     Instead of joining every consultation to every sale of the member (an inequality join that
     grows with their product), each member's consultations at a club are reduced to the first
     and last day: one on another day than the sale exists exactly when either differs from the
-    sale day. Grouped by the sale's month and credited to the consultation's club key.
+    sale day.
     """
     ranges = consultation_day_range(consults)
-    pairs = sales.select(
+    return sales.select(
         "segment", "customer_key", "club_id", "sale_date_key", "agreement_id",
         "month_start", "month_end",
     ).join(ranges, ["segment", "customer_key", "club_id"]).where(
         (F.col("first_day_key") != F.col("sale_date_key"))
         | (F.col("last_day_key") != F.col("sale_date_key"))
     )
-    return pairs.groupBy(*GROUP_KEY, "month_end").agg(
+
+
+def other_day_sales(consults: DataFrame, sales: DataFrame,
+                    cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Member-agreement pairs whose member had a consultation at that club number on another day.
+
+    Grouped by the sale's month and credited to the consultation's club key.
+    """
+    return other_day_pairs(consults, sales).groupBy(*GROUP_KEY, "month_end").agg(
         F.count_distinct(F.struct("customer_key", "agreement_id")).alias("other_day")
     )
 

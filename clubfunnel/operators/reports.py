@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubfunnel.config import DEFAULT_CONFIG, PPV, STD, FunnelConfig
-from clubfunnel.functions import norm_text, try_decode_day_key
+from clubfunnel.functions import day_start, norm_text, try_decode_day_key
+from clubfunnel.operators import measures
 from clubfunnel.schemas import PPV_MEASURES, STD_MEASURES
 
 
@@ -189,7 +191,9 @@ def payment_outcomes(pt_invoice: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG)
     status = F.col("invoice_status")
     paid = status == cfg.paid_status
     return (
-        pt_invoice.where(F.col("response_ts").isNotNull()).distinct()
+        pt_invoice.where(F.col("response_ts").isNotNull())
+        .select("invoice_key", "club_key", "invoice_type", "invoice_status", "amount",
+                "response_ts").distinct()
         .groupBy("club_key", F.trunc(F.to_date("response_ts"), "month").alias("month_start"),
                  norm_text("invoice_type").alias("invoice_type"))
         .agg(
@@ -290,3 +294,96 @@ def null_expiry_sales(candidates: DataFrame, today: dt.date) -> DataFrame:
         F.count(F.lit(1)).alias("sale_rows"),
         F.count_distinct("agreement_id").alias("agreements"),
     )
+
+
+def funnel_revenue(pt_invoice: DataFrame, consults: DataFrame, sales: DataFrame,
+                   date_detail: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Paid amounts per invoice club and month, and the parts that each sales measure explains.
+
+    An invoice belongs to a part if the measure counts its agreement for any member, club or
+    month. Parts can overlap. Invoices are summed up per agreement first, which leaves one row
+    per club and month of the many without an agreement.
+    """
+    measured = {
+        "same_day": measures.same_day_pairs(consults, sales, date_detail, cfg).where("qualifies"),
+        "other_day": measures.other_day_pairs(consults, sales),
+        "renewed": measures.renewal_rows(sales, cfg).where("is_renewal"),
+    }
+    agreements = reduce(DataFrame.unionByName, [
+        df.select("agreement_id", F.lit(name).alias("measure")) for name, df in measured.items()
+    ]).groupBy("agreement_id").agg(
+        *[F.max(F.col("measure") == name).alias(name) for name in measured])
+    paid = (
+        pt_invoice
+        .where((F.col("invoice_status") == cfg.paid_status) & F.col("response_ts").isNotNull())
+        .select("invoice_key", "agreement_id", "club_key", "amount", "response_ts").distinct()
+        .groupBy("agreement_id", "club_key",
+                 F.trunc(F.to_date("response_ts"), "month").alias("month_start"))
+        .agg(F.sum("amount").alias("amount"))
+    )
+
+    def total(amount: F.Column, name: str) -> F.Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)").alias(name)
+
+    return paid.join(agreements, "agreement_id", "left").groupBy("club_key", "month_start").agg(
+        total(F.col("amount"), "paid_amount"),
+        *[total(F.when(F.col(name), F.col("amount")), f"{name}_amount") for name in measured])
+
+
+def training_retention(sales: DataFrame, target: DataFrame) -> DataFrame:
+    """Per month of first sale and later month, the members with a running training agreement.
+
+    ``target`` is the one row of ``reporting_month``, whose month is the last one shown. An
+    agreement runs from its start to its expiry, and never without an expiry. Each member is
+    reduced to the distinct month ranges of their agreements, of which the calendar has few,
+    however many agreements a member has.
+    """
+    starts, ends = F.trunc("start_date", "month"), F.trunc(F.to_date("expiry"), "month")
+    members = sales.groupBy("segment", "customer_key").agg(
+        F.trunc(F.min("sale_date"), "month").alias("cohort_month"),
+        F.collect_set(F.when(starts <= ends, F.struct(starts.alias("first"), ends.alias("last"))))
+        .alias("terms"))
+    last_month = F.broadcast(target.select(F.col("month_start").alias("last_month")))
+    months = members.join(last_month, F.col("cohort_month") <= F.col("last_month")).select(
+        "segment", "cohort_month", "terms",
+        F.explode(F.sequence("cohort_month", "last_month", F.expr("INTERVAL 1 MONTH")))
+        .alias("month_start"))
+    running = F.exists("terms", lambda t: F.col("month_start").between(t["first"], t["last"]))
+    return months.groupBy("segment", "cohort_month", "month_start").agg(
+        F.count(F.lit(1)).alias("members"), F.count_if(running).alias("active"),
+    ).withColumn("retention", F.col("active") / F.col("members"))
+
+
+def consultation_reconciliation(appointment: DataFrame, attendance: DataFrame,
+                                segments: DataFrame, club: DataFrame, date_detail: DataFrame,
+                                spine: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every consultation with the first rule that keeps it out of the funnel, or 'counted'.
+
+    The rules in order: no attendee, an unknown club, a day that the calendar lacks, no attendee
+    whom the funnel counts, deleted before the month's last day, and a club and month without a
+    fact row.
+    """
+    attendees = (
+        attendance.select("event_key", "customer_key").distinct()
+        .join(segments.select("customer_key", F.lit(True).alias("counts")), "customer_key", "left")
+        .groupBy("event_key").agg(F.coalesce(F.max("counts"), F.lit(False)).alias("has_member"))
+    )
+    reported = spine.select("club_key", "month_start", F.lit(True).alias("reported"))
+    rows = (
+        appointment.where(F.col("event_type_key") == cfg.consultation_type)
+        .select("event_key", "event_id", "club_key", "start_date_key", "deleted_at")
+        .join(measures.consultation_days(date_detail), "start_date_key", "left")
+        .join(attendees, "event_key", "left")
+        .join(club.select("club_key", F.lit(True).alias("known_club")), "club_key", "left")
+        .join(reported, ["club_key", "month_start"], "left")
+    )
+    outcome = (
+        F.when(F.col("has_member").isNull(), "no_attendee")
+        .when(F.col("known_club").isNull(), "no_club")
+        .when(F.col("month_start").isNull(), "no_day")
+        .when(~F.col("has_member"), "no_member")
+        .when(F.col("deleted_at") < day_start("month_end"), "deleted")
+        .when(F.col("reported").isNull(), "not_reported")
+        .otherwise("counted")
+    )
+    return rows.select("event_key", "event_id", "club_key", "month_start", outcome.alias("outcome"))
