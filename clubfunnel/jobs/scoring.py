@@ -16,6 +16,7 @@ from clubfunnel.config import DEFAULT_CONFIG, DEFAULT_TODAY, FunnelConfig
 from clubfunnel.operators import measures, scoring, staging
 from clubfunnel.plans.refresh import stage_inputs
 from clubfunnel.sources import warehouse_sources
+from clubfunnel.sources.warehouse import read_table
 
 HOLDOUT_DAYS = 365
 
@@ -27,7 +28,8 @@ def conversion_model(spark: SparkSession, source_path: str, today: dt.date = DEF
     inputs = stage_inputs(src, cfg)
     rows = scoring.consultation_outcomes(
         inputs.consults, staging.sales_as_of(inputs.sales, today), src.gym_member,
-        src.date_detail, today, cfg=cfg).checkpoint(eager=True)
+        src.date_detail, read_table(spark, source_path, "consultation_intake"), today,
+        cfg=cfg).checkpoint(eager=True)
     cutoff = today - dt.timedelta(days=HOLDOUT_DAYS)
     model = scoring.fit_logistic(rows.where(F.col("consult_date") < F.lit(cutoff)),
                                  scoring.CONVERSION_FEATURES, "converted")
@@ -50,9 +52,12 @@ def conversion_propensity(spark: SparkSession, source_path: str,
 def renewal_model(spark: SparkSession, source_path: str, today: dt.date = DEFAULT_TODAY,
                   cfg: FunnelConfig = DEFAULT_CONFIG):
     """(outcomes, fitted model, held-out AUC) for the renewal propensity."""
-    inputs = stage_inputs(warehouse_sources(spark, source_path), cfg)
+    src = warehouse_sources(spark, source_path)
+    inputs = stage_inputs(src, cfg)
+    usage = scoring.usage_by_agreement(src.agreement,
+                                       read_table(spark, source_path, "agreement_usage"))
     flagged = measures.renewal_rows(staging.sales_as_of(inputs.sales, today), cfg)
-    rows = scoring.agreement_outcomes(flagged, today, cfg).checkpoint(eager=True)
+    rows = scoring.agreement_outcomes(flagged, usage, today, cfg).checkpoint(eager=True)
     cutoff = today - dt.timedelta(days=HOLDOUT_DAYS)
     model = scoring.fit_logistic(rows.where(F.col("renewal_window_end") < F.lit(cutoff)),
                                  scoring.RENEWAL_FEATURES, "renewed")

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 _TYPES = {
     "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
     "boolean": T.BooleanType(), "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(),
-    "decimal(18,2)": T.DecimalType(18, 2),
+    "decimal(18,2)": T.DecimalType(18, 2), "double": T.DoubleType(),
 }
 
 
@@ -68,9 +68,20 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         "rows_from_source int, rows_inserted int, rows_failed int, load_status string, "
         "error_message string"
     ),
+    "consultation_intake": _struct(
+        "intake_key bigint, event_key bigint, customer_key bigint, submitted_ts timestamp_ntz, "
+        "goal string, interest int, monthly_budget decimal(18,2), trained_before boolean, "
+        "distance_km double"
+    ),
+    "agreement_usage": _struct(
+        "agreement_key bigint, sessions_booked int, sessions_attended int, trainer_rating int, "
+        "measured_on date"
+    ),
 }
 
-SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
+# Read by the propensity scores only; the funnel works without them.
+SCORING_TABLES = ("consultation_intake", "agreement_usage")
+SOURCE_TABLES = tuple(name for name in SOURCE_SCHEMAS if name not in SCORING_TABLES)
 
 # The fourteen measures of a fact row, standard segment first.
 STD_MEASURES = (

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from clubfunnel.operators import scoring
 from clubfunnel.operators.periods import calendar
+from clubfunnel.schemas import SOURCE_SCHEMAS
 
 D = dt.date
 CONSULT_SCHEMA = T.StructType([
@@ -36,18 +37,22 @@ def test_conversion_labels(spark):
     ]
     sales = [("std", 1, "C1", D(2024, 1, 11)), ("std", 1, "C1", D(2024, 4, 10)),
              ("std", 2, "C2", D(2024, 1, 5))]
+    # Made-up forms: member 1 corrected the one for the first consultation.
+    intake = [(1, 1, 1, dt.datetime(2023, 12, 30), "rehab", 2, None, True, 1.5),
+              (2, 1, 1, dt.datetime(2023, 12, 31), "rehab", 4, None, True, 1.5)]
     out = scoring.consultation_outcomes(
         spark.createDataFrame(consults, CONSULT_SCHEMA), spark.createDataFrame(sales, SALE_SCHEMA),
         spark.createDataFrame([(1, D(2023, 1, 1))], MEMBER_SCHEMA),
-        calendar(spark, D(2023, 1, 1), D(2025, 12, 31)), D(2025, 1, 10))
-    got = {(r["customer_key"], r["consult_date"]): (r["converted"], r["prior_sales"],
-                                                    r["prior_consults"])
-           for r in out.collect()}
+        calendar(spark, D(2023, 1, 1), D(2025, 12, 31)),
+        spark.createDataFrame(intake, SOURCE_SCHEMAS["consultation_intake"]), D(2025, 1, 10))
+    got = {(r["customer_key"], r["consult_date"]): (
+        r["converted"], r["prior_sales"], r["prior_consults"], r["interest"],
+        r["interest_unknown"], r["monthly_budget_unknown"]) for r in out.collect()}
     assert got == {
-        (1, D(2024, 1, 1)): (True, 0.0, 0.0),
-        (1, D(2024, 3, 1)): (False, 1.0, 1.0),
-        (2, D(2024, 1, 1)): (False, 0.0, 0.0),
-        (3, D(2024, 12, 30)): (None, 0.0, 0.0),
+        (1, D(2024, 1, 1)): (True, 0.0, 0.0, 4.0, 0.0, 1.0),
+        (1, D(2024, 3, 1)): (False, 1.0, 1.0, 0.0, 1.0, 1.0),
+        (2, D(2024, 1, 1)): (False, 0.0, 0.0, 0.0, 1.0, 1.0),
+        (3, D(2024, 12, 30)): (None, 0.0, 0.0, 0.0, 1.0, 1.0),
     }
 
 
@@ -70,11 +75,16 @@ def test_renewal_labels(spark):
     rows = [sale("A1", 1, D(2023, 1, 1), D(2023, 6, 30)),
             sale("A2", 1, D(2023, 7, 15), D(2023, 12, 31)),
             sale("A3", 2, D(2024, 10, 1), D(2025, 3, 31))]
+    agreements = spark.createDataFrame([(1, "A1"), (2, "A2")], "agreement_key long, agreement_id string")
+    usage = spark.createDataFrame([(1, 8, 6, None, D(2023, 1, 31)), (2, 0, 0, 3, D(2023, 8, 14))],
+                                  SOURCE_SCHEMAS["agreement_usage"])
     out = scoring.agreement_outcomes(renewal_rows(spark.createDataFrame(rows, schema)),
-                                     D(2025, 1, 10))
-    got = {r["agreement_id"]: (r["renewed"], r["active"], r["prior_sales"])
+                                     scoring.usage_by_agreement(agreements, usage), D(2025, 1, 10))
+    got = {r["agreement_id"]: (r["renewed"], r["active"], r["prior_sales"], r["attended_share"],
+                               r["attended_share_unknown"], r["trainer_rating"])
            for r in out.collect()}
-    assert got == {"A1": (True, False, 0.0), "A2": (False, False, 1.0), "A3": (None, True, 0.0)}
+    assert got == {"A1": (True, False, 0.0, 0.75, 0.0, 0.0), "A2": (False, False, 1.0, 0.0, 1.0, 3.0),
+                   "A3": (None, True, 0.0, 0.0, 1.0, 0.0)}
 
 
 def test_propensity_jobs_score_probabilities(spark, sf001):
@@ -82,3 +92,9 @@ def test_propensity_jobs_score_probabilities(spark, sf001):
     for df in (jobs.conversion_propensity(spark, sf001), jobs.renewal_propensity(spark, sf001)):
         assert df.count() > 0
         assert df.where("score < 0 OR score > 1 OR score IS NULL").count() == 0
+
+
+def test_models_tell_outcomes_apart_on_later_cases(spark, sf001):
+    from clubfunnel.jobs import scoring as jobs
+    assert jobs.conversion_model(spark, sf001)[2] > 0.75
+    assert jobs.renewal_model(spark, sf001)[2] > 0.75
