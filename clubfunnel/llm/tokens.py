@@ -9,6 +9,7 @@ Spark.
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterator
 
@@ -77,7 +78,11 @@ _ENCODERS: dict[tuple[str, int], WordEncoder] = {}
 
 
 def _encoder(path: str, end_id: int) -> WordEncoder:
-    """One encoder per Python process, so that tasks share the words it knows."""
+    """One encoder per Python process, so that tasks share the words it knows.
+
+    Spark runs a process per core, so more threads in each would only wait for one another.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if (path, end_id) not in _ENCODERS:
         _ENCODERS[path, end_id] = WordEncoder(path, end_id)
     return _ENCODERS[path, end_id]
