@@ -93,12 +93,13 @@ class VersionedTable:
                        sort_by: tuple[str, ...] = ()) -> None:
         """Write several uncommitted versions in one job; ``version_col`` holds each row's.
 
-        Only the folders of the versions present are replaced.
+        Only the folders of the versions present are replaced. A version's rows are kept together
+        where they are few; Spark splits large versions over several tasks.
         """
         out = df.select(
             *self.schema.fieldNames(),
             F.format_string("%06d", F.col(version_col)).alias("v"),
-        ).repartition("v")
+        ).hint("rebalance", "v")
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
