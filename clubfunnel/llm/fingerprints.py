@@ -138,6 +138,14 @@ def close_links(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     return pairs.union(_stars(crowded))
 
 
+def _members(prints: DataFrame) -> DataFrame:
+    """Every distinct ``print`` with the ``least`` id that has it and the ``component`` it is in."""
+    smallest = prints.groupBy("print").agg(F.min("id").alias("least"))
+    groups = connected_components(close_links(smallest.select("print")))
+    return smallest.join(groups.withColumnRenamed("node", "print"), "print", "left").select(
+        "print", "least", F.coalesce("component", "print").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 3) -> DataFrame:
     """Each row's id, ``fingerprint`` (16 hex digits) and ``component_id``.
@@ -150,10 +158,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = stored(docs.select(
         F.col(id_col).alias("id"), fingerprint_column(shingle)(F.col(text_col)).alias("print")),
         "fingerprints")
-    smallest = prints.groupBy("print").agg(F.min("id").alias("least"))
-    groups = connected_components(close_links(smallest.select("print")))
-    members = smallest.join(groups.withColumnRenamed("node", "print"), "print", "left").select(
-        "print", "least", F.coalesce("component", "print").alias("component"))
+    members = _members(prints)
     named = members.join(
         members.groupBy("component").agg(F.min("least").alias("component_id")), "component")
     return prints.join(named.select("print", "component_id"), "print").select(
@@ -163,12 +168,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 shingle: int = 3) -> DataFrame:
-    """``docs`` without the rows that are near duplicates of one with a smaller id.
+    """One row of ``docs`` for each group of near duplicates, the one with the smallest id.
 
-    Rows with a null id stay; rows that share an id count as one document and stay together.
+    Null ids come last. Among equal ids the text's hash decides, and among equal texts the row's
+    place, so repeated rows leave one as well. Rows are numbered in a stored copy, as numbers given
+    anew on a second reading could differ.
     """
-    marked = near_duplicates(docs, id_col, text_col, shingle)
-    name = free_name(docs, "extra_id")
-    extra = marked.where(F.col(id_col) != F.col("component_id")).select(
-        F.col(id_col).alias(name)).distinct()
-    return docs.join(extra, F.col(id_col) == F.col(name), "left_anti")
+    row = free_name(docs, "row_")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    given, text = F.col(id_col), F.col(text_col)
+    rank = F.struct(given.isNull().alias("unnamed"), given.alias("id"), F.xxhash64(text).alias("hash"),
+                    F.col(row).alias("row"))
+    prints = stored(rows.select(rank.alias("id"), fingerprint_column(shingle)(text).alias("print")),
+                    "fingerprints")
+    first = _members(prints).groupBy("component").agg(F.min("least").alias("least"))
+    return rows.join(first.select(F.col("least.row").alias(row)), row, "left_semi").select(
+        *[F.col(f"`{c}`") for c in docs.columns])

@@ -67,6 +67,20 @@ def test_near_duplicates(docs):
     assert ids == {r["component_id"] for r in got} | {None}
 
 
+def test_one_row_of_each_group_of_near_duplicates(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")
+    rows = [(1, a), (1, a), (None, a), (7, a), (None, b), (None, b), (3, c), (3, b + " more"), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = fingerprints.one_of_each(docs)
+    prints = [brute.fingerprint(t) for _, t in rows]
+    groups = brute.components(list(range(len(rows))), prints)
+    want = [min((rows[i] for i, g in enumerate(groups) if g == group), key=lambda r: (r[0] is None, r[0] or 0))
+            for group in set(groups)]
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, want))
+    # Nothing is left that repeats, so the texts stay whole.
+    assert repeats.remove_repeats(left.where("doc_id = 1")).first()["kept"] == a
+
+
 @pytest.mark.parametrize("crowd", [2, 64])
 def test_links_connect_all_close_fingerprints(spark, crowd):
     rng = random.Random(7)
