@@ -113,15 +113,16 @@ def _repeated(rows: DataFrame) -> DataFrame:
 
     ``sure`` runs cover the same words wherever the spokesman occurs, so all their windows
     repeat. The others need a longer look. Counts are combined before the shuffle, so a passage
-    that a third of all texts share is one row per task there.
+    that a third of all texts share is one row per task there. Rows with one id and text have the
+    same runs, which are kept once however many such rows there are.
     """
     groups = rows.groupBy("spokesman").agg(
         F.count(F.lit(1)).alias("times"), F.min("context").alias("low"), F.max("context").alias("high"),
     ).where("times > 1").select("spokesman", (F.col("low") == F.col("high")).alias("sure"))
     span = F.struct("start", "n")
     return rows.join(groups, "spokesman").groupBy("id", "version").agg(
-        F.collect_list(F.when(F.col("sure"), span)).alias("sure"),
-        F.collect_list(F.when(~F.col("sure"), span)).alias("spans"))
+        F.collect_set(F.when(F.col("sure"), span)).alias("sure"),
+        F.collect_set(F.when(~F.col("sure"), span)).alias("spans"))
 
 
 def _cut(window: int):

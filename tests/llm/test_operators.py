@@ -54,6 +54,16 @@ def test_repeats(docs, window, shortest):
     assert [brute.words(r["kept"]) for r in out] == brute.kept_words(texts, window)
 
 
+def test_copies_of_a_text_share_its_spans(spark):
+    text = " ".join(f"w{i % 70}" for i in range(300))
+    sizes = []
+    for copies in (2, 40):
+        rows = spark.createDataFrame([(1, 1, text)] * copies, "id long, version int, text string")
+        marks = repeats._repeated(repeats._rows(rows, 18, 35)).collect()
+        sizes.append([len(r["sure"]) + len(r["spans"]) for r in marks])
+    assert sizes[0] == sizes[1] and sizes[0][0] > 0
+
+
 def test_near_duplicates(docs):
     given = docs.collect()
     prints = [brute.fingerprint(r["text"]) for r in given]
