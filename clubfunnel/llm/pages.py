@@ -35,6 +35,8 @@ ENDED_BY = {
 ENDS = {begun: {e for e, by in ENDED_BY.items() if begun in by} for by in ENDED_BY.values() for begun in by}
 SCOPES = {"table", "ul", "ol", "dl", "button"}
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Elements that can stand in a head; any other one, and any text, begins the body.
+HEADS = set("title meta link style script noscript template base".split())
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 DEEPEST = 12  # list levels that are indented; deeper ones stay at this level
 
@@ -116,6 +118,8 @@ class Page(HTMLParser):
         ends = ENDS.get(tag)
         if ends:
             self._imply(ends)
+        if tag not in HEADS:
+            self._end_head()
         out = self.outputs[-1]
         if tag in VOID:
             if self.hidden:
@@ -153,6 +157,11 @@ class Page(HTMLParser):
                 self.tables[-1].rows.append([])
             self.outputs.append(Lines())
 
+    def _end_head(self) -> None:
+        """Close a head that is the innermost open element."""
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def _imply(self, ends: set[str]) -> None:
         """Close elements that the next tag ends, the innermost first."""
         for i in range(len(self.open) - 1, -1, -1):
@@ -195,6 +204,8 @@ class Page(HTMLParser):
                 self.outputs[-1].end(tag in APART and not (self.lists and tag in ("ul", "ol")))
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and BLANKS.sub("", data):
+            self._end_head()
         if self.hidden:
             return
         out = self.outputs[-1]

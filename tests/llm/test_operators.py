@@ -239,6 +239,16 @@ def test_visible_text(spark):
     assert out[1:] == [None, "", "x"]
 
 
+@pytest.mark.parametrize("html,want", [
+    ("<head><title>t</title><p>Hello", "Hello"),
+    ("<html><head>\n<meta charset=x><style>p{}</style>\n Hello <b>you</b></head> there", "Hello you there"),
+    ("<head><noscript><img alt=no></noscript><title>t</title><br>a<title>u</title>", "a"),
+    ("<head><title>t</title></head><body>a", "a"),
+])
+def test_a_head_ends_where_the_body_begins(html, want):
+    assert pages.visible_text(html) == want
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeats.remove_repeats(none).count() == 0
