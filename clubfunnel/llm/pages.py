@@ -18,8 +18,17 @@ from pyspark.sql import functions as F
 
 # Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-# Elements whose content is never shown.
-UNSEEN = set("head script style template noscript title iframe object svg math datalist select".split())
+# Elements whose content is never shown. Of a drawing, only the elements in DRAWN show text.
+UNSEEN = set("head script style template noscript title iframe object svg datalist select".split())
+DRAWN = {"text", "foreignobject"}
+# Parts of drawings and formulas that are not shown, and the element that they are parts of.
+PARTS = dict.fromkeys("defs desc metadata symbol clippath mask marker pattern".split(), "svg") | dict.fromkeys(
+    ("annotation", "annotation-xml", "mphantom"), "math")
+# Tags that end a drawing or formula left open, unless an element in HOLDERS lies between.
+OUTSIDE = set(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu "
+    "meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
+HOLDERS = set("foreignobject annotation-xml mi mo mn ms mtext".split())
 # Blocks set apart by an empty line, and blocks that only start a new line.
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCKS = APART | set(
@@ -33,7 +42,7 @@ ENDED_BY = {
     "caption": {"tr", "td", "th", "tbody", "thead"}, "head": {"body"},
 }
 ENDS = {begun: {e for e, by in ENDED_BY.items() if begun in by} for by in ENDED_BY.values() for begun in by}
-SCOPES = {"table", "ul", "ol", "dl", "button"}
+SCOPES = {"table", "ul", "ol", "dl", "button"} | HOLDERS
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Elements that can stand in a head; any other one, and any text, begins the body.
 HEADS = set("title meta link style script noscript template base".split())
@@ -104,8 +113,9 @@ class Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []        # name, hidden
-        self.hidden = 0
+        self.open: list[tuple[str, int]] = []         # name, change of ``hidden``
+        self.hidden = 0                               # 0 where text is shown
+        self.foreign = 0                              # open <svg> and <math> elements
         self.exact = 0                                # open <pre> elements
         self.lists: list[list] = []                   # name and number of items
         self.outputs = [Lines()]                      # the page's lines, then those of open cells
@@ -115,6 +125,8 @@ class Page(HTMLParser):
         return "  " * (min(len(self.lists), DEEPEST) - 1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.foreign and tag in OUTSIDE:
+            self._imply({"svg", "math"})
         ends = ENDS.get(tag)
         if ends:
             self._imply(ends)
@@ -133,12 +145,18 @@ class Page(HTMLParser):
             elif tag == "img":
                 out.add(dict(attrs).get("alt") or "", self.indent())
             return
-        hidden = tag in UNSEEN or any(
-            name == "hidden" or name == "style" and value and HIDING.search(value) for name, value in attrs)
-        self.open.append((tag, hidden))
-        self.hidden += hidden
+        hidden = (tag in UNSEEN) + any(
+            name == "hidden" or name == "style" and bool(value and HIDING.search(value)) for name, value in attrs)
+        if self.foreign:
+            hidden += tag in PARTS and self._nearest({"svg", "math"}) == PARTS[tag]
+        drawn = bool(self.foreign) and tag in DRAWN and self._nearest(DRAWN | {"svg"}) == "svg"
+        self.open.append((tag, hidden - drawn))
+        self.hidden += hidden - drawn
+        self.foreign += tag in ("svg", "math")
         if self.hidden:
             return
+        if drawn:
+            out.add(" ", self.indent())  # labels lie apart
         if tag in BLOCKS:
             out.end(tag in APART and not (self.lists and tag in ("ul", "ol")))
         if tag in ("ul", "ol"):
@@ -157,6 +175,10 @@ class Page(HTMLParser):
                 self.tables[-1].rows.append([])
             self.outputs.append(Lines())
 
+    def _nearest(self, names: set[str]) -> str | None:
+        """The innermost open element of these names."""
+        return next((name for name, _ in reversed(self.open) if name in names), None)
+
     def _end_head(self) -> None:
         """Close a head that is the innermost open element."""
         if self.open and self.open[-1][0] == "head":
@@ -186,8 +208,11 @@ class Page(HTMLParser):
         while len(self.open) > at:
             tag, hidden = self.open.pop()
             shown, self.hidden = not self.hidden, self.hidden - hidden
+            self.foreign -= tag in ("svg", "math")
             if not shown:
                 continue
+            if hidden < 0:
+                self.outputs[-1].add(" ", self.indent())
             if self.tables and tag in ("td", "th") and len(self.outputs) > 1:
                 self.tables[-1].rows[-1].append(self.outputs.pop().all())
             elif tag == "table":

@@ -249,6 +249,20 @@ def test_a_head_ends_where_the_body_begins(html, want):
     assert pages.visible_text(html) == want
 
 
+@pytest.mark.parametrize("html,want", [
+    ("so <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics></math>.", "so x=1."),
+    ("<svg>none<title>t</title><defs><text>d</text></defs><g><text>Jan</text><text>F<tspan>eb</tspan></text></g></svg>",
+     "Jan Feb"),
+    ("<p>a<svg><foreignObject><div>b</div><p>c</p></foreignObject><desc>d</desc><text>e</text></svg>f",
+     "a\nb\n\nc\n\ne f"),
+    ("<svg><path><p>a<math><mi>x</mi><p>b", "ax\n\nb"),
+    ("<text>a</text><desc>b</desc>", "ab"),
+    ("<svg style='display:none'><text>a</text></svg>b", "b"),
+])
+def test_formulas_and_labels_of_drawings(html, want):
+    assert pages.visible_text(html) == want
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeats.remove_repeats(none).count() == 0
