@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clubfunnel.llm import bpe, fingerprints, languages, mixing, pages, quality, repeats, tokens, topk, urls
+from clubfunnel.llm import (
+    bpe, fingerprints, languages, middles, mixing, pages, quality, repeats, search, suffixes, tokens, topk, urls,
+)
 from clubfunnel.llm.texts import SPACES, stored, word_count
 from clubfunnel.sources.store import work_root
 
@@ -119,3 +121,25 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def later_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document an earlier one already has, and a digest of the others."""
+    out = suffixes.remove_earlier(table(spark, folder, "documents", "doc_id", "text"))
+    return out.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fill-in-the-middle form, and digests of the example and of the text it gives back."""
+    out = middles.move_middles(table(spark, folder, "documents", "doc_id", "text"))
+    return out.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(middles.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best."""
+    return search.rank_documents(table(spark, folder, "documents", "doc_id", "text"),
+                                 table(spark, folder, "benchmark", "item_id", "text"))

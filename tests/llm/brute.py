@@ -112,3 +112,56 @@ def url_verdict(url, rules, otherwise="allow"):
 
 def sha(text):
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def without_earlier(rows, window=50):
+    """Per (id, text): the bytes outside strings that start under a smaller id too, bytes and stretches removed."""
+    rows = [(math.inf if i is None else i, (t or "").encode()) for i, t in rows]
+    first = {}
+    for i, data in rows:
+        for a in range(len(data) - window + 1):
+            first[data[a:a + window]] = min(first.get(data[a:a + window], i), i)
+    out = []
+    for i, data in rows:
+        gone = bytearray(len(data))
+        for a in range(len(data) - window + 1):
+            if first[data[a:a + window]] < i:
+                gone[a:a + window] = b"\1" * window
+        kept = bytes(x for x, g in zip(data, gone) if not g)
+        out.append((kept, sum(gone), (b"\0" + gone).count(b"\0\1")))
+    return out
+
+
+def ranking(docs, queries, k):
+    """(query, rank, id, score) of the best documents, both given as (id, text)."""
+    def terms(text):
+        text = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+        return Counter(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text))
+
+    counted = [(i, c) for i, t in docs if (c := terms(t))]
+    n_docs, n_terms = len(counted), sum(c.total() for _, c in counted)
+    df = Counter(term for _, c in counted for term in c)
+    rows = []
+    for query, text in queries:
+        scores = []
+        for i, c in counted:
+            norm = 50 + 50 * c.total() * n_docs // n_terms
+            score = sum(math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df[t] + 1)))
+                        * (10**9 * c[t] // (1000 * c[t] + 20 * norm)) for t in terms(text) if t in c)
+            if score > 0:
+                scores.append((-score, i is None, i))
+        scores.sort(key=lambda s: (s[:2], s[2] or 0))
+        rows += [(query, n, i, -s) for n, (s, _, i) in enumerate(scores[:k], 1)]
+    return rows
+
+
+def middle_moved(id_, text, seed=1):
+    """n, form, prefix and middle length, output."""
+    digest, text = sha(f"{seed}:{'' if id_ is None else id_}"), text or ""
+    h = [int(digest[8 * i:8 * i + 8], 16) for i in range(4)]
+    a, b = sorted(x % (len(text) + 1) for x in h[:2])
+    if not text or re.search("<[PSM]>", text) or h[2] % 100 >= 90:
+        return len(text), "plain", None, None, text
+    p, m, s = "<P>" + text[:a], "<M>" + text[a:b], "<S>" + text[b:]
+    form = "spm" if h[3] % 100 < 20 else "psm"
+    return len(text), form, a, b - a, s + p + m if form == "spm" else p + s + m
