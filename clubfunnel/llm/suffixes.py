@@ -9,6 +9,7 @@ hashes, so they always meet in one part, where a deep-shallow sort puts them nex
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -194,7 +195,7 @@ def sorted_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[
         members = order[a:a + n].copy()
         groups = blind_order([raw[s + SHALLOW:s + length] for s in starts[members].tolist()])
         order[a:a + n] = members[np.concatenate(groups)]
-        new[a + np.cumsum([0, *map(len, groups[:-1])])] = True
+        new[[*accumulate(map(len, groups[:-1]), initial=a)]] = True
     return order, new
 
 
