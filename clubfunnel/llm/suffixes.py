@@ -24,6 +24,7 @@ PART_BYTES = 6_000_000  # of text for each part that is sorted at once
 SHALLOW = 24  # bytes that are compared in columns before tries take over
 NO_ID = 2**63 - 1  # stands for a null id: later than all others
 PACKED = "part int, packed binary"
+SPANS = "array<struct<version:long,start:int,n:int>>"
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -297,7 +298,10 @@ def remove_earlier(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # One shuffle of the texts serves all steps below.
     dealt = docs.select(*[F.col(f"`{c}`") for c in own if c != id_col], F.coalesce(
         F.col(id_col).cast("long"), F.lit(NO_ID)).alias(key)).repartition(key)
-    texts = dealt.select(F.col(key).alias("id"), F.col(text_col).alias("text"))
+    given = dealt.select(F.col(key).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    # A copy of an earlier text goes as a whole, so only the first of equal texts are looked into.
+    firsts = given.groupBy(F.sha2("text", 256)).agg(F.min("id").alias("id")).select("id").distinct()
+    texts = given.join(firsts.hint("shuffle_hash"), "id", "left_semi")
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -321,15 +325,19 @@ def remove_earlier(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sorted_ = texts.join(marks, "id").select("id", F.xxhash64("text").alias("version"), "text", "runs")
     gone = by_part(sorted_.mapInArrow(collect, PACKED), lambda _, rows: earlier_elsewhere(rows, window),
                    "id long, version long, start int, n int")
-    gone = gone.groupBy(F.col("id").alias(key)).agg(
-        F.collect_set(F.struct("version", "start", "n")).alias(spans))
-    text = F.col(text_col)
+    gone = firsts.join(gone.groupBy("id").agg(
+        F.collect_set(F.struct("version", "start", "n")).alias(spans)), "id", "left").select(
+        F.col("id").alias(key), F.coalesce(spans, F.array().cast(SPANS)).alias(spans))
+    text = F.coalesce(text_col, F.lit(""))
+    length = F.octet_length(text).cast("long")
+    copied = F.col(spans).isNull() & (length >= window)
+    touched = F.size(spans) > 0
     of_text = F.filter(spans, lambda s: s["version"] == F.xxhash64(text))
-    out = dealt.join(gone, key, "left").withColumn(cut, F.arrow_udf(
-        cut_out, "struct<kept:binary,n_removed:long,n_spans:long>")(F.when(F.col(spans).isNotNull(), text), F.coalesce(
-            of_text, F.array().cast("array<struct<version:long,start:int,n:int>>"))))
+    out = dealt.join(gone, key, "left").withColumn(
+        cut, F.arrow_udf(cut_out, "struct<kept:binary,n_removed:long,n_spans:long>")(
+            F.when(touched, text), F.when(touched, of_text).otherwise(F.array().cast(SPANS))))
     return out.select(
         *[F.nullif(F.col(key), F.lit(NO_ID)).alias(c) if c == id_col else F.col(f"`{c}`") for c in own],
-        F.when(F.col(spans).isNotNull(), F.col(f"{cut}.kept")).otherwise(
-            F.coalesce(text, F.lit("")).cast("binary")).alias("kept"),
-        f"{cut}.n_removed", f"{cut}.n_spans")
+        F.when(copied, F.lit(b"")).when(touched, F.col(f"{cut}.kept")).otherwise(text.cast("binary")).alias("kept"),
+        F.when(copied, length).otherwise(F.col(f"{cut}.n_removed")).alias("n_removed"),
+        F.when(copied, 1).otherwise(F.col(f"{cut}.n_spans")).alias("n_spans"))
