@@ -457,3 +457,14 @@ FROM canc c FULL JOIN pay p ON c.agreement_id IS NOT DISTINCT FROM p.agreement_i
 
 SCHEDULED_SHOWED_STREAM = SCHEDULED_SHOWED
 FUNNEL_INCREMENTAL_STREAM = FUNNEL_MEASURES_RECOMPUTE
+
+# Day counts of consultations, without rows that arrived ten days after the day began or later.
+LATE_ROW_WATERMARK = """
+SELECT p.club_key, CAST(p.start_ts AS DATE) AS day,
+       count(DISTINCT p.event_id) AS scheduled,
+       count(DISTINCT p.event_id) FILTER (WHERE a.current_status_key = 7) AS showed
+FROM attendance a JOIN appointment p USING (event_key)
+WHERE p.event_type_key = 8 AND p.club_key IS NOT NULL
+  AND greatest(a.load_ts, p.load_ts) < CAST(p.start_ts AS DATE) + INTERVAL 10 DAY
+GROUP BY ALL
+"""

@@ -1,5 +1,5 @@
 """Streaming jobs: deduplicated attendance, invoice dates, scheduled and showed counts, the
-incrementally maintained funnel, and day counts closed by a watermark."""
+incrementally maintained funnel, and day counts without rows that came too late."""
 
 from __future__ import annotations
 
@@ -195,29 +195,38 @@ def funnel_incremental_stream(spark: SparkSession, source_path: str,
     return result.read()
 
 
-def late_row_watermark(spark: SparkSession, source_path: str, allowed_lateness_days: int = 3,
+def late_row_watermark(spark: SparkSession, source_path: str, open_days: int = 10,
                        root: str | None = None,
                        cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Consultation attendee rows per club and day from the attendance stream.
+    """Consultations scheduled and showed per club and day, without rows that came too late.
 
-    Event time is the appointment's start; a day is closed and emitted once the watermark has
-    passed it by the allowed lateness, and rows for a closed day that arrive later are dropped.
-    Starts are local times without a zone. Watermarks need instants and windows begin at midnight
-    UTC, so the starts are read as UTC, whatever the session's zone.
+    Appointments and attendance are streams, joined as their rows come, in any order. A joined row
+    has arrived when both its parts have. A day closes ``open_days`` days after it begins, and what
+    arrives from then on is dropped. Arrival is read from the rows' load times, not from a
+    watermark, so the counts do not depend on how the streams are cut into batches. Days that are
+    still open are included.
+
+    Both the join and the bookings seen so far are checkpointed state: repeated rows add nothing, and
+    a restart goes on where the last run ended. The join must remember all rows, as any of them may
+    still find a partner; for long streams choose Spark's RocksDB state store, which keeps them on disk.
     """
-    src = warehouse_sources(spark, source_path)
     root = root or work_root(spark, "late-rows")
-    appts = src.appointment.where(F.col("event_type_key") == cfg.consultation_type).select(
-        "event_key", "club_key",
-        F.make_timestamp_ltz(*[part("start_ts") for part in (
-            F.year, F.month, F.day, F.hour, F.minute, F.second)], F.lit("UTC")).alias("start_ts"))
-    rows = stream_table(spark, source_path, "attendance").join(appts, "event_key")
-    counts = (rows.withWatermark("start_ts", f"{allowed_lateness_days} days")
-              .groupBy("club_key", F.window("start_ts", "1 day").alias("day"))
-              .agg(F.count(F.lit(1)).alias("attendee_rows")))
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("day.start") / 86400).cast("int"))
-    out = counts.select("club_key", day.alias("day"), "attendee_rows")
-    _drain(out.writeStream.format("parquet").outputMode("append")
+    appointments = stream_table(spark, source_path, "appointment").where(
+        (F.col("event_type_key") == cfg.consultation_type) & F.col("club_key").isNotNull()).select(
+        "event_key", "club_key", "event_id", F.to_date("start_ts").alias("day"),
+        F.col("load_ts").alias("booked_load_ts"))
+    attendance = stream_table(spark, source_path, "attendance").select(
+        "event_key", "load_ts",
+        F.coalesce(F.col("current_status_key") == cfg.showed_status, F.lit(False)).alias("showed"))
+    closing = F.date_add("day", open_days).cast("timestamp_ntz")
+    in_time = attendance.join(appointments, "event_key").where(
+        F.greatest("load_ts", "booked_load_ts") < closing)
+    bookings = in_time.select("club_key", "day", "event_id", "showed").dropDuplicates()
+    _drain(bookings.writeStream.format("parquet")
            .option("checkpointLocation", f"{root}/checkpoint")
-           .trigger(availableNow=True).start(f"{root}/days"))
-    return spark.read.parquet(f"{root}/days")
+           .trigger(availableNow=True).start(f"{root}/bookings"))
+    seen = spark.read.schema(bookings.schema).parquet(f"{root}/bookings")
+    return seen.groupBy("club_key", "day", "event_id").agg(F.max("showed").alias("showed")).groupBy(
+        "club_key", "day").agg(
+        F.count("event_id").alias("scheduled"),
+        F.count(F.when(F.col("showed"), F.col("event_id"))).alias("showed"))

@@ -1,8 +1,12 @@
 """Streaming jobs, once their streams are consumed, against the batch definitions."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import types as T
 
 from clubfunnel.jobs import reference_sql as ref
+from clubfunnel.schemas import SOURCE_SCHEMAS
 from clubfunnel.streaming import jobs
 
 CASES = [
@@ -29,23 +33,50 @@ def test_dedup_restart_emits_nothing_twice(spark, sf001):
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
-def test_watermark_counts(spark, sf001, zone):
-    from pyspark.sql import functions as F
-    from clubfunnel.sources import warehouse_sources
+def test_days_close_at_the_same_time_in_any_zone(spark, sf001, zone):
+    from tests.helpers import assert_same_rows
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
-        out = jobs.late_row_watermark(spark, sf001)
+        assert_same_rows(jobs.late_row_watermark(spark, sf001), ref.LATE_ROW_WATERMARK, sf001)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    src = warehouse_sources(spark, sf001)
-    # The tables are single files, so the whole stream is one micro-batch and nothing is late:
-    # the closed days must then hold exactly the batch counts.
-    expected = (src.attendance.join(src.appointment.where("event_type_key = 8"), "event_key")
-                .groupBy("club_key", F.to_date("start_ts").alias("day"))
-                .agg(F.count(F.lit(1)).alias("attendee_rows")))
-    got = {(r["club_key"], r["day"]): r["attendee_rows"] for r in out.collect()}
-    want = {(r["club_key"], r["day"]): r["attendee_rows"] for r in expected.collect()}
-    assert got and all(want[k] == v for k, v in got.items())
+
+
+def test_late_rows_are_dropped_in_any_order_and_after_a_restart(spark, tmp_path):
+    """Made-up bookings of one day that arrive before, at and after its closing, in several files."""
+    day = dt.datetime(2024, 3, 1, 23, 30)
+    closing = dt.datetime(2024, 3, 11)
+    just, soon = closing - dt.timedelta(microseconds=1), day + dt.timedelta(days=1)
+    # event_key, event_id, club_key, event type, start, arrival
+    appointments = [
+        [(1, "a", 5, 8, day, soon), (2, "b", 5, 8, day, just)],
+        [(3, "c", 5, 8, day, closing), (4, "a", 5, 8, day, soon), (5, "e", None, 8, day, soon)],
+        [(6, "f", 5, 3, day, soon), (7, "g", 6, 8, day, soon), (8, "h", 5, 8, day, soon)]]
+    # event_key, status, arrival
+    attendance = [
+        [(3, 7, soon), (1, 1, soon), (1, 1, soon), (4, 7, soon), (8, 1, soon)],
+        [(2, 7, soon), (2, 7, just), (7, 7, closing), (5, 7, soon), (8, 7, closing)],
+        [(6, 7, soon), (1, 3, closing + dt.timedelta(days=99)), (7, None, soon), (9, 7, soon)]]
+
+    def put(name, rows, names):
+        schema = SOURCE_SCHEMAS[name]
+        full = [[dict(zip(names, r)).get(f.name) for f in schema.fields] for r in rows]
+        loose = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
+        spark.createDataFrame(full, loose).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+
+    def run():
+        return sorted(map(tuple, jobs.late_row_watermark(spark, str(tmp_path), root=f"{tmp_path}/job").collect()))
+
+    results = []
+    for part in range(3):
+        put("appointment", appointments[part],
+            ["event_key", "event_id", "club_key", "event_type_key", "start_ts", "load_ts"])
+        put("attendance", attendance[2 - part], ["event_key", "current_status_key", "load_ts"])
+        results.append(run())
+    # In time: booking a twice (one attended), b, h without its late attendance, and g without its late one.
+    want = [(5, day.date(), 3, 2), (6, day.date(), 1, 0)]
+    assert results[-1] == want and results[0] != want
+    assert run() == want
 
 
 @pytest.mark.parametrize("job", [jobs.scheduled_showed_stream, jobs.invoice_dates_stream,
