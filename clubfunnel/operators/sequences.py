@@ -4,14 +4,17 @@ A window partitioned by the key sends all rows of a key to one task. ``carry_las
 range-partitions the rows by (key, order), so a very large key is split into contiguous chunks
 across tasks; each chunk is scanned with a window of its own, and the value a chunk needs from
 earlier chunks of the same key travels through a table with a few rows per partition.
+``predecessors`` splits a key in the same way when rows appear one after another over time.
 """
 
 from __future__ import annotations
 
-from typing import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PID = "_chunk"
 
@@ -87,3 +90,104 @@ def carry_last(df: DataFrame, keys: list[str], order: list[str], items: dict[str
         *[(F.coalesce(scanned[f"_localsum_{n}"], F.lit(0))
            + F.coalesce(carries[f"_carrysum_{n}"], F.lit(0))).alias(n) for n in totals],
     )
+
+
+class Sequence:
+    """The rows of one key that are still right before later ones at some step, newest last.
+
+    A row hides older ones from the step at which it appears, so each row kept appears later than
+    the one before it.
+    """
+
+    def __init__(self, rows: Iterable[tuple[int, object]] = ()):
+        self.rows = list(rows)
+
+    def before(self, since: int, last: int) -> Iterator[tuple[int, int, object]]:
+        """First step, last step and value of each row right before one that appears at ``since``."""
+        for appeared, value in reversed(self.rows):
+            if appeared <= last:
+                yield max(appeared, since), last, value
+            if appeared <= since:
+                return
+            last = min(last, appeared - 1)
+
+    def add(self, since: int, value: object) -> None:
+        while self.rows and self.rows[-1][0] >= since:
+            self.rows.pop()
+        self.rows.append((since, value))
+
+
+def predecessors(df: DataFrame, keys: list[str], order: list[str], since: str, value: str,
+                 last_step: int, partitions: int,
+                 materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Adds ``before``: which earlier row is right before each row, step by step.
+
+    A row exists from step ``since`` on. At any step, the row right before another is the last one
+    that exists then, earlier in ``order`` and with the same ``keys``. It changes when a row in
+    between appears. ``before`` lists the ``value`` of each such row, with the ``first`` and
+    ``last`` step at which it is the one, from the row's own ``since`` up to ``last_step``; steps
+    without an earlier row are missing. Most rows have one entry, however many steps there are.
+
+    ``order`` must be total within a key, ascending with NULLs first. ``materialize`` must store the
+    range-partitioned rows reliably, as for ``carry_last``.
+    """
+    sort = [F.col(c).asc_nulls_first() for c in [*keys, *order]]
+    ranged = materialize(
+        df.repartitionByRange(partitions, *sort).sortWithinPartitions(*sort)
+        .withColumn("_key", F.struct(*keys)).withColumn(PID, F.spark_partition_id()))
+    field = ranged.schema[value]
+    row = T.StructType([T.StructField("since", T.IntegerType()), T.StructField("value", field.dataType)])
+    key_type = ranged.schema["_key"].dataType
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For a chunk: its first and last key, and what the last key leaves to later chunks."""
+        first = key = chunk = None
+        for batch in batches:
+            for chunk, now, step, item in zip(*(batch.column(c).to_pylist() for c in (PID, "_key", since, value))):
+                if now != key:
+                    first, key, seen = first or now, now, Sequence()
+                seen.add(step, item)
+        if key is not None:
+            rows = [{"since": a, "value": b} for a, b in seen.rows]
+            yield pa.RecordBatch.from_pylist(
+                [{"chunk": chunk, "first": first, "last": key, "rows": rows}], schema=ends_schema)
+
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    ends_type = T.StructType([
+        T.StructField("chunk", T.IntegerType()), T.StructField("first", key_type),
+        T.StructField("last", key_type), T.StructField("rows", T.ArrayType(row))])
+    ends_schema = to_arrow_schema(ends_type)
+    # At most a row per chunk and step reaches the driver.
+    carried, key, seen = {}, None, Sequence()
+    for chunk in ranged.select(PID, "_key", since, value).mapInArrow(ends, ends_type).orderBy("chunk").collect():
+        if chunk["first"] == key:
+            carried[chunk["chunk"]] = list(seen.rows)
+        if chunk["last"] != key:
+            key, seen = chunk["last"], Sequence()
+        for a, b in chunk["rows"]:
+            seen.add(a, b)
+
+    before_type = T.ArrayType(T.StructType([
+        T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType()),
+        T.StructField("value", field.dataType)]))
+    out_type = T.StructType([*df.schema.fields, T.StructField("before", before_type)])
+    before_arrow = to_arrow_schema(T.StructType([T.StructField("before", before_type)])).field(0).type
+
+    given = df.columns
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = seen = None
+        for batch in batches:
+            found = []
+            for chunk, now, step, item in zip(*(batch.column(c).to_pylist() for c in (PID, "_key", since, value))):
+                if now != key:
+                    seen = Sequence(carried.get(chunk, ()) if key is None else ())
+                    key = now
+                found.append([{"first": a, "last": b, "value": v} for a, b, v in seen.before(step, last_step)])
+                seen.add(step, item)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in given), pa.array(found, before_arrow)],
+                names=out_type.fieldNames())
+
+    return ranged.mapInArrow(scan, out_type)

@@ -11,9 +11,8 @@ function of the run dates, which this module computes in one pass:
   that holds the month already sees in full (a month is loaded only after it has ended). They
   are therefore the same in every run that can restate the row.
 * Renewal groups do change between runs: a sale sold later can start earlier and become the
-  preceding sale of an older one. For every run date, the preceding sale visible on that date is
-  found with one windowed ``last(..., ignorenulls)`` per run date, all evaluated over a single
-  sort of each member's sales.
+  preceding sale of an older one. One pass over each member's ordered sales lists, for every sale,
+  the sales that precede it in some run, with the runs in which they do: nearly always one.
 
 A row of month m keeps, per measure family, the value of the latest run (since the row was
 created) in which the family's group existed, or its initial value (0 for new rows) when none
@@ -34,7 +33,7 @@ from pyspark.sql import types as T
 from clubfunnel.config import DEFAULT_CONFIG, PPV, SEGMENTS, STD, FunnelConfig
 from clubfunnel.operators import measures, periods, staging
 from clubfunnel.operators.fact import conform_fact
-from clubfunnel.operators.sequences import carry_last
+from clubfunnel.operators.sequences import predecessors
 from clubfunnel.schemas import FACT_COLUMNS, MEASURES
 
 RUN_SCHEMA = T.StructType([
@@ -155,39 +154,42 @@ def renewal_runs(sales: DataFrame, todays: list[dt.date],
 
     One row per (segment, club_key, month_start): ``ren_exists[i]`` tells whether run i+1 has a
     renewal group there and ``ren_count[i]`` holds its count of distinct agreements. Run i's
-    preceding sale is the last earlier row already sold on run i's date; all run dates are
-    looked up in one pass of carry_last over the members' ordered sales.
+    preceding sale is the last earlier row already sold on run i's date. ``todays`` ascend.
     """
-    grace = cfg.renewal_grace_months
-    items = {
-        f"p{i}": F.when(F.col("sale_day") <= F.lit(today),
-                        F.struct(F.col("expiry").alias("e")))
-        for i, today in enumerate(todays)
-    }
-    looked = carry_last(sales, ["segment", "customer_key"], list(staging.SALE_ORDER), items,
-                        staging.partitions_of(sales), staging.checkpointed)
-    flags = []
-    for i, today in enumerate(todays):
-        prev_e = F.col(f"p{i}").getField("e")
-        flag = (F.col("sale_day") <= F.lit(today)) & prev_e.isNotNull() & (
-            F.col("sale_date") <= F.last_day(F.add_months(F.to_date(prev_e), grace))
-        )
-        flags.append(F.coalesce(flag, F.lit(False)).alias(f"r{i}"))
-    rows = looked.select(*measures.GROUP_KEY, "agreement_id", *flags)
     n = len(todays)
-    per_agreement = rows.groupBy(*measures.GROUP_KEY, "agreement_id").agg(
-        *[F.max(f"r{i}").alias(f"r{i}") for i in range(n)]
-    )
-    has_id = F.col("agreement_id").isNotNull()
-    per_group = per_agreement.groupBy(*measures.GROUP_KEY).agg(
-        *[F.max(f"r{i}").alias(f"e{i}") for i in range(n)],
-        *[F.sum((F.col(f"r{i}") & has_id).cast("long")).alias(f"c{i}") for i in range(n)],
-    )
-    return per_group.select(
-        *measures.GROUP_KEY,
-        F.array(*[F.col(f"e{i}") for i in range(n)]).alias("ren_exists"),
-        F.array(*[F.col(f"c{i}") for i in range(n)]).alias("ren_count"),
-    )
+    # The first run that sees the sale; sales after the last run never count.
+    since = F.size(F.filter(F.array(*map(F.lit, todays)), lambda today: today < F.col("sale_day"))) + 1
+    seen = sales.where(F.col("sale_day") <= F.lit(todays[-1])).withColumns({
+        "since": since, "expires": F.to_date("expiry")})
+    looked = predecessors(seen, ["segment", "customer_key"], list(staging.SALE_ORDER), "since",
+                          "expires", n, staging.partitions_of(sales), staging.checkpointed)
+    in_grace = F.filter("before", lambda b: F.col("sale_date") <= F.last_day(
+        F.add_months(b["value"], cfg.renewal_grace_months)))
+    spans = looked.select(*measures.GROUP_KEY, "agreement_id", F.explode(in_grace).alias("b"))
+    # An agreement counts once a run, so its spans are joined before runs are counted.
+    runs = F.flatten(F.collect_set(F.sequence("b.first", "b.last")))
+    agreements = spans.groupBy(*measures.GROUP_KEY, "agreement_id").agg(runs.alias("runs"))
+    changes = F.concat(
+        F.transform(F.array_except("runs", F.transform("runs", lambda i: i + 1)),
+                    lambda i: F.struct(i.alias("run"), F.lit(1).alias("by"))),
+        F.transform(F.array_except(F.transform("runs", lambda i: i + 1), F.col("runs")),
+                    lambda i: F.struct(i.alias("run"), F.lit(-1).alias("by"))),
+        F.array(F.struct(F.lit(1).alias("run"), F.lit(0).alias("by"))))
+    per_run = agreements.select(
+        *measures.GROUP_KEY, F.col("agreement_id").isNotNull().cast("int").alias("has_id"),
+        F.explode(changes).alias("c"),
+    ).groupBy(*measures.GROUP_KEY, "c.run").agg(
+        F.sum("c.by").alias("rows"), F.sum(F.col("c.by") * F.col("has_id")).alias("agreements"))
+    # From one change to the next, the counts stay.
+    by_run = Window.partitionBy(*measures.GROUP_KEY).orderBy("run")
+    steps = per_run.select(
+        *measures.GROUP_KEY, "run", (F.lead("run", 1, n + 1).over(by_run) - F.col("run")).alias("length"),
+        (F.sum("rows").over(by_run) > 0).alias("exists"), F.sum("agreements").over(by_run).alias("count"))
+    groups = steps.where(F.col("run") <= n).groupBy(*measures.GROUP_KEY).agg(
+        F.sort_array(F.collect_list(F.struct("run", "length", "exists", "count"))).alias("steps"))
+    return groups.select(*measures.GROUP_KEY, *[
+        F.flatten(F.transform("steps", lambda s: F.array_repeat(s[name], s["length"].cast("int")))).alias(f"ren_{name}")
+        for name in ("exists", "count")])
 
 
 def replay_groups(inputs, todays: list[dt.date], cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -1,11 +1,11 @@
-"""carry_last against a plain window, with one key holding most rows."""
+"""Look-backs against plain statements, with one key holding most rows."""
 
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clubfunnel.operators.sequences import carry_last
+from clubfunnel.operators.sequences import carry_last, predecessors
 
 
 def test_carry_last_matches_window(spark):
@@ -31,3 +31,23 @@ def test_carry_last_matches_window(spark):
     ranged = df.repartitionByRange(8, "k", "pos").select("k", F.spark_partition_id().alias("p"))
     hot_chunks = ranged.where("k = 1").select("p").distinct().count()
     assert hot_chunks > 1
+
+
+def test_predecessors_at_every_step(spark):
+    rng = random.Random(8)
+    # Made-up rows: key 1 holds most of them; later rows often appear earlier.
+    rows = [(1 if rng.random() < 0.6 else rng.choice([None, *range(2, 40)]), i, rng.randint(1, 12),
+             rng.choice([None, i])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k long, pos long, since int, v long").repartition(5)
+    out = predecessors(df, ["k"], ["pos"], "since", "v", 10, 8, lambda d: d.checkpoint(eager=True))
+    got = {r["pos"]: {i: b["value"] for b in r["before"] for i in range(b["first"], b["last"] + 1)}
+           for r in out.collect()}
+    for k, pos, since, _ in rows:
+        earlier = [r for r in rows[:pos] if r[0] == k]
+        want = {}
+        for step in range(since, 11):
+            there = [r for r in earlier if r[2] <= step]
+            if there:
+                want[step] = there[-1][3]
+        assert got[pos] == want
+    assert out.select(F.max(F.size("before"))).first()[0] <= 11
