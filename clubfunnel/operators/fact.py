@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubfunnel.config import DEFAULT_CONFIG, FunnelConfig, PPV, SEGMENTS, STD
 from clubfunnel.operators.measures import FAMILIES, fact_column
+from clubfunnel.operators.sequences import number_rows
+from clubfunnel.operators.staging import checkpointed, partitions_of
 from clubfunnel.schemas import FACT_COLUMNS, FACT_SCHEMA, MEASURES, VIEW_COLUMNS
 
 
@@ -33,17 +35,17 @@ def stamp_rows(new_rows: DataFrame, prior: DataFrame, today: dt.date,
     """Fact rows for new club-months: surrogate keys after the prior maximum, zero measures.
 
     The keys continue from the largest fact_key of ``prior`` (0 when it has none), numbered in
-    (month_start, club_key) order. The numbering window is unpartitioned on purpose: it sees
-    the rows of one load, one per eligible club. The prior maximum is a one-row aggregate,
-    joined without a shuffle.
+    (month_start, club_key) order. The prior maximum is a one-row aggregate, joined without a
+    shuffle.
     """
     max_key = prior.agg(F.coalesce(F.max("fact_key"), F.lit(0)).alias("max_key"))
-    order = Window.orderBy("month_start", "club_key")
+    numbered = number_rows(
+        new_rows.select("club_key", "club_number", "month_start", "month_end"),
+        ["month_start", "club_key"], "number", partitions_of(new_rows), checkpointed)
     return conform_fact(
-        new_rows.select("club_key", "club_number", "month_start", "month_end")
-        .join(F.broadcast(max_key), how="cross")
+        numbered.join(F.broadcast(max_key), how="cross")
         .select(
-            (F.col("max_key") + F.row_number().over(order)).alias("fact_key"),
+            (F.col("max_key") + F.col("number")).alias("fact_key"),
             "club_key", "club_number", "month_start", "month_end",
             *[F.lit(0).alias(m) for m in MEASURES],
             F.lit(today).cast("timestamp_ntz").alias("created_date"),

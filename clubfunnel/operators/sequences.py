@@ -92,6 +92,19 @@ def carry_last(df: DataFrame, keys: list[str], order: list[str], items: dict[str
     )
 
 
+def number_rows(df: DataFrame, order: list[str], name: str, partitions: int,
+                materialize: Callable[[DataFrame], DataFrame], keys: tuple[str, ...] = ()) -> DataFrame:
+    """Adds ``name``: 1, 2, 3, ... in ``order``, anew for each value of ``keys`` if there are any.
+
+    Rows are numbered within range partitions, after the row counts of the partitions before, so no
+    single task sees them all. ``order`` and ``materialize`` are as for ``carry_last``.
+    """
+    one = "_all"
+    counted = carry_last(df.withColumn(one, F.lit(0)), [one, *keys], order, {}, partitions, materialize,
+                         sums={name: F.lit(1)})
+    return counted.withColumn(name, F.col(name) + 1).drop(one)
+
+
 class Sequence:
     """The rows of one key that are still right before later ones at some step, newest last.
 

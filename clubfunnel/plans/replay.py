@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from clubfunnel.config import DEFAULT_CONFIG, PPV, SEGMENTS, STD, FunnelConfig
 from clubfunnel.operators import measures, periods, staging
 from clubfunnel.operators.fact import conform_fact
-from clubfunnel.operators.sequences import predecessors
+from clubfunnel.operators.sequences import number_rows, predecessors
 from clubfunnel.schemas import FACT_COLUMNS, MEASURES
 
 RUN_SCHEMA = T.StructType([
@@ -116,11 +116,11 @@ def row_lifetimes(spark: SparkSession, prior: DataFrame, club: DataFrame,
         [(i, b) for i, b in key_base.items()] or [(0, 0)],
         "run_idx int, key_base int",
     )
+    numbered = number_rows(_new_rows(club, targets, cfg), ["month_start", "club_key"], "number",
+                           staging.partitions_of(club), staging.checkpointed, keys=("run_idx",))
     new = (
-        _new_rows(club, targets, cfg)
-        .join(F.broadcast(bases), "run_idx")
-        .withColumn("fact_key", F.col("key_base") + F.row_number().over(
-            Window.partitionBy("run_idx").orderBy("month_start", "club_key")))
+        numbered.join(F.broadcast(bases), "run_idx")
+        .withColumn("fact_key", F.col("key_base") + F.col("number"))
         .select(
             F.col("fact_key").cast("int").alias("fact_key"), "club_key", "club_number",
             "month_start", "month_end",

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clubfunnel.operators.sequences import carry_last, predecessors
+from clubfunnel.operators.sequences import carry_last, number_rows, predecessors
 
 
 def test_carry_last_matches_window(spark):
@@ -51,3 +51,15 @@ def test_predecessors_at_every_step(spark):
                 want[step] = there[-1][3]
         assert got[pos] == want
     assert out.select(F.max(F.size("before"))).first()[0] <= 11
+
+
+def test_numbers_run_through_all_partitions(spark):
+    df = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("pos"), (F.col("id") % 3).alias("k"))
+    store = lambda d: d.checkpoint(eager=True)
+    out = number_rows(df, ["pos"], "n", 8, store)
+    assert sorted((r["n"], r["pos"]) for r in out.collect()) == [(i + 1, i) for i in range(1000)]
+    each = number_rows(df, ["pos"], "n", 8, store, keys=("k",)).collect()
+    for k in range(3):
+        mine = sorted((r["pos"], r["n"]) for r in each if r["k"] == k)
+        assert [n for _, n in mine] == [*range(1, len(mine) + 1)]
+    assert number_rows(df.limit(0), ["pos"], "n", 8, store).count() == 0
