@@ -20,7 +20,7 @@ from clubfunnel.plans.audit import run_audit as audit_rows
 from clubfunnel.plans.refresh import (
     MonthlyLoad, history_months, missing_months, refresh_fact, run_months,
 )
-from clubfunnel.sources import VersionedTable, warehouse_sources, work_root
+from clubfunnel.sources import VersionedTable, work_root
 from clubfunnel.schemas import RUN_LOG_SCHEMA
 
 VIEW_NAME = "funnel_view"
@@ -29,9 +29,14 @@ LOAD_WINDOW_END = dt.time(3, 0)
 
 
 def new_load(spark: SparkSession, source_path: str,
-             cfg: FunnelConfig = DEFAULT_CONFIG) -> MonthlyLoad:
-    """A monthly load over the tables in ``source_path`` with an empty fact store."""
-    return MonthlyLoad(spark, warehouse_sources(spark, source_path), work_root(spark), cfg)
+             cfg: FunnelConfig = DEFAULT_CONFIG, run_key: int = DEFAULT_RUN_KEY) -> MonthlyLoad:
+    """A monthly load over the tables in ``source_path`` with an empty fact store.
+
+    If the tables cannot be opened, the error is logged under ``run_key`` and raised.
+    """
+    load = MonthlyLoad(spark, source_path, work_root(spark), cfg)
+    load.open(run_key)
+    return load
 
 
 def build_history(load: MonthlyLoad, until: dt.date, exclude: tuple[dt.date, ...] = (),
@@ -69,7 +74,7 @@ def funnel_refresh(spark: SparkSession, source_path: str, today: dt.date = DEFAU
                    run_key: int = DEFAULT_RUN_KEY,
                    cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """The monthly load on ``today`` over the history of all earlier months."""
-    load = new_load(spark, source_path, cfg)
+    load = new_load(spark, source_path, cfg, run_key)
     try:
         history_before(load, today, cfg)
         return load.run(today, run_key)
@@ -84,7 +89,7 @@ def funnel_deploy_and_load(spark: SparkSession, source_path: str,
 
     History is lost and only the target month is restored.
     """
-    load = new_load(spark, source_path, cfg)
+    load = new_load(spark, source_path, cfg, run_key)
     try:
         load.reset()
         fact_ops.funnel_view(load.served_fact(), VIEW_NAME)
@@ -110,7 +115,7 @@ def replace_month(spark: SparkSession, source_path: str, today: dt.date = DEFAUL
                   run_key: int = DEFAULT_RUN_KEY,
                   cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Reseed the target month of a fully built history: its rows replaced by zero rows."""
-    load = new_load(spark, source_path, cfg)
+    load = new_load(spark, source_path, cfg, run_key)
     try:
         prior = build_history(load, today, cfg=cfg)
         target = periods.target_month(load.sources.date_detail, today, cfg)
@@ -126,7 +131,7 @@ def stamp_rows(spark: SparkSession, source_path: str, today: dt.date = DEFAULT_T
                run_key: int = DEFAULT_RUN_KEY,
                cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """The target month's new fact rows, keyed after the history before ``today``."""
-    load = new_load(spark, source_path, cfg)
+    load = new_load(spark, source_path, cfg, run_key)
     try:
         prior = history_before(load, today, cfg)
         target = periods.target_month(load.sources.date_detail, today, cfg)
@@ -142,7 +147,7 @@ def restatement_diff(spark: SparkSession, source_path: str, today: dt.date = DEF
                      run_key: int = DEFAULT_RUN_KEY,
                      cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every measure value that the load on ``today`` changed in the history before it."""
-    load = new_load(spark, source_path, cfg)
+    load = new_load(spark, source_path, cfg, run_key)
     try:
         before = history_before(load, today, cfg)
         after = load.run(today, run_key)
@@ -166,7 +171,7 @@ def run_audit(spark: SparkSession, source_path: str, today: dt.date = DEFAULT_TO
     The run closed is the one with the largest run_key in task_run; the updated log is
     published as a new version of the job's run log and returned.
     """
-    load = new_load(spark, source_path, cfg)
+    load = new_load(spark, source_path, cfg, run_key)
     try:
         history_before(load, today, cfg)
         fact = load.run(today, run_key)

@@ -23,7 +23,7 @@ from clubfunnel.operators import measures, periods, staging
 from clubfunnel.plans import replay
 from clubfunnel.plans.audit import error_record, run_audit
 from clubfunnel.schemas import ERROR_LOG_SCHEMA, FACT_SCHEMA, RUN_LOG_SCHEMA
-from clubfunnel.sources import AppendTable, Sources, VersionedTable
+from clubfunnel.sources import AppendTable, Sources, VersionedTable, read_table, warehouse_sources
 
 
 class FactIntegrityError(RuntimeError):
@@ -127,16 +127,18 @@ def refresh_fact(inputs: FunnelInputs, prior: DataFrame, today: dt.date, run_key
 class MonthlyLoad:
     """Runs monthly loads against one fact store, run log and error log.
 
+    ``sources`` are the warehouse tables, or the folder that holds them. A folder is opened by the
+    first run that needs it, so a missing or retyped column is logged as that run's failure.
     ``fact`` and ``run_log`` are versioned tables; the run log starts as a copy of the
     warehouse's task_run table. Every run publishes one fact version or none. A chain of runs
     is computed as one plan (see ``replay``) whenever that reproduces the runs one by one, and
     falls back to running them in sequence otherwise.
     """
 
-    def __init__(self, spark: SparkSession, sources: Sources, root: str,
+    def __init__(self, spark: SparkSession, sources: Sources | str, root: str,
                  cfg: FunnelConfig = DEFAULT_CONFIG, inputs: FunnelInputs | None = None):
         self.spark = spark
-        self.sources = sources
+        self._sources = sources
         self.cfg = cfg
         self.root = root.rstrip("/")
         self.fact = VersionedTable(spark, f"{self.root}/fact", FACT_SCHEMA)
@@ -146,6 +148,20 @@ class MonthlyLoad:
         self._fact_version = self.fact.latest_version()
         self._log_version = self.run_log.latest_version()
 
+    @property
+    def sources(self) -> Sources:
+        if isinstance(self._sources, str):
+            self._sources = warehouse_sources(self.spark, self._sources)
+        return self._sources
+
+    def open(self, run_key: int, end_time: dt.datetime | None = None) -> None:
+        """Open the sources ahead of a run; if that fails, the run is logged as failed."""
+        try:
+            self.sources
+        except Exception as exc:
+            self.fail_run(run_key, exc, end_time)
+            raise
+
     @property
     def inputs(self) -> FunnelInputs:
         if self._inputs is None:
@@ -162,7 +178,9 @@ class MonthlyLoad:
 
     def current_run_log(self) -> DataFrame:
         if self._log_version is None:
-            return self.sources.task_run
+            if isinstance(self._sources, str):
+                return read_table(self.spark, self._sources, "task_run")
+            return self._sources.task_run
         return self.run_log.read(self._log_version)
 
     def publish_fact(self, df: DataFrame, run_key: int | None,

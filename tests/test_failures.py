@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from clubfunnel.plans.refresh import MonthlyLoad
 from clubfunnel.sources import work_root
@@ -32,6 +33,28 @@ def test_failing_step_is_logged(spark, step):
     assert closed["error_message"].endswith("|" + "x" * 5000)
 
 
+@pytest.mark.parametrize("table,change", [
+    ("agreement", lambda df: df.drop("renew_type")),
+    ("attendance", lambda df: df.withColumn("load_ts", F.col("load_ts").cast("string"))),
+    ("club", None)])
+def test_failing_to_open_sources_is_logged(spark, tmp_path, table, change):
+    for name, df in build_sources(spark).items():
+        if name == table:
+            if change is None:
+                continue
+            df = change(df)
+        df.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    load = MonthlyLoad(spark, str(tmp_path), work_root(spark))
+    with pytest.raises(Exception, match=table):
+        load.run(TODAY, 77)
+    logged = load.error_log.read().collect()
+    assert len(logged) == 1 and logged[0]["error_message"].startswith("For LogTaskControlFlowKey: 77 - ")
+    assert load.current_run_log().where("run_key = 77").first()["load_status"] == "Procedure Failed"
+    with pytest.raises(Exception, match=table):
+        load.open(77)
+    assert load.error_log.read().count() == 2
+
+
 def test_replayed_batch_changes_nothing(spark):
     schema = spark.range(0).schema
     path = work_root(spark)
