@@ -33,8 +33,8 @@ _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _PARTS = re.compile(
     rf" ?[{_LATIN}]+(?![^\x00-@\[-`{{-\x7f])| ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+| +")
-KEPT_STATES = 250_000
 KEPT_PARTS = 450_000
+LONGEST_KEPT = 40  # characters
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -52,8 +52,8 @@ class Transducer:
     numbered, too; a move is a state's number and a byte.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], kept_states: int = 250_000):
+        self.ranks, self.kept_states = ranks, kept_states
         self.tokens = {rank: token for token, rank in ranks.items()}
         # For each beginning of a token and a next byte, the longer beginning; and the beginnings
         # that are tokens, or begin longer ones.
@@ -66,9 +66,6 @@ class Transducer:
             self.whole[at] = token
         self.begins = {step >> 8 for step in self.longer}
         self.halves = lru_cache(None)(self._halves)
-        self._reset()
-
-    def _reset(self) -> None:
         start = (0, None, ())
         self.states, self.numbers = [start], {start: 0}
         self.next: dict[int, int] = {}
@@ -108,9 +105,9 @@ class Transducer:
             else:
                 until_right, right = right_rank, self.halves(right)[0]
 
-    def _move(self, move: int) -> int:
-        """The state that a move leads to; notes the ids that become certain by it."""
-        byte, state = move & 255, iter(self.states[move >> 8])
+    def _step(self, state: tuple, byte: int) -> tuple[tuple, bytes]:
+        """The state that a byte leads to, and the ids that become certain by it."""
+        state = iter(state)
         places, paths, last = [], [], None
         for since, before, ids in zip(state, state, state):
             at = self.longer.get(since << 8 | byte)
@@ -129,42 +126,56 @@ class Transducer:
                 break
             n += 1
         if n:
-            self.sure[move] = array("i", path[:n]).tobytes()
             places[2::3] = [ids[n:] for ids in places[2::3]]
-        state = tuple(places)
-        number = self.numbers.setdefault(state, len(self.states))
-        if number == len(self.states):
-            self.states.append(state)
-        self.next[move] = number
-        return number
+        return tuple(places), array("i", path[:n]).tobytes()
 
     def encode(self, piece: bytes) -> bytes:
         """The ids of a piece as the bytes of 32-bit numbers."""
         if piece in self.ranks:
             return array("i", [self.ranks[piece]]).tobytes()
-        if len(self.states) > KEPT_STATES:
-            self._reset()
-        state, out, known, sure = 0, [], self.next.get, self.sure.get
+        number, state, out, known, sure = 0, None, [], self.next.get, self.sure.get
         for byte in piece:
-            move = state << 8 | byte
-            state = known(move) or self._move(move)
-            out.append(sure(move, b""))
-        out.append(array("i", self.states[state][-1]).tobytes())
+            move = None
+            if number is not None:
+                move = number << 8 | byte
+                after = known(move)
+                if after is not None:
+                    number = after
+                    out.append(sure(move, b""))
+                    continue
+                state = self.states[number]
+            state, ids = self._step(state, byte)
+            out.append(ids)
+            number = self.numbers.get(state)
+            if len(self.states) < self.kept_states:
+                if number is None:
+                    number = self.numbers[state] = len(self.states)
+                    self.states.append(state)
+                if move is not None:
+                    self.next[move] = number
+                    if ids:
+                        self.sure[move] = ids
+        out.append(array("i", (state if number is None else self.states[number])[-1]).tobytes())
         return b"".join(out)
 
 
 class Codec:
-    """Ids of texts and back. Ids travel as the bytes of 32-bit numbers."""
+    """Ids of texts and back. Ids travel as the bytes of 32-bit numbers.
+
+    The ids of up to ``kept_parts`` parts of text are remembered, and half as many states. Parts that
+    come first stay, as common words come early; long ones are not kept.
+    """
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.transducer = Transducer(ranks)
+    def __init__(self, ranks: dict[bytes, int], kept_parts: int = KEPT_PARTS):
+        self.transducer = Transducer(ranks, kept_parts // 2)
+        self.kept_parts = kept_parts
         self.known: dict[str, bytes] = {}
 
     def _part(self, part: str) -> bytes:
         pieces = [part] if part.isspace() else _PIECES.findall(part)
-        if len(self.known) >= KEPT_PARTS:
-            self.known.clear()
-        self.known[part] = found = b"".join([self.transducer.encode(p.encode()) for p in pieces])
+        found = b"".join([self.transducer.encode(p.encode()) for p in pieces])
+        if len(self.known) < self.kept_parts and len(part) <= LONGEST_KEPT:
+            self.known[part] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
@@ -181,25 +192,27 @@ class Codec:
         yield decoder.decode(b"", final=True)
 
 
-_CODECS: dict[str, Codec] = {}
+_CODECS: dict[tuple[str, int], Codec] = {}
 
 
-def _codec(path: str) -> Codec:
+def _codec(path: str, kept_parts: int = KEPT_PARTS) -> Codec:
     """One codec per Python process and rank file, so that tasks share what it has learnt."""
-    if path not in _CODECS:
-        _CODECS[path] = Codec(read_ranks(path))
-    return _CODECS[path]
+    if (path, kept_parts) not in _CODECS:
+        _CODECS[path, kept_parts] = Codec(read_ranks(path), kept_parts)
+    return _CODECS[path, kept_parts]
 
 
-def encode_texts(docs: DataFrame, ranks_file: str, text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_file: str, text_col: str = "text",
+                 kept_parts: int = KEPT_PARTS) -> DataFrame:
     """``docs`` with ``ids``, the token ids of the whole text; a null or empty text has none.
 
     ``ranks_file`` must be readable on every executor. Special tokens are ordinary text. A
-    column named ``ids`` is replaced.
+    column named ``ids`` is replaced. ``kept_parts`` bounds what each Python process remembers, about
+    half a kilobyte each; fewer parts take more time.
     """
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        codec = _codec(ranks_file)
+        codec = _codec(ranks_file, kept_parts)
         found = [codec.encode(t.as_py()) for t in texts]
         offsets = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(

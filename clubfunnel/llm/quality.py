@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubfunnel.llm.texts import SPACES, bind, free_name, words
+from clubfunnel.llm.texts import SPACES, bind, free_name, stored, words
 
 RUN = 5  # words in a window that counts as repeated when found twice
 
@@ -66,9 +66,8 @@ def host_rates(judged: DataFrame, host_col: str, failed_col: str) -> DataFrame:
     all hosts, weighted by their documents and less the scatter that small counts have anyway. A
     host with few documents stays near the mean, one with many near its own rate.
     """
-    hosts = judged.groupBy(F.col(host_col).alias("host")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col(failed_col).cast("long")).alias("failed"),
-    ).checkpoint()
+    hosts = stored(judged.groupBy(F.col(host_col).alias("host")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col(failed_col).cast("long")).alias("failed")), "hosts")
     all_ = hosts.agg(
         F.sum("n").alias("n"), F.sum("failed").alias("failed"), F.count(F.lit(1)).alias("hosts"),
         F.sum(F.col("failed") * F.col("failed") / F.col("n")).alias("squares"),
