@@ -16,7 +16,9 @@ from clubfunnel.llm.texts import stored
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are too short or repeat themselves, and those of bad sources."""
-    return quality.add_verdicts(queries.measured(docs)).where("kept").select(*docs.columns)
+    # Texts are measured once, for their source's record and for their own.
+    judged = stored(queries.measured(docs).drop("measures_"), "judged")
+    return quality.add_verdicts(judged).where("kept").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +41,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document's text."""
-    return bpe.encode_texts(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken")).select("doc_id", "ids")
+    # Idle Python processes keep their memory, which the next run's first stages need.
+    return bpe.encode_texts(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken"), kept_parts=100_000).select(
+        "doc_id", "ids")
 
 
 STAGES = [
