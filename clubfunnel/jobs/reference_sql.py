@@ -468,3 +468,60 @@ WHERE p.event_type_key = 8 AND p.club_key IS NOT NULL
   AND greatest(a.load_ts, p.load_ts) < CAST(p.start_ts AS DATE) + INTERVAL 10 DAY
 GROUP BY ALL
 """
+
+# Every day of every agreement, counted per member: periods are runs of days with two or more.
+OVERLAPPING_AGREEMENTS = _with("""
+, days AS (
+  SELECT DISTINCT customer_key, agreement_id,
+    unnest(generate_series(CAST(start_date AS DATE), CAST(expiry AS DATE), INTERVAL 1 DAY))::DATE AS day
+  FROM sales WHERE CAST(start_date AS DATE) <= CAST(expiry AS DATE)
+),
+busy AS (
+  SELECT customer_key, day, day - CAST(row_number() OVER (PARTITION BY customer_key ORDER BY day) AS INT) AS period
+  FROM days GROUP BY customer_key, day HAVING count(*) >= 2
+),
+paid AS (SELECT DISTINCT invoice_key, agreement_id, amount, CAST(response_ts AS DATE) AS day
+         FROM pt_invoice WHERE invoice_status = 1),
+amounts AS (
+  SELECT b.customer_key, b.period, sum(p.amount) AS amount
+  FROM busy b JOIN days d USING (customer_key, day) JOIN paid p ON p.agreement_id = d.agreement_id AND p.day = d.day
+  GROUP BY ALL
+)
+SELECT b.customer_key, min(b.day) AS first_day, max(b.day) AS last_day, count(DISTINCT b.day)::INT AS days,
+  count(DISTINCT d.agreement_id) AS agreements, CAST(coalesce(any_value(a.amount), 0) AS DECIMAL(28, 2)) AS paid_amount
+FROM busy b JOIN days d USING (customer_key, day)
+LEFT JOIN amounts a ON a.customer_key = b.customer_key AND a.period = b.period
+GROUP BY b.customer_key, b.period
+""")
+
+TRAINING_SURVIVAL = _with("""
+, terms AS (
+  SELECT segment, customer_key, sale_date, CAST(expiry AS DATE) AS ends,
+    last_day(CAST(expiry AS DATE) + INTERVAL 2 MONTH) AS until
+  FROM sales WHERE expiry IS NOT NULL
+),
+ended AS (
+  SELECT segment, customer_key, min(ends) AS ends, min(until) AS until
+  FROM terms t WHERE NOT EXISTS (
+    SELECT 1 FROM terms o WHERE o.segment = t.segment AND o.customer_key = t.customer_key
+      AND o.sale_date <= t.until AND o.ends > t.ends)
+  GROUP BY ALL
+),
+members AS (
+  SELECT segment, until < DATE '2025-01-10' AS lapsed,
+    greatest(0, date_diff('month', (SELECT min(sale_date) FROM terms t WHERE t.segment = e.segment
+                                    AND t.customer_key = e.customer_key),
+      CASE WHEN until < DATE '2025-01-10' THEN ends ELSE least(ends, DATE '2025-01-10') END)) AS months
+  FROM ended e
+),
+every AS (SELECT segment, unnest(generate_series(0, max(months))) AS months FROM members GROUP BY segment),
+counted AS (
+  SELECT e.segment, e.months, count(*) FILTER (WHERE m.months >= e.months) AS at_risk,
+    count(*) FILTER (WHERE m.months = e.months AND lapsed) AS lapsed,
+    count(*) FILTER (WHERE m.months = e.months AND NOT lapsed) AS unfinished
+  FROM every e JOIN members m USING (segment) GROUP BY ALL
+)
+SELECT segment, months::INT AS months, at_risk, lapsed, unfinished,
+  (SELECT product(1 - o.lapsed / o.at_risk) FROM counted o WHERE o.segment = c.segment AND o.months <= c.months) AS share
+FROM counted c
+""")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clubfunnel.config import DEFAULT_CONFIG, DEFAULT_TODAY, FunnelConfig
-from clubfunnel.operators import measures, periods, reports, staging
+from clubfunnel.operators import measures, memberships, periods, reports, staging
 from clubfunnel.plans.refresh import funnel_measures, stage_inputs
 from clubfunnel.sources import warehouse_sources
 
@@ -172,3 +172,18 @@ def consultation_reconciliation(spark: SparkSession, source_path: str,
     return reports.consultation_reconciliation(
         src.appointment, src.attendance, staging.member_segments(src.gym_member, cfg), src.club,
         src.date_detail, periods.month_spine(src.date_detail, src.club, today, cfg=cfg), cfg)
+
+
+def overlapping_agreements(spark: SparkSession, source_path: str, today: dt.date = DEFAULT_TODAY,
+                           cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Periods in which members pay for two or more training agreements at once."""
+    src = warehouse_sources(spark, source_path)
+    sales = staging.sales_as_of(stage_inputs(src, cfg).sales, today)
+    return memberships.overlapping_agreements(sales, src.pt_invoice)
+
+
+def training_survival(spark: SparkSession, source_path: str, today: dt.date = DEFAULT_TODAY,
+                      cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The share of members still in training by months since their first sale."""
+    src = warehouse_sources(spark, source_path)
+    return memberships.training_survival(staging.sales_as_of(stage_inputs(src, cfg).sales, today), today, cfg)
