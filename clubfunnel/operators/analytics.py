@@ -52,11 +52,12 @@ def invoice_amount_quantiles(pt_invoice: DataFrame,
     """Approximate median and 90th percentile of paid payment amounts per club.
 
     percentile_approx returns amounts of the club's own rows; its accuracy parameter bounds the
-    rank error by n / 10000.
+    rank error by n / 10000. Copies of an invoice count once; they are told by its key, so the long
+    response texts are not shuffled.
     """
-    paid = pt_invoice.distinct().where(
+    paid = pt_invoice.where(
         (norm_text("invoice_type") == F.lit("payment"))
-        & (F.col("invoice_status") == cfg.paid_status))
+        & (F.col("invoice_status") == cfg.paid_status)).select("invoice_key", "club_key", "amount").distinct()
     return paid.groupBy("club_key").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("amount", 0.5, 10000).alias("p50"),

@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+import re
 
 from clubfunnel.jobs import funnel, staging
+from clubfunnel.operators import quality
 from clubfunnel.plans.refresh import MonthlyLoad
 from clubfunnel.plans.replay import Run
 from clubfunnel.schemas import FACT_COLUMNS
@@ -41,3 +43,10 @@ def test_replay_matches_sequential_on_warehouse_tables(spark):
         a = sorted(tuple(r) for r in chained.fact.read(v).select(*FACT_COLUMNS).collect())
         b = sorted(tuple(r) for r in one_by_one.fact.read(v).select(*FACT_COLUMNS).collect())
         assert a == b, f"version {v}"
+
+
+def test_reference_checks_read_each_table_once(spark, sf001):
+    src = warehouse_sources(spark, sf001)
+    for report in (quality.reference_integrity(src), quality.duplicate_rows_report(src)):
+        scans = re.findall(r"FileScan parquet .*?/([a-z_]+)\.parquet", plan_text(report))
+        assert len(scans) == len(set(scans)) > 0
