@@ -4,6 +4,10 @@ Each document gets a rate between 0 and a largest number of copies. Among all ra
 every source's target, entropy balancing picks those closest to one copy each: their odds are an
 exponential function of the document's size. One number per source, its tilt, fixes them all; it
 is found by Newton steps on sums over documents, for all sources in parallel.
+
+Rates become whole copies at random, which evens out among many documents but not for a text that
+makes up much of its source. The few such texts are rounded first, one after another, and the
+others are then balanced for what is left of the target.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from clubfunnel.llm.texts import bind, free_name, stored, word_count
 STEPS = 60      # of Newton's method; each source needs fewer
 BINS = 64       # size classes per doubling of the size, of which a source has some hundreds at most
 ROUNDINGS = 64  # random roundings of all rates to try
+LARGE = 1 / 200  # share of its source from which on a document is rounded by itself
 
 
 def capped_targets(sources: DataFrame, total_share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -59,7 +64,7 @@ def solve_tilts(rows: DataFrame, targets: DataFrame, most: float) -> DataFrame:
         "place", F.floor(F.log2("size") * BINS).alias("bin")).agg(
         F.sum("size").alias("words"), F.avg("size").alias("size"))
     sources = bins.groupBy("place").agg(
-        F.collect_list(F.struct("size", "words")).alias("bins"),
+        F.sort_array(F.collect_list(F.struct("size", "words"))).alias("bins"),
         (F.sum("words") / F.sum(F.col("words") / F.col("size"))).alias("scale"))
     target, scale = F.col("target"), F.col("scale")
 
@@ -80,16 +85,48 @@ def solve_tilts(rows: DataFrame, targets: DataFrame, most: float) -> DataFrame:
         "tilt", F.when(partial, solved)).drop("bins")
 
 
-def _copies(size: Column, key: Column, rounding: Column, most: float) -> Column:
+def _copies(size: Column, key: Column, rounding: Column, most: float, plan: str = "") -> Column:
     """The rate rounded up or down, at random by the document's key and the rounding's number.
 
-    Sources without a tilt give all they can, or nothing.
+    Sources without a tilt give all they can, or nothing. ``plan`` stands before the columns' names.
     """
-    all_or_none = F.when(F.col("target") > 0, most).otherwise(0.0)
-    rate = F.coalesce(_tilted(size, F.col("tilt"), F.col("scale"), most), all_or_none)
+    target, tilt, scale = (F.col(plan + name) for name in ("target", "tilt", "scale"))
+    rate = F.coalesce(_tilted(size, tilt, scale, most), F.when(target > 0, most).otherwise(0.0))
     return F.floor(rate + F.pmod(F.xxhash64(key, rounding), F.lit(1 << 32)) / float(1 << 32))
 
 
+def fix_large(rows: DataFrame, tilts: DataFrame, most: float) -> DataFrame:
+    """What large documents leave to the others: each source's ``target`` and ``source_size`` for them.
+
+    ``fixed`` lists the large documents' keys and copies. From the largest on, each is rounded to the
+    nearest number of copies after adding what the ones before it were rounded off. There are less
+    than 1 / ``LARGE`` of them in a source.
+    """
+    rate = F.coalesce(_tilted(F.col("size"), F.col("tilt"), F.col("scale"), most),
+                      F.when(F.col("target") > 0, most).otherwise(0.0))
+    large = rows.join(tilts, "place").where(F.col("size") > F.col("source_size") * LARGE).select(
+        "place", "key", "size", rate.alias("rate")).groupBy("place", "key", "size", "rate").agg(
+        (F.count(F.lit(1)) * F.col("size")).alias("words"))
+
+    def add(done: Column, doc: Column) -> Column:
+        wanted = doc["rate"] + done["left"] / doc["words"]
+        return bind(F.greatest(F.lit(0.0), F.least(F.lit(most), F.round(wanted))), lambda copies: F.struct(
+            ((wanted - copies) * doc["words"]).alias("left"),
+            (done["taken"] + copies * doc["words"]).alias("taken"),
+            F.concat(done["fixed"], F.array(F.struct(doc["key"].alias("key"), copies.alias("copies")))).alias("fixed")))
+
+    none = F.array().cast("array<struct<key:bigint,copies:double>>")
+    start = F.struct(F.lit(0.0).alias("left"), F.lit(0.0).alias("taken"), none.alias("fixed"))
+    docs = F.sort_array(F.collect_list(F.struct("words", "key", "rate")), asc=False)
+    done = large.groupBy("place").agg(docs.alias("docs"), F.sum("words").alias("words")).select(
+        "place", "words", F.aggregate("docs", start, add).alias("done"))
+    rest = F.col("source_size") - F.coalesce("words", F.lit(0))
+    return tilts.drop("tilt", "scale").join(done, "place", "left").select(
+        "place", "source", F.greatest(F.lit(0.0), F.least(
+            rest * most, F.col("target") - F.coalesce("done.taken", F.lit(0.0)))).alias("target"),
+        rest.alias("source_size"), F.coalesce("done.fixed", none).alias("fixed"))
+
+
 def best_roundings(rows: DataFrame, tilts: DataFrame, most: float) -> DataFrame:
     """``tilts`` with the number of the ``rounding`` that brings each source nearest its target."""
     words = [F.sum(F.col("size") * _copies(F.col("size"), F.col("key"), F.lit(i), most)).alias(f"words{i}")
@@ -120,11 +157,22 @@ def mix_sources(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id",
         numbered, F.col("name").eqNullSafe(F.col("source"))).select("place", "key", "size"),
         "mix-sizes")
     tilts = stored(solve_tilts(small, numbered, float(most)), "mix-tilts")
-    plan = stored(best_roundings(small, tilts, float(most)), "mix-plan").withColumnRenamed(
-        "source", "mixed_source").drop("place")
+    rest = stored(fix_large(small, tilts, float(most)), "mix-rest")
+    others = small.join(rest.select("place", "fixed"), "place").where(
+        ~F.exists("fixed", lambda f: f["key"] == F.col("key"))).select("place", "key", "size")
+    tilts = stored(solve_tilts(others, rest, float(most)), "mix-rest-tilts")
+    best = best_roundings(others, tilts, float(most)).select("place", "rounding")
+    given = numbered.select("place", "source_size", F.col("target").alias("whole_target"))
+    name = free_name(docs, "plan_")
+    plan = stored(tilts.drop("source_size").join(best, "place", "left").join(given, "place"), "mix-plan").select(
+        F.struct("*").alias(name))
     keep = [f"`{c}`" for c in docs.columns
             if c.lower() not in ("size", "source_size", "target", "copies")]
-    out = sized.select(*keep, "size", key).join(
-        plan, F.col(source_col).eqNullSafe(F.col("mixed_source")))
-    copies = _copies(F.col("size"), F.col(key), F.col("rounding"), float(most))
-    return out.select(*keep, "size", "source_size", "target", copies.alias("copies"))
+    out = sized.select(*keep, F.col(source_col).alias(free_name(docs, "name_")), "size", key).join(
+        plan, F.col(free_name(docs, "name_")).eqNullSafe(F.col(f"{name}.source")))
+    fixed = F.filter(f"{name}.fixed", lambda f: f["key"] == F.col(key))
+    copies = _copies(F.col("size"), F.col(key), F.coalesce(f"{name}.rounding", F.lit(0)), float(most), f"{name}.")
+    return out.select(
+        *keep, "size", F.col(f"{name}.source_size").alias("source_size"),
+        F.col(f"{name}.whole_target").alias("target"),
+        F.coalesce(F.get(fixed, F.lit(0))["copies"].cast("long"), copies).alias("copies"))

@@ -159,7 +159,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     exactly is a second occurrence of all its windows. Ids may be null or repeated. A column named
     ``kept`` is replaced.
     """
-    key_id, version, spans = (free_name(docs, n) for n in ("id_", "version_", "spans_"))
+    key_id, version, spans, gone_id, gone_version = (
+        free_name(docs, n) for n in ("id_", "version_", "spans_", "gone_id_", "gone_version_"))
     text, given = F.col(text_col), F.col(id_col)
     number = given if isinstance(docs.schema[id_col].dataType, T.LongType) else F.when(
         given.isNotNull(), F.xxhash64(given))
@@ -173,23 +174,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         marks = stored(marks, "repeats")
         open_texts = marks.where(F.size("spans") > 0).select(
             F.col("id").alias("open_id"), F.col("version").alias("open_version"), "spans")
-        again = keyed.join(
+        again = texts.join(
             open_texts.hint("shuffle_hash"),
-            (F.col(key_id) == F.col("open_id")) & (F.col(version) == F.col("open_version")))
-        again = again.select(F.col("open_id").alias("id"), F.col("open_version").alias("version"),
-                             text.alias("text"), "spans")
+            (F.col("id") == F.col("open_id")) & (F.col("version") == F.col("open_version"))).select(
+            "id", "version", "text", "spans")
         marks = marks.select("id", "version", "sure", F.array().cast(SPANS).alias("spans")).union(
             _repeated(_rows(again, length, window)).select("id", "version", "sure", "spans"))
         marks = marks.groupBy("id", "version").agg(
             F.flatten(F.collect_list("sure")).alias("sure"),
             F.flatten(F.collect_list("spans")).alias("spans"))
     gone = marks.where(F.size("sure") > 0).select(
-        F.col("id").alias("gone_id"), F.col("version").alias("gone_version"),
+        F.col("id").alias(gone_id), F.col("version").alias(gone_version),
         F.col("sure").alias(spans))
     cut = _cut(window)
     joined = keyed.join(
         gone.hint("shuffle_hash"),
-        (F.col(key_id) == F.col("gone_id")) & (F.col(version) == F.col("gone_version")), "left")
+        (F.col(key_id) == F.col(gone_id)) & (F.col(version) == F.col(gone_version)), "left")
     touched = F.col(spans).isNotNull()
     shorter = cut(F.when(touched, text), F.coalesce(spans, F.array().cast(SPANS)))
     return joined.withColumn("kept", F.when(touched, shorter).otherwise(text)).select(

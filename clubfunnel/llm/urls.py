@@ -67,11 +67,10 @@ def apply_rules(pages: DataFrame, rules: DataFrame, url_col: str = "url",
         F.col("digest") == F.col("rule_digest"))
     rank = F.struct(F.length("rule"), "host_chars", F.col("verdict") == "block")
     best = found.groupBy("host", "path").agg(
-        F.max_by(F.struct("rule", "verdict"), rank).alias("best")).select(
-        F.col("host").alias("best_host"), F.col("path").alias("best_path"), "best")
+        F.max_by(F.struct("rule", "verdict"), rank).alias("best"))
     name = free_name(judged, "best_")
-    best = best.withColumnRenamed("best", name)
-    out = judged.join(best, (F.col("host") == F.col("best_host")) & (F.col("path") == F.col("best_path")),
+    best = best.select(F.struct("host", "path", "best.*").alias(name))
+    out = judged.join(best, (F.col("host") == F.col(f"{name}.host")) & (F.col("path") == F.col(f"{name}.path")),
                       "left")
     keep = [f"`{c}`" for c in judged.columns if c.lower() not in ("rule", "verdict")]
     return out.select(*keep, F.col(f"{name}.rule").alias("rule"),

@@ -17,6 +17,9 @@ from clubfunnel.sources import work_root
 from tests.llm import brute
 
 DOCS = "doc_id long, text string, source string, kept string, size string, best_ string, id string"
+# Names that the operators use within their plans.
+INNER = ["gone_id", "open_id", "gone_id_", "scale", "tilt", "rounding", "mixed_source", "place", "fixed", "plan_", "name_",
+         "best_host", "best_path", "best_", "spans_", "version", "spans"]
 
 
 def sample(seed=1):
@@ -127,6 +130,28 @@ def test_mix(spark):
     assert sorted(map(str, out)) == sorted(map(str, mixing.mix_sources(docs.repartition(5), targets).collect()))
 
 
+def test_mix_of_a_source_with_one_very_long_text(spark):
+    rows = [(0, "w " * 100_000, "a")] + [(i, "w " * 300, "a") for i in range(1, 1001)] + [(2000, "w " * 50, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = spark.createDataFrame([("a", 400_000, 440_000.0), ("b", 50, 60.0)],
+                                    "source string, source_size long, target double")
+    out = mixing.mix_sources(docs, targets).collect()
+    taken = {s: sum(r["size"] * r["copies"] for r in out if r["source"] == s) for s in "ab"}
+    assert taken["a"] == pytest.approx(440_000, rel=0.01) and taken["b"] == 50
+    assert all(0 <= r["copies"] <= 2 for r in out)
+
+
+def test_columns_named_like_inner_ones(spark):
+    words = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, words, "a", "http://a.com/x"), (2, words, "a", None)],
+                                 "doc_id long, text string, source string, url string").select(
+        "*", *[F.lit(7).alias(c) for c in INNER])
+    targets = spark.createDataFrame([("a", 120, 120.0)], "source string, source_size long, target double")
+    rules = spark.createDataFrame([("com", "/", "block")], "host string, path string, verdict string")
+    for out in (repeats.remove_repeats(docs), mixing.mix_sources(docs, targets), urls.apply_rules(docs, rules)):
+        assert set(docs.columns) <= set(out.columns) and out.where(" and ".join(f"{c} = 7" for c in INNER)).count() == 2
+
+
 def test_quality(spark, docs):
     out = docs.withColumn("m", quality.measures(F.col("text"))).collect()
     assert [tuple(r["m"]) for r in out] == [brute.quality(r["text"]) for r in out]
