@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from clubfunnel.llm.texts import slices
 
 LEAST_PAIRS = 1 / 4096  # share of a block's symbols that a pair must make up to become a rule
-PASSES = 4
+BUCKETS = 20  # bits of a pair's hash by which pairs are counted first
 KNOWN_WORDS = 400_000  # about 80 MB
 BATCH = 10_000  # words to encode at a time
 # A Latin letter and an ASCII character after it that is neither letter nor white space. İ is left
@@ -96,10 +96,13 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
     """
     symbols, rules = ids.astype(np.int64), []
     count = 0
-    for _ in range(PASSES):
+    while len(symbols) > 1:
         pairs = symbols[:-1] << 32 | symbols[1:]
-        found, times = np.unique(pairs, return_counts=True)
-        chosen = found[times >= max(4, LEAST_PAIRS * len(symbols))]
+        least = max(4, LEAST_PAIRS * len(symbols))
+        # Only pairs whose bucket is full enough can be frequent, so few are left to sort.
+        bucket = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKETS)).view(np.int64)
+        found, times = np.unique(pairs[(np.bincount(bucket) >= least)[bucket]], return_counts=True)
+        chosen = found[times >= least]
         if not len(chosen):
             break
         place = np.searchsorted(chosen, pairs).clip(max=len(chosen) - 1)
