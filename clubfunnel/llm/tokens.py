@@ -101,17 +101,21 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
         least = max(4, LEAST_PAIRS * len(symbols))
         # Only pairs whose bucket is full enough can be frequent, so few are left to sort.
         bucket = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKETS)).view(np.int64)
-        found, times = np.unique(pairs[(np.bincount(bucket) >= least)[bucket]], return_counts=True)
+        maybe = np.flatnonzero((np.bincount(bucket) >= least)[bucket])
+        pairs = pairs[maybe]
+        found, times = np.unique(pairs, return_counts=True)
         chosen = found[times >= least]
         if not len(chosen):
             break
         place = np.searchsorted(chosen, pairs).clip(max=len(chosen) - 1)
-        hit = np.flatnonzero(chosen[place] == pairs)
+        same = chosen[place] == pairs
+        hit, place = maybe[same], place[same]
         # In a run of overlapping pairs, every other one counts.
         start = np.flatnonzero(np.diff(hit, prepend=-2) != 1)
         run = np.repeat(start, np.diff(np.append(start, len(hit))))
-        hit = hit[(np.arange(len(hit)) - run) % 2 == 0]
-        symbols[hit] = first_symbol + count + place[hit]
+        counts = (np.arange(len(hit)) - run) % 2 == 0
+        hit = hit[counts]
+        symbols[hit] = first_symbol + count + place[counts]
         symbols = np.delete(symbols, hit + 1)
         rules.append(np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1))
         count += len(chosen)
