@@ -157,7 +157,7 @@ def smallest(values: np.ndarray) -> np.ndarray:
 
 def _block_schema(id_type: T.DataType) -> T.StructType:
     return T.StructType([
-        T.StructField("part", T.IntegerType()), T.StructField("block", T.IntegerType()),
+        T.StructField("part", T.IntegerType()), T.StructField("before", T.LongType()),
         T.StructField("n_tokens", T.LongType()), T.StructField("first_symbol", T.IntegerType()),
         T.StructField("ids", T.ArrayType(id_type)), T.StructField("sizes", T.ArrayType(T.LongType())),
         T.StructField("width", T.IntegerType()), T.StructField("symbols", T.BinaryType()),
@@ -179,7 +179,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str =
     ordered = rows.repartitionByRange(parts, "id").sortWithinPartitions("id", F.xxhash64("text"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = _encoder(tokenizer_file, end_id), 0
+        encoder, before = _encoder(tokenizer_file, end_id), 0
         first_symbol = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         for batch in batches:
             for part in slices(batch, "text"):
@@ -187,12 +187,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str =
                 symbols, rules = compress(ids, first_symbol)
                 lengths, symbols = rule_lengths(rules, first_symbol), smallest(symbols)
                 yield pa.RecordBatch.from_pylist([{
-                    "part": TaskContext.get().partitionId(), "block": number, "n_tokens": len(ids),
+                    "part": TaskContext.get().partitionId(), "before": before, "n_tokens": len(ids),
                     "first_symbol": first_symbol, "ids": part.column("id").to_pylist(),
                     "sizes": sizes.tolist(), "width": symbols.itemsize, "symbols": symbols.tobytes(),
                     "rules": rules.astype("<u4").tobytes(), "rule_lengths": lengths.astype("<u4").tobytes(),
                 }], schema=arrow_schema)
-                number += 1
+                before += len(ids)
 
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -208,13 +208,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """
     blocks = spark.read.parquet(path)
     id_type = blocks.schema["ids"].dataType.elementType
-    # Starts are summed up over the parts first, then within each part.
-    parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("tokens")).withColumn(
-        "before", F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens"))
-    within = Window.partitionBy("part").orderBy("block")
-    starts = blocks.select("part", "block", "n_tokens").join(parts, "part").select(
-        "part", "block",
-        (F.col("before") + F.sum("n_tokens").over(within) - F.col("n_tokens")).alias("start"))
+    # A block knows what lies before it in its part, so only the parts' sums, a row each, are sent around.
+    parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
+    starts = parts.select("part", (F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")).alias("part_start"))
     schema = T.StructType([
         T.StructField("id", id_type), T.StructField("start", T.LongType()),
         T.StructField("n_tokens", T.LongType()), T.StructField("tokens", T.BinaryType())])
@@ -237,4 +233,5 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                         None, pa.py_buffer(offsets), pa.py_buffer(ids)]),
                 ], names=schema.fieldNames())
 
-    return blocks.join(starts, ["part", "block"]).mapInArrow(work, schema)
+    placed = blocks.join(F.broadcast(starts), "part").withColumn("start", F.col("part_start") + F.col("before"))
+    return placed.drop("part", "part_start", "before").mapInArrow(work, schema)
