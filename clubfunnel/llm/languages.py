@@ -59,10 +59,10 @@ def ngrams(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray
         for i in range(1, n - 1):
             whole &= inner[i:len(codes) - n + 1 + i]
         at = np.flatnonzero(whole)
-        packed = codes[at]
-        for i in range(1, n):
-            packed = (packed << np.uint64(21 if i < 3 else 1)) ^ codes[at + i]
-        hashes.append(mix(packed, np.full(1, n, np.uint64)))
+        # Three letters fit into 63 bits; the fourth is mixed in, 0 where there is none.
+        packed = codes[at] << np.uint64(42) | codes[at + 1] << np.uint64(21) | codes[at + 2]
+        fourth = codes[at + 3] + np.uint64(1) if n == 4 else np.zeros(1, np.uint64)
+        hashes.append(mix(mix(packed, packed), fourth))
         owners.append(text[at + 1])
     return np.concatenate(hashes), np.concatenate(owners)
 
