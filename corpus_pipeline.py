@@ -26,8 +26,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that occur elsewhere out of the texts; texts that consist of them go."""
-    cut = repeats.remove_repeats(docs).withColumn("text", F.col("kept")).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    cut = repeats.remove_repeats(docs).withColumn("text", F.col("kept"))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
 
 
