@@ -525,3 +525,111 @@ SELECT segment, months::INT AS months, at_risk, lapsed, unfinished,
   (SELECT product(1 - o.lapsed / o.at_risk) FROM counted o WHERE o.segment = c.segment AND o.months <= c.months) AS share
 FROM counted c
 """)
+
+# Shares in cents, cut to whole ones; the largest remainders get the cents left over.
+PAYMENT_ALLOCATION = """
+WITH total AS (
+  SELECT agreement_id, CAST(sum(amount) * 100 AS HUGEINT) AS cents
+  FROM (SELECT DISTINCT * FROM pt_invoice WHERE invoice_status = 1) i GROUP BY 1
+),
+party AS (
+  SELECT g.agreement_id, r.relationship_key, r.customer_key, r.club_key, CAST(r.relationship_value * 100 AS HUGEINT) AS part
+  FROM agreement_party r JOIN agreement g USING (agreement_key) WHERE r.relationship_value > 0
+),
+share AS (
+  SELECT t.agreement_id, t.cents, p.* EXCLUDE (agreement_id), abs(t.cents) * part // sum(part) OVER w AS cut,
+    abs(t.cents) * part % CAST(sum(part) OVER w AS HUGEINT) AS lost
+  FROM total t JOIN party p ON p.agreement_id = t.agreement_id WINDOW w AS (PARTITION BY t.agreement_id)
+)
+SELECT agreement_id, relationship_key, customer_key, club_key, CAST(sign(cents) * (cut + CASE WHEN
+    row_number() OVER (PARTITION BY agreement_id ORDER BY lost DESC, relationship_key)
+    <= abs(cents) - sum(cut) OVER (PARTITION BY agreement_id) THEN 1 ELSE 0 END) / 100 AS DECIMAL(28, 2)) AS amount
+FROM share
+UNION ALL
+SELECT agreement_id, NULL, NULL, NULL, CAST(cents / 100 AS DECIMAL(28, 2)) FROM total t
+WHERE NOT EXISTS (SELECT 1 FROM party p WHERE p.agreement_id = t.agreement_id)
+"""
+
+SALE_ATTRIBUTION = _with("""
+, sold AS (SELECT customer_key, agreement_id, min(sale_date) AS sale_date FROM sales GROUP BY ALL),
+attended AS (
+  SELECT DISTINCT c.customer_key, c.event_key, c.club_key, d.calendar_date AS consultation_date, a.start_ts
+  FROM cons c JOIN date_detail d ON d.date_id = c.start_date_key JOIN appointment a ON a.event_key = c.event_key
+  WHERE c.current_status_key = 7 AND c.deleted_at >= CAST(d.last_day_of_month AS TIMESTAMP)
+)
+SELECT s.customer_key, s.agreement_id, s.sale_date, a.event_key, a.club_key, a.consultation_date,
+  CAST(s.sale_date - a.consultation_date AS INT) AS days_to_sale
+FROM sold s LEFT JOIN attended a ON a.customer_key = s.customer_key AND a.consultation_date <= s.sale_date
+QUALIFY row_number() OVER (PARTITION BY s.customer_key, s.agreement_id
+  ORDER BY a.consultation_date DESC NULLS LAST, a.start_ts DESC, a.event_key) = 1
+""")
+
+SALE_RECONCILIATION = _with("""
+, fits AS (
+  SELECT g.agreement_key, g.agreement_id, g.sale_date_key, d.calendar_date AS sale_day, d.first_day_of_month AS month_start,
+    g.agreement_type_key IN (SELECT agreement_type_key FROM agreement_type
+                             WHERE lower(rtrim(agreement_type)) = 'training contract')
+    AND coalesce(g.current_status_key IN (SELECT agreement_status_key FROM agreement_status
+                                 WHERE lower(rtrim(agreement_type)) = 'training contract'), false) AS trains
+  FROM agreement g LEFT JOIN date_detail d ON d.date_id = g.sale_date_key
+),
+judged AS (
+  SELECT r.relationship_key, r.agreement_key, r.customer_key, r.club_key, g.agreement_id, g.sale_date_key, g.month_start,
+    c.club_id, e.expiry,
+    CASE WHEN g.agreement_key IS NULL THEN 'no_agreement'
+      WHEN coalesce(r.relationship_value, 0) <= 0 THEN 'no_value'
+      WHEN NOT g.trains THEN 'not_training'
+      WHEN g.sale_day IS NULL THEN 'no_day'
+      WHEN g.sale_day > DATE '2025-01-10' THEN 'future'
+      WHEN c.club_key IS NULL OR coalesce(lower(rtrim(c.country)), '') NOT IN ('usa', 'can') THEN 'no_club'
+      WHEN s.customer_key IS NULL THEN 'no_member' END AS failed
+  FROM agreement_party r LEFT JOIN fits g USING (agreement_key) LEFT JOIN club c ON c.club_key = r.club_key
+  LEFT JOIN seg s ON s.customer_key = r.customer_key LEFT JOIN expi e ON e.agreement_key = r.agreement_key
+),
+met AS (
+  SELECT c.customer_key, c.club_id, c.start_date_key, sp.month_start, c.club_key,
+    c.current_status_key = 7 AND c.deleted_at >= CAST(d.last_day_of_month AS TIMESTAMP) AS qualifies
+  FROM cons c LEFT JOIN date_detail d ON d.date_id = c.start_date_key
+  LEFT JOIN spine sp ON sp.club_key = c.club_key AND sp.month_start = d.first_day_of_month
+),
+flagged AS (
+  SELECT j.*, failed IS NULL AND EXISTS (SELECT 1 FROM met m WHERE m.customer_key = j.customer_key AND m.club_id = j.club_id
+      AND m.start_date_key = j.sale_date_key AND m.qualifies AND m.month_start IS NOT NULL) AS same_day,
+    failed IS NULL AND EXISTS (SELECT 1 FROM met m JOIN spine sp ON sp.club_key = m.club_key
+      WHERE m.customer_key = j.customer_key AND m.club_id = j.club_id
+      AND m.start_date_key <> j.sale_date_key AND sp.month_start = j.month_start) AS other_day,
+    failed IS NULL AND EXISTS (SELECT 1 FROM lagged l JOIN spine sp ON sp.club_key = l.club_key
+      WHERE l.customer_key = j.customer_key AND l.club_key = j.club_key AND l.agreement_id = j.agreement_id
+      AND l.sale_date_key = j.sale_date_key AND l.expiry IS NOT DISTINCT FROM j.expiry AND sp.month_start = j.month_start
+      AND l.sale_date <= last_day(CAST(l.prev_expiry AS DATE) + INTERVAL 2 MONTH)) AS renewed
+  FROM judged j
+)
+SELECT relationship_key, agreement_key, customer_key, club_key, same_day, other_day, renewed,
+  coalesce(failed, CASE WHEN same_day OR other_day OR renewed THEN 'counted' ELSE 'not_counted' END) AS outcome
+FROM flagged
+""")
+
+# Counts everything anew for each number of days, then keeps the days on which a count rose.
+SETTLING_CURVE = _with("""
+, arrived AS (
+  SELECT d.first_day_of_month AS month_start, (s.segment, p.club_key, p.event_id) AS booking, a.current_status_key = 7 AS showed,
+    greatest(p.load_ts, a.load_ts) AS load_ts, d.last_day_of_month AS month_end
+  FROM appointment p JOIN attendance a USING (event_key) JOIN seg s USING (customer_key) JOIN club c ON c.club_key = p.club_key
+  JOIN date_detail d ON d.date_id = p.start_date_key JOIN months m ON m.month_start = d.first_day_of_month
+  WHERE p.event_type_key = 8 AND coalesce(p.deleted_at, TIMESTAMP '2999-12-31') >= CAST(d.last_day_of_month AS TIMESTAMP)
+),
+waits AS (
+  SELECT month_start, unnest(generate_series(0, greatest(0, max(date_diff('day', month_end, CAST(load_ts AS DATE))) + 1))) AS wait_days
+  FROM arrived GROUP BY 1
+),
+counted AS (
+  SELECT w.month_start, w.wait_days,
+    count(DISTINCT booking) FILTER (WHERE load_ts < month_end + to_days(CAST(wait_days AS INT))) AS scheduled,
+    count(DISTINCT booking) FILTER (WHERE showed AND load_ts < month_end + to_days(CAST(wait_days AS INT))) AS showed
+  FROM waits w JOIN arrived USING (month_start) GROUP BY ALL
+)
+SELECT month_start, CAST(wait_days AS INT) AS wait_days, scheduled, showed, scheduled / max(scheduled) OVER m AS scheduled_share,
+  CASE WHEN max(showed) OVER m > 0 THEN showed / max(showed) OVER m END AS showed_share
+FROM counted WINDOW m AS (PARTITION BY month_start)
+QUALIFY wait_days = 0 OR scheduled + showed > lag(scheduled + showed) OVER (PARTITION BY month_start ORDER BY wait_days)
+""")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clubfunnel.config import DEFAULT_CONFIG, DEFAULT_TODAY, FunnelConfig
-from clubfunnel.operators import measures, memberships, periods, reports, staging
+from clubfunnel.operators import credits, measures, memberships, outlook, periods, reports, staging
 from clubfunnel.plans.refresh import funnel_measures, stage_inputs
 from clubfunnel.sources import warehouse_sources
 
@@ -187,3 +187,53 @@ def training_survival(spark: SparkSession, source_path: str, today: dt.date = DE
     """The share of members still in training by months since their first sale."""
     src = warehouse_sources(spark, source_path)
     return memberships.training_survival(staging.sales_as_of(stage_inputs(src, cfg).sales, today), today, cfg)
+
+
+def payment_allocation(spark: SparkSession, source_path: str, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What each agreement has paid, split among its parties to the cent."""
+    src = warehouse_sources(spark, source_path)
+    return credits.payment_allocation(src.pt_invoice, src.agreement, src.agreement_party, cfg)
+
+
+def sale_attribution(spark: SparkSession, source_path: str, today: dt.date = DEFAULT_TODAY,
+                     cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each training sale with the attended consultation that it is credited to."""
+    src = warehouse_sources(spark, source_path)
+    consults = staging.consultation_rows(src.appointment, src.attendance, staging.member_segments(src.gym_member, cfg),
+                                         src.club, cfg, more=("start_ts",))
+    sales = staging.sales_as_of(stage_inputs(src, cfg).sales, today)
+    return credits.sale_attribution(consults, sales, src.date_detail, cfg)
+
+
+def sale_reconciliation(spark: SparkSession, source_path: str, today: dt.date = DEFAULT_TODAY,
+                        cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Which sales measures count each agreement party, or which rule leaves it out."""
+    src = warehouse_sources(spark, source_path)
+    segments = staging.member_segments(src.gym_member, cfg)
+    candidates = staging.checkpointed(staging.sale_candidates(
+        src.agreement, src.agreement_party, src.agreement_type, src.agreement_status, src.club, segments,
+        src.date_detail, src.pt_invoice, cfg))
+    consults = staging.checkpointed(staging.consultation_rows(
+        src.appointment, src.attendance, segments, src.club, cfg))
+    return credits.sale_reconciliation(
+        candidates, staging.sales_as_of(staging.distinct_sales(candidates), today), consults, src.agreement,
+        src.agreement_party, src.agreement_type, src.agreement_status, src.club, segments, src.date_detail,
+        periods.month_spine(src.date_detail, src.club, today, cfg=cfg), today, cfg)
+
+
+def settling_curve(spark: SparkSession, source_path: str, today: dt.date = DEFAULT_TODAY,
+                   cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How many of a month's consultations had reached the warehouse by each day after its end."""
+    src = warehouse_sources(spark, source_path)
+    consults = staging.consultation_rows(
+        src.appointment.withColumnRenamed("load_ts", "booked_at"),
+        src.attendance.withColumnRenamed("load_ts", "recorded_at"),
+        staging.member_segments(src.gym_member, cfg), src.club, cfg, more=("booked_at", "recorded_at"))
+    return outlook.settling_curve(consults, src.date_detail, today, cfg)
+
+
+def consultation_forecast(spark: SparkSession, source_path: str, today: dt.date = DEFAULT_TODAY,
+                          first_month: dt.date = dt.date(2024, 1, 1),
+                          cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each club's scheduled consultations since ``first_month`` and their forecasts, up to three months ahead."""
+    return outlook.consultation_forecast(_funnel(spark, source_path, today, cfg)[1], first_month)

@@ -53,9 +53,11 @@ def member_segments(gym_member: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -
 
 
 def consultation_rows(appointment: DataFrame, attendance: DataFrame, segments: DataFrame,
-                      club: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+                      club: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG, more: tuple[str, ...] = ()) -> DataFrame:
     """Consultation attendee rows with segment, club number and deletion time, not deduplicated.
 
+    ``more`` names further columns of ``appointment`` or ``attendance`` to keep.
+
     Every measure counts distinct values or takes a minimum or maximum, so repeated rows need no
     shuffle of their own here. Deletion time NULL becomes the never-deleted sentinel.
     """
@@ -63,13 +65,15 @@ def consultation_rows(appointment: DataFrame, attendance: DataFrame, segments: D
         "event_key", "event_id", "club_key", "start_date_key",
         F.coalesce(F.col("deleted_at"), F.lit(cfg.never_deleted).cast("timestamp_ntz"))
         .alias("deleted_at"),
+        *[c for c in more if c in appointment.columns],
     )
     return (
         appts
-        .join(attendance.select("event_key", "customer_key", "current_status_key"), "event_key")
+        .join(attendance.select("event_key", "customer_key", "current_status_key",
+                                *[c for c in more if c in attendance.columns]), "event_key")
         .join(segments, "customer_key")
         .join(club.select("club_key", "club_id"), "club_key")
-        .select(*CONSULTATION_COLUMNS)
+        .select(*CONSULTATION_COLUMNS, *more)
     )
 
 
@@ -221,7 +225,12 @@ def staged_sales(agreement: DataFrame, agreement_party: DataFrame, agreement_typ
     """
     rows = sale_candidates(agreement, agreement_party, agreement_type, agreement_status, club,
                            segments, date_detail, pt_invoice, cfg)
-    return rows.select(*SALE_COLUMNS, "sale_day", "month_start", "month_end").distinct()
+    return distinct_sales(rows)
+
+
+def distinct_sales(candidates: DataFrame) -> DataFrame:
+    """The distinct sale rows among ``sale_candidates``."""
+    return candidates.select(*SALE_COLUMNS, "sale_day", "month_start", "month_end").distinct()
 
 
 def sales_as_of(staged: DataFrame, today: dt.date) -> DataFrame:
