@@ -43,11 +43,22 @@ ENDED_BY = {
 }
 ENDS = {begun: {e for e, by in ENDED_BY.items() if begun in by} for by in ENDED_BY.values() for begun in by}
 SCOPES = {"table", "ul", "ol", "dl", "button"} | HOLDERS
-HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+GONE = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.I)
+# Elements that an end tag does not reach beyond, unless it ends a table or a part of one.
+CELLS, TABLE_PARTS = {"td", "th", "table"}, {"table", "tr", "tbody", "thead", "tfoot"}
 # Elements that can stand in a head; any other one, and any text, begins the body.
 HEADS = set("title meta link style script noscript template base".split())
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 DEEPEST = 12  # list levels that are indented; deeper ones stay at this level
+WIDEST, MARGIN = 60, 400  # longer lines do not widen a column; no cell is moved further to the right
+MOST_COLUMNS, MOST_ROWS = 1000, 65534  # that browsers let a cell span
+
+
+def number(attrs: list[tuple[str, str | None]], name: str, default: int) -> int:
+    """The whole number at the start of an attribute's value."""
+    found = re.match(r"\s*([-+]?[0-9]{1,9})", dict(attrs).get(name) or "")
+    return int(found[1]) if found else default
 
 
 class Lines:
@@ -89,22 +100,46 @@ class Lines:
 
 
 class Table:
-    """Rows of cells, each a list of lines."""
+    """Cells by row and column, each a list of lines."""
 
     def __init__(self) -> None:
-        self.rows: list[list[list[str]]] = []
+        self.rows: list[list[tuple[int, int, list[str]]]] = []  # first column, number of columns, lines
+        self.tall: dict[int, tuple[int, int]] = {}  # first column of a cell: its last row, the column after it
+        self.spans: list[tuple[int, int]] = []      # columns and rows of the cells still open
+
+    def close_cell(self, lines: list[str]) -> None:
+        row, at = self.rows[-1], len(self.rows) - 1
+        column = sum(row[-1][:2]) if row else 0
+        while self.tall.get(column, (-1, 0))[0] >= at:
+            column = self.tall[column][1]
+        width, height = self.spans.pop()
+        if height > 1:
+            self.tall[column] = at + height - 1, column + width
+        row.append((column, width, lines))
 
     def lines(self) -> list[str]:
-        widths: list[int] = []
+        """The rows as text. Cells start where their column does, or after a longer cell before them."""
+        widths: dict[int, int] = {}
         for row in self.rows:
-            widths += [0] * (len(row) - len(widths))
-            for i, cell in enumerate(row[:-1]):
-                widths[i] = max(widths[i], *map(len, cell), 0)
+            for column, span, cell in row:
+                fitting = (len(line) for line in cell if len(line) <= WIDEST)
+                wide = max(fitting, default=0) if span == 1 and column != row[-1][0] else 0
+                widths[column] = max(widths.get(column, 0), wide)
+        starts, start = {}, 0
+        for column in sorted(widths):
+            starts[column] = min(start, MARGIN)
+            start += widths[column] + 2
         out = []
         for row in self.rows:
-            for n in range(max(map(len, row), default=0)):
-                parts = [cell[n] if n < len(cell) else "" for cell in row]
-                out.append("  ".join(p.ljust(w) for p, w in zip(parts, [*widths[:len(row) - 1], 0])).rstrip(" "))
+            parts: list[list[str]] = [[] for _ in range(max((len(cell) for _, _, cell in row), default=0))]
+            ends = [0] * len(parts)
+            for column, _, cell in row:
+                for n, line in enumerate(cell):
+                    if line:
+                        gap = max(starts[column] - ends[n], 2 if ends[n] else 0)
+                        parts[n] += " " * gap, line
+                        ends[n] += gap + len(line)
+            out += ["".join(part).rstrip(" ") for part in parts]
         return out
 
 
@@ -113,7 +148,9 @@ class Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int]] = []         # name, change of ``hidden``
+        self.open: list[tuple[str, int, int]] = []    # name, change of ``hidden``, change of ``veiled``
+        self.places: dict[str, list[int]] = {}        # where in ``open`` the elements of a name are
+        self.veiled = 0                               # 1 where the style says that nothing is visible
         self.hidden = 0                               # 0 where text is shown
         self.foreign = 0                              # open <svg> and <math> elements
         self.exact = 0                                # open <pre> elements
@@ -145,13 +182,18 @@ class Page(HTMLParser):
             elif tag == "img":
                 out.add(dict(attrs).get("alt") or "", self.indent())
             return
-        hidden = (tag in UNSEEN) + any(
-            name == "hidden" or name == "style" and bool(value and HIDING.search(value)) for name, value in attrs)
+        style = attrs and dict(attrs).get("style") or ""
+        hidden = (tag in UNSEEN) + (any(name == "hidden" for name, _ in attrs) or bool(style and GONE.search(style)))
+        said = VISIBILITY.search(style) if style else None
+        veil = (said[1].lower() != "visible") - self.veiled if said else 0
         if self.foreign:
             hidden += tag in PARTS and self._nearest({"svg", "math"}) == PARTS[tag]
         drawn = bool(self.foreign) and tag in DRAWN and self._nearest(DRAWN | {"svg"}) == "svg"
-        self.open.append((tag, hidden - drawn))
-        self.hidden += hidden - drawn
+        hidden += veil - drawn
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append((tag, hidden, veil))
+        self.hidden += hidden
+        self.veiled += veil
         self.foreign += tag in ("svg", "math")
         if self.hidden:
             return
@@ -160,9 +202,9 @@ class Page(HTMLParser):
         if tag in BLOCKS:
             out.end(tag in APART and not (self.lists and tag in ("ul", "ol")))
         if tag in ("ul", "ol"):
-            self.lists.append([tag, 0])
+            self.lists.append([tag, number(attrs, "start", 1) - 1])
         elif tag == "li" and self.lists:
-            self.lists[-1][1] += 1
+            self.lists[-1][1] = number(attrs, "value", self.lists[-1][1] + 1)
             out.mark = f"{self.lists[-1][1]}. " if self.lists[-1][0] == "ol" else "- "
         elif tag == "pre":
             self.exact += 1
@@ -173,11 +215,18 @@ class Page(HTMLParser):
         elif self.tables and tag in ("td", "th"):
             if not self.tables[-1].rows:
                 self.tables[-1].rows.append([])
+            self.tables[-1].spans.append((min(max(number(attrs, "colspan", 1), 1), MOST_COLUMNS),
+                                          min(max(number(attrs, "rowspan", 1), 1), MOST_ROWS)))
             self.outputs.append(Lines())
 
+    def _last(self, names: set[str]) -> int:
+        """The place of the innermost open element of these names, -1 if there is none."""
+        return max((self.places[name][-1] for name in names if self.places.get(name)), default=-1)
+
     def _nearest(self, names: set[str]) -> str | None:
-        """The innermost open element of these names."""
-        return next((name for name, _ in reversed(self.open) if name in names), None)
+        """The name of the innermost open element of these names."""
+        at = self._last(names)
+        return self.open[at][0] if at >= 0 else None
 
     def _end_head(self) -> None:
         """Close a head that is the innermost open element."""
@@ -186,35 +235,31 @@ class Page(HTMLParser):
 
     def _imply(self, ends: set[str]) -> None:
         """Close elements that the next tag ends, the innermost first."""
-        for i in range(len(self.open) - 1, -1, -1):
-            name = self.open[i][0]
-            if name in ends:
-                self._close(i)
-            elif name in SCOPES:
-                return
+        while (at := self._last(ends)) > self._last(SCOPES):
+            self._close(at)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in VOID:
             if tag == "br":
                 self.handle_starttag("br", [])
             return
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                return self._close(i)
-            if self.open[i][0] in ("td", "th", "table") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
-                return None
+        at = self._last({tag})
+        if at >= 0 and (tag in TABLE_PARTS or at >= self._last(CELLS)):
+            self._close(at)
 
     def _close(self, at: int) -> None:
         while len(self.open) > at:
-            tag, hidden = self.open.pop()
+            tag, hidden, veil = self.open.pop()
+            self.places[tag].pop()
             shown, self.hidden = not self.hidden, self.hidden - hidden
+            self.veiled -= veil
             self.foreign -= tag in ("svg", "math")
             if not shown:
                 continue
             if hidden < 0:
                 self.outputs[-1].add(" ", self.indent())
             if self.tables and tag in ("td", "th") and len(self.outputs) > 1:
-                self.tables[-1].rows[-1].append(self.outputs.pop().all())
+                self.tables[-1].close_cell(self.outputs.pop().all())
             elif tag == "table":
                 rows, out = self.tables.pop().lines(), self.outputs[-1]
                 out.end(True)

@@ -5,6 +5,7 @@ The rows include null and empty texts, repeated rows, ties, and columns whose na
 
 import os
 import random
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -288,6 +289,44 @@ def test_formulas_and_labels_of_drawings(html, want):
     assert pages.visible_text(html) == want
 
 
+@pytest.mark.parametrize("html,want", [
+    ("<table><tr><th colspan=2>Name<th>N<tr><td>Ann<td>Lee<td>1</table>", "Name      N\nAnn  Lee  1"),
+    ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g</table>", "a  b  c\n   d  e\nf  g"),
+    ("<ol start=3><li>c<li value=7>g<li>h</ol>", "3. c\n7. g\n8. h"),
+    ("a<div style='visibility:hidden'>b<p style='visibility: visible'>c<i style='visibility:hidden'>d</i></p>e</div>f", "a\n\nc\n\nf"),
+    ("<div style='display:none'><p style='visibility:visible'>b</p></div>a", "a"),
+    ("<table><tr><td colspan=x rowspan=-1>a<td>b</table>", "a  b"),
+])
+def test_spans_numbers_and_visibility(html, want):
+    assert pages.visible_text(html) == want
+
+
+@pytest.mark.parametrize("page", [
+    lambda n: "<span>" * n + "<div>a" * n,
+    lambda n: "<p><table><td>" + "<span>" * n + "<div>a</div>" * n,
+    lambda n: "<table><tr><td>" + "x" * 9 * n + "<td>b" + "<tr><td>a<td>b" * n + "</table>",
+    lambda n: "<table><tr>" + "<td>a" * n + "<td>" + "b<br>" * n + "</table>",
+])
+def test_work_and_text_grow_with_the_page(page):
+    def cost(n):
+        steps = 0
+
+        def count(*_):
+            nonlocal steps
+            steps += 1
+            return count
+
+        sys.settrace(count)
+        try:
+            text = pages.visible_text(page(n))
+        finally:
+            sys.settrace(None)
+        return steps, len(text)
+
+    small, large = cost(500), cost(2000)
+    assert all(b < 5 * a + 5000 for a, b in zip(small, large))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeats.remove_repeats(none).count() == 0
