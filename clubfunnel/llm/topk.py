@@ -8,37 +8,51 @@ candidates can still reach the best k lower bounds, only their final scores are
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEPTHS = (1 / 16, 1 / 4, 1)  # shares of the lists read before the bounds are compared
-CANDIDATES, QUERIES = 1 << 14, 1 << 8  # rows of a block
+CANDIDATES, QUERIES = 1 << 14, 1 << 12  # rows of a block
+AT_ONCE = 1 << 8  # queries that read a block's lists together
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors as rows; shorter ones are filled up with zeros."""
+def _matrix(vectors: pa.Array, width: int = 0) -> np.ndarray:
+    """Vectors as rows of at least ``width`` components; shorter ones are filled up with zeros."""
     sizes = np.diff(vectors.offsets.to_numpy())
-    out = np.zeros((len(vectors), sizes.max(initial=0)), np.int64)
+    out = np.zeros((len(vectors), sizes.max(initial=width)), np.int64)
     out[np.arange(out.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
     return out
 
 
-def best_candidates(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray,
-                    ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@dataclass
+class Lists:
+    """A block of candidates with one sorted list per component."""
+
+    ids: np.ndarray
+    candidates: np.ndarray
+
+    def __post_init__(self) -> None:
+        order = self.candidates.argsort(axis=0, kind="stable")
+        self.values = self.candidates.astype(float)
+        self.sorted = np.take_along_axis(self.values, order, axis=0)
+        self.place = np.empty_like(order)
+        np.put_along_axis(self.place, order, np.arange(len(order))[:, None], axis=0)
+        self.largest = np.abs(self.values).max(axis=0, initial=0)
+
+
+def best_candidates(queries: np.ndarray, query_ids: np.ndarray, block: Lists,
+                    k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query rows, candidate rows and scores that include each query's ``k`` best candidates."""
-    width = max(queries.shape[1], candidates.shape[1])
-    queries, candidates = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (queries, candidates))
-    n = len(candidates)
-    place = candidates.argsort(axis=0, kind="stable").argsort(axis=0, kind="stable")
-    lists = np.sort(candidates, axis=0).astype(float)
-    values = candidates.astype(float)
+    n, place, lists, values = len(block.ids), block.place, block.sorted, block.values
     # A list is read from the top where the query's component is positive, else from the bottom.
     up, down = queries.clip(min=0).astype(float), queries.clip(max=0).astype(float)
-    slack = 1e-9 * (np.abs(queries).astype(float) @ np.abs(values).max(axis=0, initial=0))[:, None]
+    slack = 1e-9 * (np.abs(queries).astype(float) @ block.largest)[:, None]
     alive = np.arange(n)
-    own = query_ids[:, None] == ids[None, :]
+    own = query_ids[:, None] == block.ids[None, :]
     possible = ~own
     for share in DEPTHS:
         depth = max(1, int(n * share))
@@ -56,7 +70,7 @@ def best_candidates(queries: np.ndarray, query_ids: np.ndarray, candidates: np.n
         if possible.sum() <= 4 * k * len(queries):
             break
     row, column = np.nonzero(possible)
-    return row, column, np.einsum("ij,ij->i", queries[row], candidates[column])
+    return row, column, np.einsum("ij,ij->i", queries[row], block.candidates[column])
 
 
 def top_k(vectors: DataFrame, is_query, id_col: str, vector_col: str, k: int = 5) -> DataFrame:
@@ -84,14 +98,18 @@ def top_k(vectors: DataFrame, is_query, id_col: str, vector_col: str, k: int = 5
         if not len(asked) or not len(offered):
             return pa.table([pa.array([], pa.int64())] * 3, names=names)
         asked, offered = asked.combine_chunks(), offered.combine_chunks()
-        query_ids, ids = asked["id"].to_numpy(), offered["id"].to_numpy()
-        row, column, score = best_candidates(
-            _matrix(asked["vector"].combine_chunks()), query_ids,
-            _matrix(offered["vector"].combine_chunks()), ids, k)
-        best = np.lexsort((ids[column], -score, row))
-        first = np.searchsorted(row[best], row[best])
-        best = best[np.arange(len(best)) - first < k]
-        return pa.table([query_ids[row[best]], ids[column[best]], score[best]], names=names)
+        offers = _matrix(offered["vector"].combine_chunks())
+        asks = _matrix(asked["vector"].combine_chunks(), offers.shape[1])
+        block = Lists(offered["id"].to_numpy(), np.pad(offers, ((0, 0), (0, asks.shape[1] - offers.shape[1]))))
+        query_ids, out = asked["id"].to_numpy(), []
+        for at in range(0, len(asks), AT_ONCE):
+            some = query_ids[at:at + AT_ONCE]
+            row, column, score = best_candidates(asks[at:at + AT_ONCE], some, block, k)
+            best = np.lexsort((block.ids[column], -score, row))
+            first = np.searchsorted(row[best], row[best])
+            best = best[np.arange(len(best)) - first < k]
+            out.append(pa.table([some[row[best]], block.ids[column[best]], score[best]], names=names))
+        return pa.concat_tables(out)
 
     found = queries.groupBy("block", "part").cogroup(candidates.groupBy("block", "part")).applyInArrow(
         search, "query_id long, id long, score long")

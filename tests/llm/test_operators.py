@@ -193,6 +193,13 @@ def test_top_k(spark):
     assert topk.top_k(rows.limit(0), F.lit(True), "vec_id", "embedding").count() == 0
 
 
+def test_every_row_asks(spark):
+    rng = random.Random(8)
+    vectors = [(i, [rng.randrange(-9, 9) for _ in range(4)]) for i in range(2 * topk.AT_ONCE + 40)]
+    got = topk.top_k(spark.createDataFrame(vectors, "vec_id long, embedding array<long>"), F.lit(True), "vec_id", "embedding")
+    assert sorted(map(tuple, got.collect())) == sorted(brute.nearest(vectors, lambda i: True))
+
+
 def test_languages_on_unseen_texts(spark):
     rng = random.Random(2)
     syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "ei", "ber"], "cc": ["ão", "que", "lh", "os"]}
