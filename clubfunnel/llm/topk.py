@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEPTHS = (1 / 16, 1 / 4, 1)  # shares of the lists read before the bounds are compared
-CANDIDATES, QUERIES = 1 << 14, 1 << 12  # rows of a block
+CANDIDATES, QUERIES = 1 << 12, 1 << 12  # rows of a block
 AT_ONCE = 1 << 8  # queries that read a block's lists together
 
 
