@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from clubfunnel.llm.texts import slices
 
 LEAST_PAIRS = 1 / 4096  # share of a block's symbols that a pair must make up to become a rule
-BUCKETS = 20  # bits of a pair's hash by which pairs are counted first
+BUCKETS = 15  # bits of a pair's hash by which pairs are counted first; the counts fit into a processor's cache
 KNOWN_WORDS = 400_000  # about 80 MB
 BATCH = 10_000  # words to encode at a time
 # A Latin letter and an ASCII character after it that is neither letter nor white space. İ is left
