@@ -86,9 +86,9 @@ def targets(sizes, weights, share=1.5, most=2.0):
 def nearest(vectors, is_query, k=5):
     """(query, rank, id, score) for (id, components) pairs."""
     rows = []
-    for q, a in vectors:
+    for own, (q, a) in enumerate(vectors):
         if is_query(q):
-            scores = sorted((-sum(x * y for x, y in zip(a, b)), i) for i, b in vectors if i != q)
+            scores = sorted((-sum(x * y for x, y in zip(a, b)), i) for n, (i, b) in enumerate(vectors) if n != own)
             rows += [(q, n, i, -s) for n, (s, i) in enumerate(scores[:k], 1)]
     return rows
 

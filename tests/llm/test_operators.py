@@ -200,6 +200,16 @@ def test_every_row_asks(spark):
     assert sorted(map(tuple, got.collect())) == sorted(brute.nearest(vectors, lambda i: True))
 
 
+def test_rows_with_equal_ids_are_separate_queries(spark):
+    rng = random.Random(9)
+    vectors = [(i, [rng.randrange(-9, 9) for _ in range(4)]) for i in range(120)]
+    vectors += [vectors[50], vectors[7], (100, [9, -9, 9, -9]), (100, [9, -9, 9, -9])]
+    got = topk.top_k(spark.createDataFrame(vectors, "vec_id long, embedding array<long>"), F.col("vec_id") % 50 == 0,
+                     "vec_id", "embedding")
+    want = brute.nearest(vectors, lambda i: i % 50 == 0)
+    assert len(want) == 6 * 5 and sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_languages_on_unseen_texts(spark):
     rng = random.Random(2)
     syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "ei", "ber"], "cc": ["ão", "que", "lh", "os"]}
