@@ -87,3 +87,19 @@ def test_restart_from_checkpoint_gives_same_result(spark, sf001, job):
     first = sorted(map(repr, map(tuple, job(spark, sf001, root=root).collect())))
     again = sorted(map(repr, map(tuple, job(spark, sf001, root=root).collect())))
     assert first == again and first
+
+
+BACKLOGS = [
+    (jobs.funnel_incremental_stream, ref.FUNNEL_INCREMENTAL_STREAM),
+]
+
+
+@pytest.mark.parametrize("job,sql", BACKLOGS, ids=lambda x: getattr(x, "__name__", ""))
+def test_backlog_of_many_files_takes_one_batch(spark, sf001, tmp_path, job, sql):
+    from tests.helpers import TABLES, assert_same_rows
+    for name in TABLES:
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        rows.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same_rows(job(spark, str(tmp_path), root=f"{tmp_path}/job"), sql, sf001)
+    batches = [p.name for p in tmp_path.glob("job/checkpoint/**/commits/[0-9]*")]
+    assert batches and set(batches) == {"0"}
