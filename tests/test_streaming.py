@@ -92,6 +92,7 @@ def test_restart_from_checkpoint_gives_same_result(spark, sf001, job):
 BACKLOGS = [
     (jobs.funnel_incremental_stream, ref.FUNNEL_INCREMENTAL_STREAM),
     (jobs.late_row_watermark, ref.LATE_ROW_WATERMARK),
+    (jobs.invoice_dates_stream, ref.INVOICE_DATES_STREAM),
 ]
 
 
