@@ -93,6 +93,7 @@ BACKLOGS = [
     (jobs.funnel_incremental_stream, ref.FUNNEL_INCREMENTAL_STREAM),
     (jobs.late_row_watermark, ref.LATE_ROW_WATERMARK),
     (jobs.invoice_dates_stream, ref.INVOICE_DATES_STREAM),
+    (jobs.attendance_dedup_stream, ref.ATTENDANCE_DEDUP_STREAM),
 ]
 
 
