@@ -94,6 +94,7 @@ BACKLOGS = [
     (jobs.late_row_watermark, ref.LATE_ROW_WATERMARK),
     (jobs.invoice_dates_stream, ref.INVOICE_DATES_STREAM),
     (jobs.attendance_dedup_stream, ref.ATTENDANCE_DEDUP_STREAM),
+    (jobs.scheduled_showed_stream, ref.SCHEDULED_SHOWED_STREAM),
 ]
 
 
