@@ -253,6 +253,16 @@ def test_any_part_of_a_compressed_block():
         assert np.array_equal(tokens.expand(symbols, rules, lengths, 8, a, b), ids[a:b])
 
 
+def test_no_frequent_pair_is_left_in_a_large_block():
+    rng = np.random.default_rng(4)
+    passage = rng.integers(0, 40_000, 50)
+    ids = np.concatenate([np.append(rng.integers(0, 40_000, 9_950), passage) for _ in range(12)])
+    symbols, rules = tokens.compress(ids, 40_000)
+    assert np.array_equal(tokens.expand(symbols, rules, tokens.rule_lengths(rules, 40_000), 40_000, 0, len(ids)), ids)
+    assert len(symbols) <= len(ids) - 12 * 49
+    assert np.unique(symbols[:-1] << 32 | symbols[1:], return_counts=True)[1].max() < tokens.LEAST_PAIRS
+
+
 def test_byte_level_bpe(spark, docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ranks = bpe.read_ranks(file)
