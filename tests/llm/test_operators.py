@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from clubfunnel.llm import bpe, fingerprints, languages, mixing, pages, quality, repeats, tokens, topk, urls
+from clubfunnel.llm.texts import stored
 from clubfunnel.sources import work_root
 from tests.llm import brute
 
@@ -95,6 +96,17 @@ def test_one_row_of_each_group_of_near_duplicates(spark):
     assert repeats.remove_repeats(left.where("doc_id = 1")).first()["kept"] == a
 
 
+def test_near_duplicates_go_without_a_copy_of_the_texts(spark, monkeypatch):
+    kept, text = [], " ".join(f"w{i}" for i in range(50))
+    monkeypatch.setattr(fingerprints, "stored", lambda df, name: kept.append(df) or stored(df, name))
+    rows = [(1, text, s, {"k": 1}) for s in "abcd"] * 2 + [(2, text, "e", None)]
+    schema = "doc_id long, text string, source string, more map<string, int>"
+    left = [fingerprints.one_of_each(spark.createDataFrame(some, schema).repartition(n)).collect()
+            for n, some in ((1, rows), (5, rows[::-1]))]
+    assert left[0] == left[1] and len(left[0]) == 1 and left[0][0]["doc_id"] == 1
+    assert not any("string" in kind for df in kept for _, kind in df.dtypes)
+
+
 @pytest.mark.parametrize("crowd", [2, 64])
 def test_links_connect_all_close_fingerprints(spark, crowd):
     rng = random.Random(7)
