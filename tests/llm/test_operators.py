@@ -254,6 +254,24 @@ def test_token_files(spark, docs):
         start += len(want)
 
 
+def test_latin_words_are_encoded_together_and_early_ones_stay_known(monkeypatch):
+    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
+    plain, asked = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **how):
+            asked.append(len(texts))
+            return plain.encode_batch_fast(texts, **how)
+
+    encoder.tokenizer = Counting()
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 8)
+    for text in ("The unbelievably größte Ǆungla", "ﬁve x² İstanbul don't", "some more Wörter", "The unbelievably new ones"):
+        ids, sizes = encoder.encode(pa.array([text]))
+        assert ids.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 1] and sizes.tolist() == [len(ids)]
+    assert {"The", "unbelievably"} <= set(encoder.known)
+    assert asked[0] == 1 and sum(asked) < 10
+
+
 def test_any_part_of_a_compressed_block():
     rng = random.Random(4)
     ids = np.array([rng.choice([1, 1, 2, 3]) for _ in range(3000)] + [7] * 500, np.uint16)
