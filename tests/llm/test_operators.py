@@ -309,6 +309,14 @@ def test_byte_level_bpe(spark, docs):
         assert "".join(codec.decode(ids, 8)) == text
 
 
+def test_known_moves_say_whether_ids_become_certain():
+    coder = bpe.Transducer({bytes([i]): i for i in range(256)} | {b"ab": 256, b"abc": 257, b"de": 258})
+    first = coder.encode(b"abcdeabdabcd")
+    assert np.frombuffer(first, np.int32).tolist() == [257, 258, 256, 100, 257, 100]
+    assert {move for move, to in coder.next.items() if to < 0} == set(coder.sure) != set()
+    assert coder.encode(b"abcdeabdabcd") == first
+
+
 def test_visible_text(spark):
     html = """<html><head><title>t</title><style>p{}</style></head><body hidden=x></body><h1>Top &amp; more</h1>
       <p>One <b>bold</b>  word<p>Two<br>lines<script>var x = "<p>";</script><div style="display: none">no</div>
