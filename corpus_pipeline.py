@@ -40,7 +40,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document's text."""
-    # Idle Python processes keep their memory, which the next run's first stages need.
+    # What is remembered goes with each task, as the next run's first stages need the memory.
     return bpe.encode_texts(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken"), kept_parts=100_000).select(
         "doc_id", "ids")
 

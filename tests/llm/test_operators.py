@@ -3,6 +3,7 @@
 The rows include null and empty texts, repeated rows, ties, and columns whose names the operators use.
 """
 
+import gc
 import os
 import random
 import sys
@@ -309,6 +310,19 @@ def test_byte_level_bpe(spark, docs):
         assert "".join(codec.decode(ids, 8)) == text
 
 
+def test_encoding_with_bounded_memory_leaves_none_behind(spark, docs):
+    file, kept_parts = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), 1234
+
+    @F.arrow_udf("long")
+    def codecs(ids: pa.Array) -> pa.Array:
+        left = sum(isinstance(x, bpe.Codec) and x.kept_parts == kept_parts for x in gc.get_objects())
+        return pa.array([left] * len(ids))
+
+    bounded = bpe.encode_texts(docs, file, kept_parts=kept_parts).select("doc_id", "text", "ids").collect()
+    assert spark.range(0, 64, 1, 8).agg(F.max(codecs("id"))).first()[0] == 0
+    assert bounded == bpe.encode_texts(docs, file).select("doc_id", "text", "ids").collect()
+
+
 def test_known_moves_say_whether_ids_become_certain():
     coder = bpe.Transducer({bytes([i]): i for i in range(256)} | {b"ab": 256, b"abc": 257, b"de": 258})
     first = coder.encode(b"abcdeabdabcd")
