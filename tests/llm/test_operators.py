@@ -310,6 +310,25 @@ def test_byte_level_bpe(spark, docs):
         assert "".join(codec.decode(ids, 8)) == text
 
 
+def test_decoding_takes_no_python_process_of_its_own(spark, docs):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    decoded = bpe.decode_ids(bpe.encode_texts(docs, file), file)
+    assert decoded._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_decoding_of_any_ids(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranks, rng = bpe.read_ranks(file), random.Random(7)
+    # Made-up bytes, most of which are no UTF-8.
+    texts = [rng.choices([0x41, 0x80, 0xBF, 0xC3, 0xE2, 0xED, 0xF0, 0xFF], k=rng.randrange(9)) for _ in range(500)]
+    rows = [(bytes(t), [ranks[bytes([b])] for b in t]) for t in texts] + [(None, None)]
+    out = bpe.decode_ids(spark.createDataFrame(rows, "raw binary, ids array<int>"), file).collect()
+    assert [r["decoded"] for r in out] == [
+        None if r["raw"] is None else bytes(r["raw"]).decode("utf-8", "replace") for r in out]
+    with pytest.raises(Exception, match="an id has no token"):
+        bpe.decode_ids(spark.createDataFrame([([max(ranks.values()) + 1],)], "ids array<int>"), file).collect()
+
+
 def test_encoding_with_bounded_memory_leaves_none_behind(spark, docs):
     file, kept_parts = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), 1234
 
